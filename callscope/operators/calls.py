@@ -36,6 +36,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from callscope.functions.times import epoch_ms, format_call_time
 from callscope.operators.steps import kept_steps
@@ -44,6 +45,13 @@ from callscope.schemas import ATTRIBUTES, START_STEP, SUMMARY_COLUMNS, TERMINAL_
 PAIR_COLUMNS = ["tran_seq", *ATTRIBUTES, "call_time", "latency_ms"]
 
 
+def _time(df: DataFrame, name: str):
+    """A time column as epoch ms: parsed strictly from text, or taken as is if typed."""
+    if isinstance(df.schema[name].dataType, T.StringType):
+        return epoch_ms(name)
+    return F.col(name).cast("bigint")
+
+
 def _terminal_groups(steps: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """One row per (by, call, attributes) of terminal records.
 
@@ -52,7 +60,7 @@ def _terminal_groups(steps: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     field); at most three entries, one per terminal step id.
     """
     step = F.col("log_step_id")
-    tout = epoch_ms("log_time_out")
+    tout = _time(steps, "log_time_out")
     keyed = (kept_steps(steps).where(step.isin(*TERMINAL_STEPS))
              .select(*by, "tran_seq", *ATTRIBUTES,
                      *[(step == s).alias(f"is_{s}") for s in TERMINAL_STEPS],
@@ -78,7 +86,7 @@ def _started_calls(steps: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     is_start = step == START_STEP
     per_code = (kept_steps(steps)
                 .select(*by, "tran_seq", "log_msg_code", is_start.cast("int").alias("is_start"),
-                        F.when(is_start, epoch_ms("log_time_in")).alias("start_in"))
+                        F.when(is_start, _time(steps, "log_time_in")).alias("start_in"))
                 .groupBy(*by, "tran_seq", "log_msg_code")
                 .agg(F.min("start_in").alias("start_ms"), F.max("is_start").alias("has_start")))
     return (per_code.groupBy(*by, "tran_seq")

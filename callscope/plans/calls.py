@@ -157,3 +157,21 @@ FROM step_logs
 FILTER_STEP_PREFIX_SQL = """
 SELECT * FROM step_logs WHERE starts_with(log_step_id, '0') OR starts_with(log_step_id, '2')
 """
+
+
+def shift_times(spark: SparkSession, root: str, unit: str = "month", n: int = 1,
+                zone: str = "UTC") -> DataFrame:
+    """Start-step entry times shifted by n calendar units in a time zone."""
+    from pyspark.sql import functions as F
+    from callscope.functions.times import epoch_ms, shift_ms
+    tin = epoch_ms("log_time_in")
+    s = step_logs(spark, root)
+    return (s.where((F.col("log_step_id") == "01") & tin.isNotNull())
+            .select("tran_seq", "log_time_in", shift_ms(tin, unit, n, zone).alias("shifted_ms")))
+
+
+SHIFT_TIMES_SQL = f"""
+SELECT tran_seq, log_time_in,
+       epoch_ms(make_timestamp({sql_epoch_ms('log_time_in')} * 1000) + INTERVAL 1 MONTH) AS shifted_ms
+FROM step_logs WHERE log_step_id = '01' AND {sql_epoch_ms('log_time_in')} IS NOT NULL
+"""
