@@ -52,59 +52,82 @@ def _time(df: DataFrame, name: str):
     return F.col(name).cast("bigint")
 
 
-def _terminal_groups(steps: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """One row per (by, call, attributes) of terminal records.
+def _event_ms(steps: DataFrame):
+    """A record's event time: its valid exit time, else its valid entry time."""
+    return F.coalesce(_time(steps, "log_time_out"), _time(steps, "log_time_in"))
 
-    ``ends`` holds the distinct greatest exit times of the group's terminal
-    step ids as structs (a present step with no valid time gives a null
-    field); at most three entries, one per terminal step id.
+
+def terminal_partials(steps: DataFrame, by: tuple[str, ...] = (), event_time: bool = False) -> DataFrame:
+    """Per (by, call, attributes) of terminal records: has_<id> and end_<id> per terminal step id.
+
+    These partial aggregates merge by taking maxima (``merge_terminal``), so
+    batches of records can be folded in one after another.
     """
     step = F.col("log_step_id")
     tout = _time(steps, "log_time_out")
+    extra = [_event_ms(steps).alias("ev")] if event_time else []
     keyed = (kept_steps(steps).where(step.isin(*TERMINAL_STEPS))
              .select(*by, "tran_seq", *ATTRIBUTES,
-                     *[(step == s).alias(f"is_{s}") for s in TERMINAL_STEPS],
-                     *[F.when(step == s, tout).alias(f"out_{s}") for s in TERMINAL_STEPS]))
-    groups = keyed.groupBy(*by, "tran_seq", *ATTRIBUTES).agg(
-        *[F.max(F.col(f"is_{s}").cast("int")).alias(f"has_{s}") for s in TERMINAL_STEPS],
-        *[F.max(f"out_{s}").alias(f"end_{s}") for s in TERMINAL_STEPS])
-    ends = F.array_distinct(F.filter(
-        F.array(*[F.when(F.col(f"has_{s}") == 1, F.struct(F.col(f"end_{s}").alias("e")))
-                  for s in TERMINAL_STEPS]),
-        lambda x: x.isNotNull()))
-    return groups.select(*by, "tran_seq", *ATTRIBUTES, ends.alias("ends"))
+                     *[(step == s).cast("int").alias(f"has_{s}") for s in TERMINAL_STEPS],
+                     *[F.when(step == s, tout).alias(f"end_{s}") for s in TERMINAL_STEPS],
+                     *extra))
+    return merge_terminal(keyed, by, event_time)
+
+
+def merge_terminal(partials: DataFrame, by: tuple[str, ...] = (), event_time: bool = False) -> DataFrame:
+    aggs = ([F.max(f"has_{s}").alias(f"has_{s}") for s in TERMINAL_STEPS]
+            + [F.max(f"end_{s}").alias(f"end_{s}") for s in TERMINAL_STEPS])
+    if event_time:
+        aggs.append(F.max("ev").alias("ev"))
+    return partials.groupBy(*by, "tran_seq", *ATTRIBUTES).agg(*aggs)
 
 
-def _started_calls(steps: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """One row per (by, call) with a start step: start time and status.
+def call_partials(steps: DataFrame, by: tuple[str, ...] = (), event_time: bool = False) -> DataFrame:
+    """Per (by, call): least start time, has-start flag and greatest status code.
 
     Records first collapse per (call, status code) with fixed-width
     aggregates (hash aggregation, map-side combine, a hot call id spread over
     its codes); only those few rows per call take part in the text maximum.
+    The result merges with ``merge_calls``.
     """
     step = F.col("log_step_id")
     is_start = step == START_STEP
+    extra_cols = [_event_ms(steps).alias("ev")] if event_time else []
+    extra_aggs = [F.max("ev").alias("ev")] if event_time else []
     per_code = (kept_steps(steps)
-                .select(*by, "tran_seq", "log_msg_code", is_start.cast("int").alias("is_start"),
-                        F.when(is_start, _time(steps, "log_time_in")).alias("start_in"))
+                .select(*by, "tran_seq", "log_msg_code", is_start.cast("int").alias("has_start"),
+                        F.when(is_start, _time(steps, "log_time_in")).alias("start_ms"), *extra_cols)
                 .groupBy(*by, "tran_seq", "log_msg_code")
-                .agg(F.min("start_in").alias("start_ms"), F.max("is_start").alias("has_start")))
-    return (per_code.groupBy(*by, "tran_seq")
-            .agg(F.min("start_ms").alias("start_ms"), F.max("has_start").alias("has_start"),
-                 F.max("log_msg_code").alias("status_code"))
-            .where(F.col("has_start") == 1)
-            .drop("has_start"))
+                .agg(F.min("start_ms").alias("start_ms"), F.max("has_start").alias("has_start"),
+                     *extra_aggs)
+                .withColumnRenamed("log_msg_code", "status_code"))
+    return merge_calls(per_code, by, event_time)
 
 
-def call_summary(steps: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """Summarise calls from step records (see the module docstring).
+def merge_calls(partials: DataFrame, by: tuple[str, ...] = (), event_time: bool = False) -> DataFrame:
+    aggs = [F.min("start_ms").alias("start_ms"), F.max("has_start").alias("has_start"),
+            F.max("status_code").alias("status_code")]
+    if event_time:
+        aggs.append(F.max("ev").alias("ev"))
+    return partials.groupBy(*by, "tran_seq").agg(*aggs)
 
-    ``by`` names extra key columns (such as a day or a run number) that split
-    the input into independent batches summarised side by side in one plan;
-    they lead the output columns.
+
+def summary_from_partials(terminal: DataFrame, calls: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Summary rows from merged terminal and call partials.
+
+    Within one (call, attributes) group there are at most three terminal
+    ends, so the distinct-row rule is applied on a bounded array before the
+    join, and nothing is aggregated after it.
     """
     by = tuple(by)
-    joined = _terminal_groups(steps, by).join(_started_calls(steps, by), [*by, "tran_seq"], "inner")
+    ends = F.array_distinct(F.filter(
+        F.array(*[F.when(F.col(f"has_{s}") == 1, F.struct(F.col(f"end_{s}").alias("e")))
+                  for s in TERMINAL_STEPS]),
+        lambda x: x.isNotNull()))
+    t = terminal.select(*by, "tran_seq", *ATTRIBUTES, ends.alias("ends"))
+    c = (calls.where(F.col("has_start") == 1)
+         .select(*by, "tran_seq", "start_ms", "status_code"))
+    joined = t.join(c, [*by, "tran_seq"], "inner")
     # Without a start time every latency is null, so the group gives one row.
     no_end = F.array(F.struct(F.lit(None).cast("bigint").alias("e")))
     chosen = F.when(F.col("start_ms").isNull(), no_end).otherwise(F.col("ends"))
@@ -116,6 +139,17 @@ def call_summary(steps: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
                     "status_code"))
 
 
+def call_summary(steps: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Summarise calls from step records (see the module docstring).
+
+    ``by`` names extra key columns (such as a day or a run number) that split
+    the input into independent batches summarised side by side in one plan;
+    they lead the output columns.
+    """
+    by = tuple(by)
+    return summary_from_partials(terminal_partials(steps, by), call_partials(steps, by), by)
+
+
 def call_start(steps: DataFrame) -> DataFrame:
     """One row per call with a kept '01' step: least valid entry time."""
     return (kept_steps(steps).where(F.col("log_step_id") == START_STEP)

@@ -39,18 +39,23 @@ def parse_cell_text(lines: DataFrame) -> DataFrame:
     return cell_fields(lines).select("source_file", "line_offset", *COORDINATE, "value", "valid")
 
 
-def reject_reason(lines: DataFrame) -> DataFrame:
-    """Malformed lines with the first reason that applies.
+def reject_reason_column(line):
+    """Why a line is malformed, or null when it is valid.
 
-    empty (empty line), too_few_fields (fewer than three fields), empty_key
-    (first field empty), bad_name (second field lacks ':' or has nothing
-    before it).
+    The first that applies: empty (empty line), too_few_fields (fewer than
+    three fields), empty_key (first field empty), bad_name (second field
+    lacks ':' or has nothing before it).
     """
-    f = _fields(F.col("line"))
-    reason = (F.when(F.col("line") == "", "empty")
-              .when(F.size(f) < 3, "too_few_fields")
-              .when(F.get(f, 0) == "", "empty_key")
-              .when(F.instr(F.get(f, 1), ":") <= 1, "bad_name"))
+    f = _fields(line)
+    return (F.when(line == "", "empty")
+            .when(F.size(f) < 3, "too_few_fields")
+            .when(F.get(f, 0) == "", "empty_key")
+            .when(F.instr(F.get(f, 1), ":") <= 1, "bad_name"))
+
+
+def reject_reason(lines: DataFrame) -> DataFrame:
+    """Malformed lines with the first reason that applies (see ``reject_reason_column``)."""
+    reason = reject_reason_column(F.col("line"))
     return (lines.select("source_file", "line_offset", "line", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
 
