@@ -30,7 +30,7 @@ from callscope.operators import cells as cell_ops
 from callscope.schemas import ATTRIBUTES, CALL_SUMMARY, CELL_MAPPING, TERMINAL_STEPS
 from callscope.session import new_run_dir
 from callscope.streaming.source import run_available_now, stream_table
-from callscope.streaming.state import StateTable, read_batch_outputs, write_batch_output
+from callscope.streaming.state import StateTable, read_batch_outputs, refresh_tombstones, write_batch_output
 
 HOUR_MS = 3_600_000
 DEFAULT_GRACE_MS = 24 * HOUR_MS
@@ -87,7 +87,9 @@ class CallSummaryStream:
 
         calls = open_calls.select("tran_seq", "start_ms", "has_start", "status_code", "ev")
         batch_max = None
+        touched = None
         if records is not None:
+            touched = records.where(F.col("tran_seq").isNotNull()).select("tran_seq")
             dead = tombstones.select("tran_seq")
             batch_calls = call_ops.call_partials(records, event_time=True).join(dead, "tran_seq", "left_anti")
             batch_terminal = call_ops.terminal_partials(records, event_time=True).join(
@@ -96,6 +98,8 @@ class CallSummaryStream:
             calls = call_ops.merge_calls(calls.unionByName(batch_calls), event_time=True)
             terminal = call_ops.merge_terminal(terminal.unionByName(batch_terminal), event_time=True)
         progress = max([p for p in (prev_progress, batch_max) if p is not None], default=None)
+        if touched is not None:
+            tombstones = refresh_tombstones(tombstones, touched, "closed_at", progress)
 
         if flush:
             closing = F.lit(True)

@@ -65,3 +65,19 @@ def write_batch_output(df: DataFrame, path: str, batch_id: int) -> None:
 def read_batch_outputs(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Union of all micro-batch outputs under ``path`` (without the batch id)."""
     return read_or_empty(spark, path, schema).select(*schema.fieldNames())
+
+
+def refresh_tombstones(tombstones: DataFrame, touched_ids: DataFrame, stamp_col: str, progress) -> DataFrame:
+    """Stamp tombstones whose key shows up again with the current progress.
+
+    A closed key that keeps receiving records (such as a call id that
+    clients never set) then stays closed for the retention period after its
+    last record, instead of reopening as a new key.
+    """
+    if progress is None:
+        return tombstones
+    hit = touched_ids.select("tran_seq").distinct().withColumn("_touched", F.lit(True))
+    return (tombstones.join(hit, "tran_seq", "left")
+            .withColumn(stamp_col, F.when(F.col("_touched"), F.lit(int(progress)).cast("bigint"))
+                        .otherwise(F.col(stamp_col)))
+            .drop("_touched"))

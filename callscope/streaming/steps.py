@@ -16,7 +16,7 @@ from callscope.schemas import START_STEP, STEP_COLUMNS, STEP_LOGS, TERMINAL_STEP
 from callscope.session import new_run_dir
 from callscope.streaming.calls import DEFAULT_GRACE_MS, PROGRESS
 from callscope.streaming.source import run_available_now, stream_table
-from callscope.streaming.state import StateTable, read_batch_outputs, write_batch_output
+from callscope.streaming.state import StateTable, read_batch_outputs, refresh_tombstones, write_batch_output
 
 L, S = T.LongType(), T.StringType()
 
@@ -217,6 +217,9 @@ class StuckCallAlerts:
             merged = (open_.unionByName(partial).groupBy("tran_seq")
                       .agg(F.min("start_ms").alias("start_ms"), F.min("end_ms").alias("end_ms")))
         progress = max([p for p in (prev_progress, batch_max) if p is not None], default=None)
+        if batch is not None:
+            kept_tombs = refresh_tombstones(kept_tombs, batch.where(F.col("tran_seq").isNotNull()),
+                                            "done_at", progress)
         deadline = F.col("start_ms") + F.lit(self.after_ms)
         stuck = F.col("start_ms").isNotNull() & (F.col("end_ms").isNull() | (F.col("end_ms") > deadline))
         if flush:
@@ -309,6 +312,8 @@ class CallerSessionStream:
             merged = (open_.unionByName(starts).groupBy("tran_seq").agg(first)
                       .select("tran_seq", "f.start_ms", "f.missing", "f.service_caller"))
         progress = max([p for p in (prev_progress, batch_max) if p is not None], default=None)
+        if batch is not None:
+            tombs = refresh_tombstones(tombs, batch.where(F.col("tran_seq").isNotNull()), "closed_at", progress)
         known = merged.where(F.col("service_caller").isNotNull())
         assigned = activity.assign_sessions(known, "service_caller", "start_ms", self.gap_ms)
         ends = assigned.groupBy("service_caller", "session_start_ms").agg(F.max("start_ms").alias("_end"))
