@@ -30,7 +30,8 @@ from callscope.operators import cells as cell_ops
 from callscope.schemas import ATTRIBUTES, CALL_SUMMARY, CELL_MAPPING, TERMINAL_STEPS
 from callscope.session import new_run_dir
 from callscope.streaming.source import run_available_now, stream_table
-from callscope.streaming.state import StateTable, read_batch_outputs, refresh_tombstones, write_batch_output
+from callscope.streaming.state import (BatchStateStore, max_progress, read_batch_outputs, refresh_tombstones,
+                                      write_batch_output)
 
 HOUR_MS = 3_600_000
 DEFAULT_GRACE_MS = 24 * HOUR_MS
@@ -49,7 +50,6 @@ TERMINAL_STATE = T.StructType(
     + [T.StructField(f"end_{s}", L) for s in TERMINAL_STEPS]
     + [T.StructField("ev", L)])
 
-PROGRESS = T.StructType([T.StructField("progress", L)])
 
 
 class CallSummaryStream:
@@ -60,9 +60,8 @@ class CallSummaryStream:
         self.spark, self.path = spark, path.rstrip("/")
         self.grace_ms = int(grace_ms)
         self.retention_ms = int(retention_ms if retention_ms is not None else 2 * grace_ms)
-        self.calls = StateTable(spark, f"{self.path}/state/calls", CALL_STATE)
-        self.terminal = StateTable(spark, f"{self.path}/state/terminal", TERMINAL_STATE)
-        self.progress = StateTable(spark, f"{self.path}/state/progress", PROGRESS)
+        self.store = BatchStateStore(spark, f"{self.path}/state",
+                                     {"calls": CALL_STATE, "terminal": TERMINAL_STATE})
         self.sink = f"{self.path}/sink"
 
     def __call__(self, records: DataFrame, batch_id: int) -> None:
@@ -75,12 +74,11 @@ class CallSummaryStream:
         version (the emitted rows are read from it) and are dropped when the
         next batch reads the state.
         """
-        prev_calls = self.calls.before(batch_id)
+        prev_calls = self.store.before("calls", batch_id)
         open_calls = prev_calls.where(F.col("closed_batch").isNull())
-        terminal = self.terminal.before(batch_id).join(
+        terminal = self.store.before("terminal", batch_id).join(
             open_calls.select("tran_seq"), "tran_seq", "left_semi")
-        row = self.progress.before(batch_id).first()
-        prev_progress = None if row is None else row["progress"]
+        prev_progress = self.store.progress_before(batch_id)
         tombstones = prev_calls.where(F.col("closed_batch").isNotNull())
         if prev_progress is not None:
             tombstones = tombstones.where(F.col("closed_at") >= F.lit(prev_progress - self.retention_ms))
@@ -97,7 +95,7 @@ class CallSummaryStream:
             batch_max = batch_calls.agg(F.max("ev")).first()[0]
             calls = call_ops.merge_calls(calls.unionByName(batch_calls), event_time=True)
             terminal = call_ops.merge_terminal(terminal.unionByName(batch_terminal), event_time=True)
-        progress = max([p for p in (prev_progress, batch_max) if p is not None], default=None)
+        progress = max_progress(prev_progress, batch_max)
         if touched is not None:
             tombstones = refresh_tombstones(tombstones, touched, "closed_at", progress)
 
@@ -110,17 +108,16 @@ class CallSummaryStream:
         calls = calls.select(
             "*", F.when(closing, F.lit(int(batch_id))).cast("bigint").alias("closed_batch"),
             F.when(closing, F.lit(progress).cast("bigint")).alias("closed_at"))
-        stored_calls = self.calls.put(batch_id, calls.unionByName(tombstones))
-        stored_terminal = self.terminal.put(batch_id, terminal)
+        stored_calls = self.store.put("calls", batch_id, calls.unionByName(tombstones))
+        stored_terminal = self.store.put("terminal", batch_id, terminal)
         closed = stored_calls.where(F.col("closed_batch") == int(batch_id))
         emitted = call_ops.summary_from_partials(
             stored_terminal.join(closed.select("tran_seq"), "tran_seq", "left_semi"), closed)
         write_batch_output(emitted, self.sink, batch_id)
-        self.progress.put(batch_id, self.spark.createDataFrame([(progress,)], PROGRESS))
+        self.store.commit(batch_id, progress)
 
     def next_batch_id(self) -> int:
-        v = self.progress.latest_version()
-        return 0 if v is None else v + 1
+        return self.store.next_batch_id()
 
     def flush(self) -> None:
         """Close every open call: the input is drained and the stream is finished."""

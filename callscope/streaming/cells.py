@@ -14,9 +14,9 @@ from callscope.plans.params import day_of
 from callscope.schemas import CELL_MAPPING, PROXY_CELLS
 from callscope.session import new_run_dir
 from callscope.sources.store import read_or_empty
-from callscope.streaming.calls import DEFAULT_GRACE_MS, PROGRESS, CallSummaryStream
+from callscope.streaming.calls import DEFAULT_GRACE_MS, CallSummaryStream
 from callscope.streaming.source import run_available_now, stream_table
-from callscope.streaming.state import StateTable, read_batch_outputs, write_batch_output
+from callscope.streaming.state import BatchStateStore, max_progress, read_batch_outputs, write_batch_output
 
 L, S = T.LongType(), T.StringType()
 _VERSION = T.StructType([T.StructField("cell_ts", L), T.StructField("value", S)])
@@ -37,17 +37,15 @@ class CellRecordStream:
 
     def __init__(self, spark: SparkSession, path: str, grace_ms: int = DEFAULT_GRACE_MS):
         self.spark, self.path, self.grace_ms = spark, path.rstrip("/"), int(grace_ms)
-        self.records = StateTable(spark, f"{self.path}/state/records", RECORD_STATE)
-        self.progress = StateTable(spark, f"{self.path}/state/cell_progress", PROGRESS)
+        self.store = BatchStateStore(spark, f"{self.path}/state", {"records": RECORD_STATE})
         self.calls = CallSummaryStream(spark, f"{self.path}/calls", grace_ms)
 
     def __call__(self, cells: DataFrame, batch_id: int) -> None:
         self.process(cells, batch_id)
 
     def process(self, cells: DataFrame | None, batch_id: int, flush: bool = False) -> None:
-        prev = self.records.before(batch_id).where(F.col("closed_batch").isNull()).drop("closed_batch")
-        row = self.progress.before(batch_id).first()
-        prev_progress = None if row is None else row["progress"]
+        prev = self.store.before("records", batch_id).where(F.col("closed_batch").isNull()).drop("closed_batch")
+        prev_progress = self.store.progress_before(batch_id)
         merged, batch_max = prev, None
         if cells is not None:
             pair = F.concat_ws(":", F.col("family"), F.col("qualifier"))
@@ -58,23 +56,22 @@ class CellRecordStream:
             batch_max = cells.agg(F.max("cell_ts")).first()[0]
             merged = prev.unionByName(partial).groupBy("row_key").agg(
                 *[F.max(c).alias(c) for _, c in CELL_MAPPING], F.max("last_ts").alias("last_ts"))
-        progress = max([p for p in (prev_progress, batch_max) if p is not None], default=None)
+        progress = max_progress(prev_progress, batch_max)
         if flush:
             closing = F.lit(True)
         elif progress is None:
             closing = F.lit(False)
         else:
             closing = F.col("last_ts") < F.lit(progress - self.grace_ms)
-        stored = self.records.put(batch_id, merged.withColumn(
+        stored = self.store.put("records", batch_id, merged.withColumn(
             "closed_batch", F.when(closing, F.lit(int(batch_id))).cast("bigint")))
         complete = stored.where(F.col("closed_batch") == int(batch_id)).select(
             *[F.col(c)["value"].alias(c) for _, c in CELL_MAPPING])
         self.calls.process(complete, batch_id, flush=flush)
-        self.progress.put(batch_id, self.spark.createDataFrame([(progress,)], PROGRESS))
+        self.store.commit(batch_id, progress)
 
     def flush(self) -> None:
-        v = self.progress.latest_version()
-        self.process(None, 0 if v is None else v + 1, flush=True)
+        self.process(None, self.store.next_batch_id(), flush=True)
 
     def emitted(self) -> DataFrame:
         return self.calls.emitted()

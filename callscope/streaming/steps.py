@@ -14,9 +14,10 @@ from callscope.operators import activity
 from callscope.operators.steps import kept_steps
 from callscope.schemas import START_STEP, STEP_COLUMNS, STEP_LOGS, TERMINAL_STEPS
 from callscope.session import new_run_dir
-from callscope.streaming.calls import DEFAULT_GRACE_MS, PROGRESS
+from callscope.streaming.calls import DEFAULT_GRACE_MS
 from callscope.streaming.source import run_available_now, stream_table
-from callscope.streaming.state import StateTable, read_batch_outputs, refresh_tombstones, write_batch_output
+from callscope.streaming.state import (BatchStateStore, max_progress, read_batch_outputs, refresh_tombstones,
+                                      write_batch_output)
 
 L, S = T.LongType(), T.StringType()
 
@@ -63,11 +64,10 @@ class LateStepRouter:
 
     def __init__(self, spark: SparkSession, path: str, late_ms: int = LATE_MS):
         self.spark, self.path, self.late_ms = spark, path.rstrip("/"), int(late_ms)
-        self.progress = StateTable(spark, f"{self.path}/state/progress", PROGRESS)
+        self.store = BatchStateStore(spark, f"{self.path}/state", {})
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        row = self.progress.before(batch_id).first()
-        prev = None if row is None else row["progress"]
+        prev = self.store.progress_before(batch_id)
         tagged = batch.withColumn("_pid", F.spark_partition_id()).withColumn("_t", epoch_ms("log_time_out"))
         maxima = {r["_pid"]: r["m"] for r in tagged.groupBy("_pid").agg(F.max("_t").alias("m")).collect()}
         starts, running = {}, prev
@@ -103,7 +103,7 @@ class LateStepRouter:
 
         routed = tagged.mapInPandas(route, ROUTED)
         write_batch_output(routed, f"{self.path}/routed", batch_id)
-        self.progress.put(batch_id, self.spark.createDataFrame([(running,)], PROGRESS))
+        self.store.commit(batch_id, None if running is None else int(running))
 
     def routed(self) -> DataFrame:
         return read_batch_outputs(self.spark, f"{self.path}/routed", ROUTED)
@@ -190,16 +190,14 @@ class StuckCallAlerts:
         self.spark, self.path = spark, path.rstrip("/")
         self.after_ms, self.grace_ms = int(after_ms), int(grace_ms)
         self.retention_ms = int(retention_ms if retention_ms is not None else 2 * grace_ms)
-        self.state = StateTable(spark, f"{self.path}/state/calls", STUCK_STATE)
-        self.progress = StateTable(spark, f"{self.path}/state/progress", PROGRESS)
+        self.store = BatchStateStore(spark, f"{self.path}/state", {"calls": STUCK_STATE})
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.process(batch, batch_id)
 
     def process(self, batch: DataFrame | None, batch_id: int, flush: bool = False) -> None:
-        prev = self.state.before(batch_id)
-        row = self.progress.before(batch_id).first()
-        prev_progress = None if row is None else row["progress"]
+        prev = self.store.before("calls", batch_id)
+        prev_progress = self.store.progress_before(batch_id)
         open_ = prev.where(F.col("done_at").isNull()).select("tran_seq", "start_ms", "end_ms")
         kept_tombs = prev.where(F.col("done_at").isNotNull())
         if prev_progress is not None:
@@ -216,7 +214,7 @@ class StuckCallAlerts:
             batch_max = rows.agg(F.max(F.coalesce(tout, tin))).first()[0]
             merged = (open_.unionByName(partial).groupBy("tran_seq")
                       .agg(F.min("start_ms").alias("start_ms"), F.min("end_ms").alias("end_ms")))
-        progress = max([p for p in (prev_progress, batch_max) if p is not None], default=None)
+        progress = max_progress(prev_progress, batch_max)
         if batch is not None:
             kept_tombs = refresh_tombstones(kept_tombs, batch.where(F.col("tran_seq").isNotNull()),
                                             "done_at", progress)
@@ -233,15 +231,14 @@ class StuckCallAlerts:
         new_state = merged.select("tran_seq", "start_ms", "end_ms", alerted.alias("alerted_batch"),
                                   done.alias("done_at"))
         # Tombstones keep only alerted calls; calls that ended in time are dropped.
-        stored = self.state.put(batch_id, new_state.where(
+        stored = self.store.put("calls", batch_id, new_state.where(
             F.col("done_at").isNull() | F.col("alerted_batch").isNotNull()).unionByName(kept_tombs))
         write_batch_output(stored.where(F.col("alerted_batch") == int(batch_id)).select("tran_seq", "start_ms"),
                            f"{self.path}/alerts", batch_id)
-        self.progress.put(batch_id, self.spark.createDataFrame([(progress,)], PROGRESS))
+        self.store.commit(batch_id, progress)
 
     def flush(self) -> None:
-        v = self.progress.latest_version()
-        self.process(None, 0 if v is None else v + 1, flush=True)
+        self.process(None, self.store.next_batch_id(), flush=True)
 
     def alerts(self) -> DataFrame:
         return read_batch_outputs(self.spark, f"{self.path}/alerts", ALERT)
@@ -285,16 +282,14 @@ class CallerSessionStream:
         self.spark, self.path = spark, path.rstrip("/")
         self.gap_ms, self.grace_ms = int(gap_ms), int(grace_ms)
         self.retention_ms = int(retention_ms if retention_ms is not None else 2 * grace_ms)
-        self.state = StateTable(spark, f"{self.path}/state/calls", SESSION_CALL_STATE)
-        self.progress = StateTable(spark, f"{self.path}/state/progress", PROGRESS)
+        self.store = BatchStateStore(spark, f"{self.path}/state", {"calls": SESSION_CALL_STATE})
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.process(batch, batch_id)
 
     def process(self, batch: DataFrame | None, batch_id: int, flush: bool = False) -> None:
-        prev = self.state.before(batch_id)
-        row = self.progress.before(batch_id).first()
-        prev_progress = None if row is None else row["progress"]
+        prev = self.store.before("calls", batch_id)
+        prev_progress = self.store.progress_before(batch_id)
         open_ = prev.where(F.col("closed_batch").isNull()).select("tran_seq", "start_ms", "missing",
                                                                    "service_caller")
         tombs = prev.where(F.col("closed_batch").isNotNull())
@@ -311,7 +306,7 @@ class CallerSessionStream:
             first = F.min(F.struct("start_ms", "missing", "service_caller")).alias("f")
             merged = (open_.unionByName(starts).groupBy("tran_seq").agg(first)
                       .select("tran_seq", "f.start_ms", "f.missing", "f.service_caller"))
-        progress = max([p for p in (prev_progress, batch_max) if p is not None], default=None)
+        progress = max_progress(prev_progress, batch_max)
         if batch is not None:
             tombs = refresh_tombstones(tombs, batch.where(F.col("tran_seq").isNotNull()), "closed_at", progress)
         known = merged.where(F.col("service_caller").isNotNull())
@@ -330,16 +325,15 @@ class CallerSessionStream:
             F.when(closing, F.lit(progress).cast("bigint")).alias("closed_at"))
         unknown = merged.where(F.col("service_caller").isNull()).select(
             "*", F.lit(None).cast("bigint").alias("closed_batch"), F.lit(None).cast("bigint").alias("closed_at"))
-        stored = self.state.put(batch_id, calls.unionByName(unknown).unionByName(tombs))
+        stored = self.store.put("calls", batch_id, calls.unionByName(unknown).unionByName(tombs))
         closed = stored.where(F.col("closed_batch") == int(batch_id))
         sessions = activity.sessionize(closed, "service_caller", "start_ms", self.gap_ms).select(
             "service_caller", "session_start_ms", "session_end_ms", F.col("events").alias("calls"))
         write_batch_output(sessions, f"{self.path}/sessions", batch_id)
-        self.progress.put(batch_id, self.spark.createDataFrame([(progress,)], PROGRESS))
+        self.store.commit(batch_id, progress)
 
     def flush(self) -> None:
-        v = self.progress.latest_version()
-        self.process(None, 0 if v is None else v + 1, flush=True)
+        self.process(None, self.store.next_batch_id(), flush=True)
 
     def sessions(self) -> DataFrame:
         return read_batch_outputs(self.spark, f"{self.path}/sessions", SESSION)
