@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callscope.functions.times import DAY_MS, day_key, epoch_ms
-from callscope.operators import calls as call_ops
 from callscope.operators.steps import kept_steps
 from callscope.schemas import ATTRIBUTES, START_STEP, TERMINAL_STEPS
 
@@ -45,9 +44,8 @@ def orphan_end_calls(steps: DataFrame) -> DataFrame:
 
 def calls_crossing_midnight(steps: DataFrame) -> DataFrame:
     """Calls whose start and greatest terminal end fall on different UTC days."""
-    ends = call_ops.call_end(steps).groupBy("tran_seq").agg(F.max("end_ms").alias("end_ms"))
-    both = call_ops.call_start(steps).join(ends, "tran_seq", "inner").where(
-        F.col("start_ms").isNotNull() & F.col("end_ms").isNotNull())
+    from callscope.operators.activity import call_spans
+    both = call_spans(steps).where(F.col("start_ms").isNotNull() & F.col("end_ms").isNotNull())
     return (both.where(F.floor(F.col("start_ms") / DAY_MS) != F.floor(F.col("end_ms") / DAY_MS))
             .select("tran_seq", "start_ms", "end_ms", day_key("start_ms").alias("start_day"),
                     day_key("end_ms").alias("end_day")))

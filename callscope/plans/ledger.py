@@ -25,10 +25,14 @@ def new_keys(spark: SparkSession, root: str, dt: str | None = None) -> DataFrame
 
 
 def rows_for_keys(spark: SparkSession, root: str, dt: str | None = None) -> DataFrame:
-    """The day's summary rows of the calls that are new to the ledger."""
+    """The day's summary rows of the calls that are new to the ledger.
+
+    The new keys are the batch's call ids minus the ledger's, so the rows
+    whose id is among them are the batch rows without a ledger entry: one
+    anti join, and the batch is computed once.
+    """
     day, batch = _day_batch(spark, root, dt)
-    keys = ledger_ops.new_keys(batch, ledger_ops.ledger_for_day(loaded_calls(spark, root), day))
-    return ledger_ops.rows_for_keys(batch, keys)
+    return batch.join(ledger_ops.ledger_for_day(loaded_calls(spark, root), day), "tran_seq", "left_anti")
 
 
 def ledger_add(spark: SparkSession, root: str, dt: str | None = None) -> DataFrame:

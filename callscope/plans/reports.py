@@ -160,8 +160,7 @@ def caller_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 def calls_in_flight_by_minute(spark: SparkSession, root: str) -> DataFrame:
     """Calls in progress per service and minute."""
-    s = step_logs(spark, root)
-    return activity.calls_in_flight_by_minute(s, call_ops.call_summary(s))
+    return activity.calls_in_flight_by_minute(step_logs(spark, root))
 
 
 def call_step_paths(spark: SparkSession, root: str) -> DataFrame:
