@@ -115,3 +115,42 @@ def parse_run_start_times(runs: DataFrame) -> DataFrame:
     """Run start texts strictly parsed to epoch ms."""
     return runs.select("run_id", "started_text",
                        parse_log_time("started_text").alias("started_ms"))
+
+
+def ledger_coverage_by_day(daily_summary: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per day: calls summarised from the day's table against calls the ledger delivered.
+
+    summarised = distinct calls of the day's summary; delivered = distinct
+    ledger ids of that load day; covered = both; missing = summarised but
+    not delivered; extra = delivered but not summarised from that day's
+    table (calls whose cells lie in other days, or whose cells are gone).
+    """
+    s = daily_summary.select(F.col("dt").alias("day"), "tran_seq").distinct().withColumn("s", F.lit(1))
+    d = ledger.select(F.col("load_day").alias("day"), "tran_seq").distinct().withColumn("d", F.lit(1))
+    both = s.join(d, ["day", "tran_seq"], "full")
+    return both.groupBy("day").agg(
+        F.count("s").alias("summarised"), F.count("d").alias("delivered"),
+        F.count(F.when(F.col("s").isNotNull() & F.col("d").isNotNull(), 1)).alias("covered"),
+        F.count(F.when(F.col("d").isNull(), 1)).alias("missing"),
+        F.count(F.when(F.col("s").isNull(), 1)).alias("extra"))
+
+
+def loader_delivery_reconciliation(runs: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Committed runs whose logged row count disagrees with the ledger entries they recorded.
+
+    A run that wrote rows records at least one call id, and a run that wrote
+    no rows records none. Flags: 'rows_without_keys' (rows_written > 0, no
+    ledger entry), 'keys_without_rows' (ledger entries but 0 or unknown rows),
+    'more_calls_than_rows' (more distinct calls than rows written).
+    """
+    committed = (runs.where(F.col("committed"))
+                 .groupBy("run_id").agg(F.max("as_of_ms").alias("as_of_ms"),
+                                        F.max("rows_written").alias("rows_written")))
+    keys = ledger.groupBy("run_id").agg(F.count_distinct("tran_seq").alias("calls"))
+    j = committed.join(keys, "run_id", "left").fillna(0, subset=["calls"])
+    rows = F.col("rows_written")
+    issue = (F.when((rows > 0) & (F.col("calls") == 0), "rows_without_keys")
+             .when((F.col("calls") > 0) & (rows.isNull() | (rows == 0)), "keys_without_rows")
+             .when(F.col("calls") > rows, "more_calls_than_rows"))
+    return (j.select("run_id", "as_of_ms", "rows_written", "calls", issue.alias("issue"))
+            .where(F.col("issue").isNotNull()))

@@ -8,7 +8,8 @@ from callscope.operators import calls as call_ops
 from callscope.operators import cells as cell_ops
 from callscope.operators import ledger as ledger_ops
 from callscope.plans import params
-from callscope.plans.cells import BUSIEST_DAY_MS_SQL, BUSIEST_DAY_SQL, CALL_SUMMARY_FROM_CELLS_SQL
+from callscope.plans.cells import (BACKFILL_DAILY_CALL_SUMMARIES_SQL, BUSIEST_DAY_MS_SQL, BUSIEST_DAY_SQL,
+                                  CALL_SUMMARY_FROM_CELLS_SQL)
 from callscope.sources.tables import load_runs, loaded_calls, proxy_cells
 
 
@@ -81,6 +82,18 @@ def ledger_unlogged_runs(spark: SparkSession, root: str) -> DataFrame:
     return ledger_ops.ledger_unlogged_runs(loaded_calls(spark, root), load_runs(spark, root))
 
 
+def ledger_coverage_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, how many of the calls summarised from that day's table the ledger delivered."""
+    from callscope.plans.cells import daily_call_summaries
+    return ledger_ops.ledger_coverage_by_day(daily_call_summaries(proxy_cells(spark, root)),
+                                             loaded_calls(spark, root))
+
+
+def loader_delivery_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Committed runs whose logged row count disagrees with their ledger entries."""
+    return ledger_ops.loader_delivery_reconciliation(load_runs(spark, root), loaded_calls(spark, root))
+
+
 def parse_log_times(spark: SparkSession, root: str) -> DataFrame:
     """Run start times parsed strictly from 'yyyy-MM-dd HH:mm:ss:SSS'."""
     return ledger_ops.parse_run_start_times(load_runs(spark, root))
@@ -153,3 +166,31 @@ SELECT run_id, started_text,
             THEN epoch_ms(try_strptime(started_text, '%Y-%m-%d %H:%M:%S:%g')) END AS started_ms
 FROM load_runs
 """
+
+LEDGER_COVERAGE_BY_DAY_SQL = f"""
+WITH s AS (SELECT DISTINCT dt AS day, tran_seq FROM ({BACKFILL_DAILY_CALL_SUMMARIES_SQL}) b),
+     d AS (SELECT DISTINCT load_day AS day, tran_seq FROM loaded_calls),
+     u AS (SELECT day, tran_seq FROM s UNION SELECT day, tran_seq FROM d)
+SELECT u.day,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM s WHERE s.day = u.day AND s.tran_seq = u.tran_seq)) AS summarised,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM d WHERE d.day = u.day AND d.tran_seq = u.tran_seq)) AS delivered,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM s WHERE s.day = u.day AND s.tran_seq = u.tran_seq)
+                          AND EXISTS (SELECT 1 FROM d WHERE d.day = u.day AND d.tran_seq = u.tran_seq)) AS covered,
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.day = u.day AND d.tran_seq = u.tran_seq)) AS missing,
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.day = u.day AND s.tran_seq = u.tran_seq)) AS extra
+FROM u GROUP BY u.day
+"""
+
+LOADER_DELIVERY_RECONCILIATION_SQL = """
+WITH r AS (SELECT run_id, max(as_of_ms) AS as_of_ms, max(rows_written) AS rows_written
+           FROM load_runs WHERE committed GROUP BY run_id),
+     k AS (SELECT run_id, count(DISTINCT tran_seq) AS calls FROM loaded_calls GROUP BY run_id),
+     j AS (SELECT r.run_id, r.as_of_ms, r.rows_written, coalesce(k.calls, 0) AS calls
+           FROM r LEFT JOIN k ON r.run_id = k.run_id)
+SELECT * FROM (
+  SELECT run_id, as_of_ms, rows_written, calls,
+         CASE WHEN rows_written > 0 AND calls = 0 THEN 'rows_without_keys'
+              WHEN calls > 0 AND (rows_written IS NULL OR rows_written = 0) THEN 'keys_without_rows'
+              WHEN calls > rows_written THEN 'more_calls_than_rows' END AS issue
+  FROM j) WHERE issue IS NOT NULL
+"""
