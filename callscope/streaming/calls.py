@@ -26,8 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from callscope.operators import calls as call_ops
-from callscope.operators import cells as cell_ops
-from callscope.schemas import ATTRIBUTES, CALL_SUMMARY, CELL_MAPPING, TERMINAL_STEPS
+from callscope.schemas import ATTRIBUTES, CALL_SUMMARY, TERMINAL_STEPS
 from callscope.session import new_run_dir
 from callscope.streaming.source import run_available_now, stream_table
 from callscope.streaming.state import (BatchStateStore, max_progress, read_batch_outputs, refresh_tombstones,

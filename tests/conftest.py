@@ -35,6 +35,16 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
+def odd_folder(data_root: str) -> str:
+    """The tables with nulls, repeated rows and repeated keys, if present beside the scales."""
+    return "odd" if os.path.isdir(os.path.join(data_root, "odd")) else "sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd_root(data_root):
+    return os.path.join(data_root, odd_folder(data_root))
+
+
 def table_dir(data_root: str, name: str) -> str:
     return os.path.join(data_root, name)
 

@@ -86,9 +86,9 @@ def test_odd_times_read_as_null(spark):
     assert got == [123, None, None, None, -12, None, None, None, None]
 
 
-def test_summary_equals_composed_parts(spark, data_root):
+def test_summary_equals_composed_parts(spark, odd_root):
     from callscope.sources.tables import step_logs
-    s = step_logs(spark, f"{data_root}/odd")
+    s = step_logs(spark, odd_root)
     summary = calls.call_summary(s)
     status = calls.call_status(s, min_rows=1).drop("n")
     distinct_status = status.distinct()

@@ -79,9 +79,9 @@ def test_reject_reasons(spark):
     assert got == {0: "empty", 1: "too_few_fields", 2: "empty_key", 3: "bad_name"}
 
 
-def test_export_then_parse_round_trip(spark, data_root):
+def test_export_then_parse_round_trip(spark, odd_root):
     from callscope.sources.tables import proxy_cells
-    store = proxy_cells(spark, f"{data_root}/odd")
+    store = proxy_cells(spark, odd_root)
     day = store.agg(F.min("dt")).first()[0]
     lines = cells.cell_text_lines(cells.scan_day(store, day))
     parsed = cell_text.parse_cell_text(lines.select(F.lit("f").alias("source_file"),

@@ -8,7 +8,7 @@ from callscope.plans import calls, cell_text, cells, incremental, ledger, report
 from callscope.streaming import calls as s_calls
 from callscope.streaming import cells as s_cells
 from callscope.streaming import steps as s_steps
-from tests.conftest import duck_rows, rows_of
+from tests.conftest import duck_rows, odd_folder, rows_of
 
 
 def _pairs():
@@ -38,7 +38,7 @@ def test_pairs_found():
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,fn,sql", FAST, ids=[p[0] for p in FAST])
 def test_query_equals_reference_sql(spark, data_root, folder, name, fn, sql):
-    root = f"{data_root}/{folder}"
+    root = f"{data_root}/{folder if folder != 'odd' else odd_folder(data_root)}"
     df = fn(spark, root)
     cols, want = duck_rows(root, sql)
     assert df.columns == cols
@@ -50,7 +50,7 @@ STREAMS = [p for p in PAIRS if p[0].startswith("streaming.")]
 
 @pytest.mark.parametrize("name,fn,sql", STREAMS, ids=[p[0] for p in STREAMS])
 def test_drained_stream_equals_reference_sql(spark, data_root, name, fn, sql):
-    root = f"{data_root}/odd"
+    root = f"{data_root}/{odd_folder(data_root)}"
     df = fn(spark, root)
     cols, want = duck_rows(root, sql)
     assert df.columns == cols
