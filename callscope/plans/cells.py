@@ -97,9 +97,29 @@ def daily_call_summaries(cells: DataFrame) -> DataFrame:
     return call_ops.call_summary(cell_ops.cells_to_rows(cells, by=("dt",)), by=("dt",))
 
 
-def backfill_daily_call_summaries(spark: SparkSession, root: str) -> DataFrame:
-    """Call summaries rebuilt for every day of the cell store, each day on its own."""
-    return daily_call_summaries(proxy_cells(spark, root))
+def backfill_daily_call_summaries(spark: SparkSession, root: str, out_path: str | None = None,
+                                  days: list[str] | None = None) -> DataFrame:
+    """Rebuild call summaries for every day of the cell store, each day on its own.
+
+    The result is written partitioned by dt to ``out_path`` (default: a fresh
+    folder under the session's work folder); a rerun replaces only the days
+    it writes. ``days`` limits the rebuild to those days. Returns what was
+    written, read back.
+    """
+    from pyspark.sql import types as T
+    from callscope.plans.incremental import write_daily_call_summaries
+    from callscope.schemas import CALL_SUMMARY
+    from callscope.session import new_run_dir
+    cells = proxy_cells(spark, root)
+    if days:
+        cells = cells.where(F.col("dt").isin(*days))
+    out = out_path or new_run_dir(spark, "backfill")
+    write_daily_call_summaries(daily_call_summaries(cells), out)
+    schema = T.StructType(CALL_SUMMARY.fields + [T.StructField("dt", T.StringType())])
+    stored = spark.read.schema(schema).parquet(out)
+    if days:
+        stored = stored.where(F.col("dt").isin(*days))
+    return stored.select("dt", *CALL_SUMMARY.fieldNames())
 
 
 def unmapped_cells(spark: SparkSession, root: str) -> DataFrame:

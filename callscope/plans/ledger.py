@@ -36,11 +36,30 @@ def rows_for_keys(spark: SparkSession, root: str, dt: str | None = None) -> Data
     return batch.join(ledger_ops.ledger_for_day(loaded_calls(spark, root), day), "tran_seq", "left_anti")
 
 
-def ledger_add(spark: SparkSession, root: str, dt: str | None = None) -> DataFrame:
-    """The day's ledger after adding the day's new call ids."""
+def ledger_add(spark: SparkSession, root: str, dt: str | None = None, run_id: str | None = None,
+               ledger_path: str | None = None) -> DataFrame:
+    """Add the day's new call ids to the ledger and return the day's ledger after the run.
+
+    Only the new ids are appended, tagged with load_day and run_id, to the
+    stored ledger at ``ledger_path`` (default: a fresh folder under the
+    session's work folder), into the run's own (load_day, run_id) partition,
+    so adding the same batch again changes nothing.
+    """
+    from pyspark.sql import functions as F
+    from callscope.session import new_run_dir
+    from callscope.sources.store import overwrite_partitions, read_or_empty
+    from callscope.schemas import LOADED_CALLS
     day, batch = _day_batch(spark, root, dt)
-    current = ledger_ops.ledger_for_day(loaded_calls(spark, root), day)
-    return ledger_ops.ledger_add(current, ledger_ops.new_keys(batch, current))
+    run_id = run_id or f"run-{day}-backfill"
+    path = ledger_path or new_run_dir(spark, "ledger")
+    stored = read_or_empty(spark, path, LOADED_CALLS)
+    current = ledger_ops.ledger_for_day(loaded_calls(spark, root).unionByName(
+        stored.where(F.col("run_id") != run_id)), day)
+    new = ledger_ops.new_keys(batch, current)
+    overwrite_partitions(new.withColumn("load_day", F.lit(day)).withColumn("run_id", F.lit(run_id)),
+                         path, "load_day", "run_id")
+    after = read_or_empty(spark, path, LOADED_CALLS)
+    return ledger_ops.ledger_add(current, ledger_ops.ledger_for_day(after, day))
 
 
 def ledger_daily_reset(spark: SparkSession, root: str, as_of: int | None = None) -> DataFrame:

@@ -102,12 +102,23 @@ class LateStepRouter:
                 yield out
 
         routed = tagged.mapInPandas(route, ROUTED)
-        write_batch_output(routed, f"{self.path}/routed", batch_id)
+        # One write job; on-time and late records land in separate folders
+        # (late=false is the main output, late=true the side output).
+        (routed.write.mode("overwrite").partitionBy("late")
+         .parquet(f"{self.path}/routed/batch_id={int(batch_id)}"))
         self.store.commit(batch_id, None if running is None else int(running))
 
     def routed(self) -> DataFrame:
         return read_batch_outputs(self.spark, f"{self.path}/routed", ROUTED)
 
+    def main(self) -> DataFrame:
+        """The on-time records."""
+        return self.routed().where(~F.col("late")).select(*STEP_COLUMNS)
+
+    def late(self) -> DataFrame:
+        """The side output: late records with their lag."""
+        return self.routed().where(F.col("late")).select(*STEP_COLUMNS, "lag_ms")
+
 
 def stream_late_steps(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Stream the step records and return those routed to the late side output, with lag_ms.
@@ -119,7 +130,7 @@ def stream_late_steps(spark: SparkSession, root: str, path: str | None = None) -
     job = LateStepRouter(spark, path)
     source = stream_table(spark, root, "step_logs", max_files_per_trigger=1)
     run_available_now(source.writeStream.foreachBatch(job), f"{path}/checkpoint")
-    return job.routed().where("late").select(*STEP_COLUMNS, "lag_ms")
+    return job.late()
 
 
 # -- terminal counts per minute ---------------------------------------------

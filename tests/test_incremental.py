@@ -82,3 +82,35 @@ def test_replay_equals_sequential_runs(spark, tmp_path):
         for r in run_incremental_load(store, cells, base + k * INTERVAL, INTERVAL, f"k{k}").collect():
             seq.append((k, *r))
     assert sorted(map(tuple, replay.collect()), key=str) == sorted(seq, key=str)
+
+
+def test_backfill_rerun_replaces_only_its_days(spark, data_root, tmp_path):
+    from callscope.plans.cells import backfill_daily_call_summaries
+    root = f"{data_root}/sf0.001"
+    out = str(tmp_path / "daily")
+    full = backfill_daily_call_summaries(spark, root, out_path=out)
+    before = sorted(map(tuple, full.collect()), key=str)
+    day = before[0][0]
+    backfill_daily_call_summaries(spark, root, out_path=out, days=[day])
+    after = sorted(map(tuple, spark.read.parquet(out).select(*full.columns).collect()), key=str)
+    assert after == before
+
+
+def test_ledger_add_twice_changes_nothing(spark, data_root, tmp_path):
+    from callscope.plans.ledger import ledger_add
+    root = f"{data_root}/sf0.01"
+    path = str(tmp_path / "ledger")
+    first = sorted(r[0] for r in ledger_add(spark, root, run_id="r1", ledger_path=path).collect())
+    stored = spark.read.parquet(path).count()
+    second = sorted(r[0] for r in ledger_add(spark, root, run_id="r1", ledger_path=path).collect())
+    assert first == second
+    assert spark.read.parquet(path).count() == stored
+
+
+def test_upsert_same_batch_twice_is_stable(spark, data_root, tmp_path):
+    from callscope.plans.incremental import upsert_call_summary
+    root = f"{data_root}/sf0.001"
+    path = str(tmp_path / "target")
+    once = sorted(map(tuple, upsert_call_summary(spark, root, target_path=path).collect()), key=str)
+    twice = sorted(map(tuple, upsert_call_summary(spark, root, target_path=path).collect()), key=str)
+    assert once == twice
