@@ -92,7 +92,7 @@ def test_backfill_rerun_replaces_only_its_days(spark, data_root, tmp_path):
     before = sorted(map(tuple, full.collect()), key=str)
     day = before[0][0]
     backfill_daily_call_summaries(spark, root, out_path=out, days=[day])
-    after = sorted(map(tuple, spark.read.parquet(out).select(*full.columns).collect()), key=str)
+    after = sorted(map(tuple, spark.read.schema(full.schema).parquet(out).select(*full.columns).collect()), key=str)
     assert after == before
 
 
