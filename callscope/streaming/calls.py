@@ -9,7 +9,8 @@ State per micro-batch:
 A call closes once event-time progress (the greatest event time read so
 far) is more than ``grace_ms`` past the call's latest event; its summary
 rows are then emitted once and its state dropped, leaving a tombstone that
-keeps late records of the call from reopening it for ``retention_ms``. When
+keeps late records of the call from reopening it until ``retention_ms``
+after its last record. When
 the input is drained, ``flush`` closes every open call. With a grace longer
 than any record's lateness, the union of all emitted rows equals the batch
 call summary of the whole input.
@@ -29,7 +30,7 @@ from callscope.operators import calls as call_ops
 from callscope.schemas import ATTRIBUTES, CALL_SUMMARY, TERMINAL_STEPS
 from callscope.session import new_run_dir
 from callscope.streaming.source import run_available_now, stream_table
-from callscope.streaming.state import (BatchStateStore, max_progress, read_batch_outputs, refresh_tombstones,
+from callscope.streaming.state import (BatchStateStore, Tombstones, max_progress, read_batch_outputs,
                                       write_batch_output)
 
 HOUR_MS = 3_600_000
@@ -61,6 +62,7 @@ class CallSummaryStream:
         self.retention_ms = int(retention_ms if retention_ms is not None else 2 * grace_ms)
         self.store = BatchStateStore(spark, f"{self.path}/state",
                                      {"calls": CALL_STATE, "terminal": TERMINAL_STATE})
+        self.tombstones = Tombstones(self.store, self.retention_ms)
         self.sink = f"{self.path}/sink"
 
     def __call__(self, records: DataFrame, batch_id: int) -> None:
@@ -69,25 +71,21 @@ class CallSummaryStream:
     def process(self, records: DataFrame | None, batch_id: int, flush: bool = False) -> None:
         """Fold one micro-batch of step records into the state and emit closed calls.
 
-        Terminal partials of calls closed by this batch stay in this batch's
-        version (the emitted rows are read from it) and are dropped when the
-        next batch reads the state.
+        State version ``n`` holds the open calls and the calls closed by batch
+        ``n`` (their rows are emitted from it); the next batch keeps only the
+        open ones. Closed call ids go to the append-only tombstone log.
         """
-        prev_calls = self.store.before("calls", batch_id)
-        open_calls = prev_calls.where(F.col("closed_batch").isNull())
+        prev_calls = self.store.before("calls", batch_id).where(F.col("closed_batch").isNull())
         terminal = self.store.before("terminal", batch_id).join(
-            open_calls.select("tran_seq"), "tran_seq", "left_semi")
+            prev_calls.select("tran_seq"), "tran_seq", "left_semi")
         prev_progress = self.store.progress_before(batch_id)
-        tombstones = prev_calls.where(F.col("closed_batch").isNotNull())
-        if prev_progress is not None:
-            tombstones = tombstones.where(F.col("closed_at") >= F.lit(prev_progress - self.retention_ms))
+        dead = self.tombstones.live(batch_id)
 
-        calls = open_calls.select("tran_seq", "start_ms", "has_start", "status_code", "ev")
+        calls = prev_calls.select("tran_seq", "start_ms", "has_start", "status_code", "ev")
         batch_max = None
         touched = None
         if records is not None:
             touched = records.where(F.col("tran_seq").isNotNull()).select("tran_seq")
-            dead = tombstones.select("tran_seq")
             batch_calls = call_ops.call_partials(records, event_time=True).join(dead, "tran_seq", "left_anti")
             batch_terminal = call_ops.terminal_partials(records, event_time=True).join(
                 dead, "tran_seq", "left_anti")
@@ -95,8 +93,6 @@ class CallSummaryStream:
             calls = call_ops.merge_calls(calls.unionByName(batch_calls), event_time=True)
             terminal = call_ops.merge_terminal(terminal.unionByName(batch_terminal), event_time=True)
         progress = max_progress(prev_progress, batch_max)
-        if touched is not None:
-            tombstones = refresh_tombstones(tombstones, touched, "closed_at", progress)
 
         if flush:
             closing = F.lit(True)
@@ -107,12 +103,13 @@ class CallSummaryStream:
         calls = calls.select(
             "*", F.when(closing, F.lit(int(batch_id))).cast("bigint").alias("closed_batch"),
             F.when(closing, F.lit(progress).cast("bigint")).alias("closed_at"))
-        stored_calls = self.store.put("calls", batch_id, calls.unionByName(tombstones))
+        stored_calls = self.store.put("calls", batch_id, calls)
         stored_terminal = self.store.put("terminal", batch_id, terminal)
         closed = stored_calls.where(F.col("closed_batch") == int(batch_id))
         emitted = call_ops.summary_from_partials(
             stored_terminal.join(closed.select("tran_seq"), "tran_seq", "left_semi"), closed)
         write_batch_output(emitted, self.sink, batch_id)
+        self.tombstones.write(batch_id, closed, touched, dead, progress)
         self.store.commit(batch_id, progress)
 
     def next_batch_id(self) -> int:

@@ -16,7 +16,7 @@ from callscope.schemas import START_STEP, STEP_COLUMNS, STEP_LOGS, TERMINAL_STEP
 from callscope.session import new_run_dir
 from callscope.streaming.calls import DEFAULT_GRACE_MS
 from callscope.streaming.source import run_available_now, stream_table
-from callscope.streaming.state import (BatchStateStore, max_progress, read_batch_outputs, refresh_tombstones,
+from callscope.streaming.state import (BatchStateStore, Tombstones, max_progress, read_batch_outputs,
                                       write_batch_output)
 
 L, S = T.LongType(), T.StringType()
@@ -202,33 +202,30 @@ class StuckCallAlerts:
         self.after_ms, self.grace_ms = int(after_ms), int(grace_ms)
         self.retention_ms = int(retention_ms if retention_ms is not None else 2 * grace_ms)
         self.store = BatchStateStore(spark, f"{self.path}/state", {"calls": STUCK_STATE})
+        self.tombstones = Tombstones(self.store, self.retention_ms)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.process(batch, batch_id)
 
     def process(self, batch: DataFrame | None, batch_id: int, flush: bool = False) -> None:
-        prev = self.store.before("calls", batch_id)
         prev_progress = self.store.progress_before(batch_id)
-        open_ = prev.where(F.col("done_at").isNull()).select("tran_seq", "start_ms", "end_ms")
-        kept_tombs = prev.where(F.col("done_at").isNotNull())
-        if prev_progress is not None:
-            kept_tombs = kept_tombs.where(F.col("done_at") >= F.lit(prev_progress - self.retention_ms))
-        merged, batch_max = open_, None
+        open_ = (self.store.before("calls", batch_id).where(F.col("done_at").isNull())
+                 .select("tran_seq", "start_ms", "end_ms"))
+        dead = self.tombstones.live(batch_id)
+        merged, batch_max, touched = open_, None, None
         if batch is not None:
             step = F.col("log_step_id")
             tin, tout = epoch_ms("log_time_in"), epoch_ms("log_time_out")
             rows = batch.where(F.col("tran_seq").isNotNull())
+            touched = rows.select("tran_seq")
             partial = (rows.groupBy("tran_seq").agg(
                 F.min(F.when((step == START_STEP) & tin.isNotNull(), tin)).alias("start_ms"),
                 F.min(F.when(step.isin(*TERMINAL_STEPS), tout)).alias("end_ms"))
-                .join(kept_tombs.select("tran_seq"), "tran_seq", "left_anti"))
+                .join(dead, "tran_seq", "left_anti"))
             batch_max = rows.agg(F.max(F.coalesce(tout, tin))).first()[0]
             merged = (open_.unionByName(partial).groupBy("tran_seq")
                       .agg(F.min("start_ms").alias("start_ms"), F.min("end_ms").alias("end_ms")))
         progress = max_progress(prev_progress, batch_max)
-        if batch is not None:
-            kept_tombs = refresh_tombstones(kept_tombs, batch.where(F.col("tran_seq").isNotNull()),
-                                            "done_at", progress)
         deadline = F.col("start_ms") + F.lit(self.after_ms)
         stuck = F.col("start_ms").isNotNull() & (F.col("end_ms").isNull() | (F.col("end_ms") > deadline))
         if flush:
@@ -239,13 +236,12 @@ class StuckCallAlerts:
             decided = F.col("start_ms").isNotNull() & (deadline < F.lit(progress - self.grace_ms))
         alerted = F.when(decided & stuck, F.lit(int(batch_id))).cast("bigint")
         done = F.when(decided, F.lit(progress).cast("bigint"))
-        new_state = merged.select("tran_seq", "start_ms", "end_ms", alerted.alias("alerted_batch"),
-                                  done.alias("done_at"))
-        # Tombstones keep only alerted calls; calls that ended in time are dropped.
-        stored = self.store.put("calls", batch_id, new_state.where(
-            F.col("done_at").isNull() | F.col("alerted_batch").isNotNull()).unionByName(kept_tombs))
-        write_batch_output(stored.where(F.col("alerted_batch") == int(batch_id)).select("tran_seq", "start_ms"),
-                           f"{self.path}/alerts", batch_id)
+        stored = self.store.put("calls", batch_id, merged.select(
+            "tran_seq", "start_ms", "end_ms", alerted.alias("alerted_batch"), done.alias("done_at")))
+        fired = stored.where(F.col("alerted_batch") == int(batch_id))
+        write_batch_output(fired.select("tran_seq", "start_ms"), f"{self.path}/alerts", batch_id)
+        # Alerted calls become tombstones; calls that ended in time are dropped.
+        self.tombstones.write(batch_id, fired, touched, dead, progress)
         self.store.commit(batch_id, progress)
 
     def flush(self) -> None:
@@ -294,32 +290,29 @@ class CallerSessionStream:
         self.gap_ms, self.grace_ms = int(gap_ms), int(grace_ms)
         self.retention_ms = int(retention_ms if retention_ms is not None else 2 * grace_ms)
         self.store = BatchStateStore(spark, f"{self.path}/state", {"calls": SESSION_CALL_STATE})
+        self.tombstones = Tombstones(self.store, self.retention_ms)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.process(batch, batch_id)
 
     def process(self, batch: DataFrame | None, batch_id: int, flush: bool = False) -> None:
-        prev = self.store.before("calls", batch_id)
         prev_progress = self.store.progress_before(batch_id)
-        open_ = prev.where(F.col("closed_batch").isNull()).select("tran_seq", "start_ms", "missing",
-                                                                   "service_caller")
-        tombs = prev.where(F.col("closed_batch").isNotNull())
-        if prev_progress is not None:
-            tombs = tombs.where(F.col("closed_at") >= F.lit(prev_progress - self.retention_ms))
-        merged, batch_max = open_, None
+        open_ = (self.store.before("calls", batch_id).where(F.col("closed_batch").isNull())
+                 .select("tran_seq", "start_ms", "missing", "service_caller"))
+        dead = self.tombstones.live(batch_id)
+        merged, batch_max, touched = open_, None, None
         if batch is not None:
             tin = epoch_ms("log_time_in")
             caller = F.col("service_caller")
+            touched = batch.where(F.col("tran_seq").isNotNull()).select("tran_seq")
             starts = (kept_steps(batch).where((F.col("log_step_id") == START_STEP) & tin.isNotNull())
                       .select("tran_seq", tin.alias("start_ms"), caller.isNull().alias("missing"), caller)
-                      .join(tombs.select("tran_seq"), "tran_seq", "left_anti"))
+                      .join(dead, "tran_seq", "left_anti"))
             batch_max = batch.agg(F.max(F.coalesce(epoch_ms("log_time_out"), tin))).first()[0]
             first = F.min(F.struct("start_ms", "missing", "service_caller")).alias("f")
             merged = (open_.unionByName(starts).groupBy("tran_seq").agg(first)
                       .select("tran_seq", "f.start_ms", "f.missing", "f.service_caller"))
         progress = max_progress(prev_progress, batch_max)
-        if batch is not None:
-            tombs = refresh_tombstones(tombs, batch.where(F.col("tran_seq").isNotNull()), "closed_at", progress)
         known = merged.where(F.col("service_caller").isNotNull())
         assigned = activity.assign_sessions(known, "service_caller", "start_ms", self.gap_ms)
         ends = assigned.groupBy("service_caller", "session_start_ms").agg(F.max("start_ms").alias("_end"))
@@ -336,11 +329,12 @@ class CallerSessionStream:
             F.when(closing, F.lit(progress).cast("bigint")).alias("closed_at"))
         unknown = merged.where(F.col("service_caller").isNull()).select(
             "*", F.lit(None).cast("bigint").alias("closed_batch"), F.lit(None).cast("bigint").alias("closed_at"))
-        stored = self.store.put("calls", batch_id, calls.unionByName(unknown).unionByName(tombs))
+        stored = self.store.put("calls", batch_id, calls.unionByName(unknown))
         closed = stored.where(F.col("closed_batch") == int(batch_id))
         sessions = activity.sessionize(closed, "service_caller", "start_ms", self.gap_ms).select(
             "service_caller", "session_start_ms", "session_end_ms", F.col("events").alias("calls"))
         write_batch_output(sessions, f"{self.path}/sessions", batch_id)
+        self.tombstones.write(batch_id, closed, touched, dead, progress)
         self.store.commit(batch_id, progress)
 
     def flush(self) -> None:

@@ -135,3 +135,23 @@ def test_terminal_counts_restart_no_double_count(spark, split_steps, tmp_path):
     out = s_steps.stream_terminal_counts_by_minute(spark, live, path=state, max_files_per_trigger=1)
     one_pass = s_steps.stream_terminal_counts_by_minute(spark, split_steps, path=str(tmp_path / "one"))
     assert rows_of(out) == rows_of(one_pass)
+
+
+def test_late_record_of_emitted_call_is_not_emitted_again(spark, tmp_path):
+    from tests.helpers import steps as make_steps
+    root = tmp_path / "live"
+    folder = root / "step_logs.parquet"
+    folder.mkdir(parents=True)
+    hour = 3_600_000
+    # Made-up calls: X completes early, Y much later moves progress past X's grace period.
+    first = make_steps(spark, [("X", "01", 0, 1, "000"), ("X", "21", 2, 10, "200"),
+                               ("Y", "01", 10 * hour, 10 * hour + 1, "000")])
+    late = make_steps(spark, [("X", "23", 3, 20, "500"), ("Y", "21", 10 * hour + 2, 10 * hour + 9, "200")])
+    for i, df in enumerate([first, late]):
+        df.toPandas().to_parquet(folder / f"part-{i:03d}.parquet")
+        t = time.time() - 1000 + i * 10
+        os.utime(folder / f"part-{i:03d}.parquet", (t, t))
+    out = stream_call_summary(spark, str(root), path=str(tmp_path / "state"), grace_ms=hour,
+                              max_files_per_trigger=1)
+    rows = sorted((r["tran_seq"], r["latency_ms"], r["status_code"]) for r in out.collect())
+    assert rows == [("X", 10, "200"), ("Y", 8, "200")]
