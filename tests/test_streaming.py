@@ -147,11 +147,14 @@ def test_late_record_of_emitted_call_is_not_emitted_again(spark, tmp_path):
     first = make_steps(spark, [("X", "01", 0, 1, "000"), ("X", "21", 2, 10, "200"),
                                ("Y", "01", 10 * hour, 10 * hour + 1, "000")])
     late = make_steps(spark, [("X", "23", 3, 20, "500"), ("Y", "21", 10 * hour + 2, 10 * hour + 9, "200")])
+    import pyarrow as pa
+    schema = pa.schema([(c, pa.string()) for c in STEP_COLUMNS])
     for i, df in enumerate([first, late]):
-        df.toPandas().to_parquet(folder / f"part-{i:03d}.parquet")
+        pq.write_table(pa.Table.from_pandas(df.toPandas(), schema=schema, preserve_index=False),
+                       folder / f"part-{i:03d}.parquet")
         t = time.time() - 1000 + i * 10
         os.utime(folder / f"part-{i:03d}.parquet", (t, t))
     out = stream_call_summary(spark, str(root), path=str(tmp_path / "state"), grace_ms=hour,
                               max_files_per_trigger=1)
     rows = sorted((r["tran_seq"], r["latency_ms"], r["status_code"]) for r in out.collect())
-    assert rows == [("X", 10, "200"), ("Y", 8, "200")]
+    assert rows == [("X", 10, "200"), ("Y", 9, "200")]
