@@ -6,13 +6,26 @@ all its files or not at all, so every publish step below is one write job.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+def _missing_local(path: str) -> bool:
+    """True when ``path`` is on the local file system and does not exist."""
+    if "://" in path and not path.startswith("file://"):
+        return False
+    local = path[len("file://"):] if path.startswith("file://") else path
+    local = local[len("file:"):] if local.startswith("file:") else local
+    return not os.path.exists(local)
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a Parquet folder, or an empty DataFrame when nothing was written there yet."""
+    if _missing_local(path):
+        return spark.createDataFrame([], schema)
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as exc:
