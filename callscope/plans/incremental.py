@@ -50,10 +50,21 @@ _RUNS = T.StructType([T.StructField("as_of_ms", T.LongType()),
                       T.StructField("run_id", T.StringType())])
 
 
-def incremental_batch(cells: DataFrame, ledger: DataFrame, as_of: int, interval_ms: int) -> DataFrame:
-    """Summary rows of the window's calls that the day's ledger does not hold."""
+def incremental_batch(cells: DataFrame, ledger: DataFrame, as_of: int, interval_ms: int,
+                      multi_day: bool = False) -> DataFrame:
+    """Summary rows of the window's calls that the day's ledger does not hold.
+
+    By default only as_of's daily table is read, so a call whose start and
+    end were written to different daily tables is not summarised; with
+    ``multi_day`` every daily table the window touches is read.
+    """
     day = params.day_of(int(as_of))
-    window = cell_ops.scan_time_range(cell_ops.scan_day(cells, day), as_of, interval_ms)
+    if multi_day:
+        days = params.days_between(int(as_of) - int(interval_ms) + 1, int(as_of))
+        source = cells.where(F.col("dt").isin(*days))
+    else:
+        source = cell_ops.scan_day(cells, day)
+    window = cell_ops.scan_time_range(source, as_of, interval_ms)
     summary = call_ops.call_summary(cell_ops.cells_to_rows(window))
     return summary.join(ledger_ops.ledger_for_day(ledger, day), "tran_seq", "left_anti")
 
@@ -102,7 +113,7 @@ class LoaderStore:
 
 def run_incremental_load(store: LoaderStore, cells: DataFrame, as_of: int, interval_ms: int,
                          run_id: str | None = None, prior_ledger: DataFrame | None = None,
-                         fail_before_log: bool = False) -> DataFrame:
+                         fail_before_log: bool = False, multi_day: bool = False) -> DataFrame:
     """Run the loader once and return the rows this run delivered.
 
     ``prior_ledger`` adds ledger rows kept elsewhere (such as an existing
@@ -116,7 +127,7 @@ def run_incremental_load(store: LoaderStore, cells: DataFrame, as_of: int, inter
     ledger = store.committed_ledger().select("tran_seq", "load_day", "run_id")
     if prior_ledger is not None:
         ledger = ledger.unionByName(prior_ledger.select("tran_seq", "load_day", "run_id"))
-    batch = incremental_batch(cells, ledger, as_of, interval_ms)
+    batch = incremental_batch(cells, ledger, as_of, interval_ms, multi_day)
     overwrite_partitions(batch.withColumn("run_id", F.lit(run_id)), store.sink_path, "run_id")
     delivered = store.delivered(run_id)
     keys = (delivered.select("tran_seq").distinct()

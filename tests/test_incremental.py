@@ -114,3 +114,14 @@ def test_upsert_same_batch_twice_is_stable(spark, data_root, tmp_path):
     once = sorted(map(tuple, upsert_call_summary(spark, root, target_path=path).collect()), key=str)
     twice = sorted(map(tuple, upsert_call_summary(spark, root, target_path=path).collect()), key=str)
     assert once == twice
+
+
+def test_multi_day_window_keeps_calls_crossing_midnight(spark, tmp_path):
+    # A made-up call starting before midnight and ending after it.
+    cells = spark.createDataFrame(record("m1", "M", "01", at(4, 23, 58)) + record("m2", "M", "21", at(5, 0, 3)),
+                                  PROXY_CELLS)
+    as_of = at(5, 0, 5)
+    single = LoaderStore(spark, str(tmp_path / "single"))
+    assert ids(run_incremental_load(single, cells, as_of, INTERVAL, "r1")) == []
+    multi = LoaderStore(spark, str(tmp_path / "multi"))
+    assert ids(run_incremental_load(multi, cells, as_of, INTERVAL, "r1", multi_day=True)) == ["M"]
