@@ -28,20 +28,53 @@ def _run_dir(spark, path, label):
 
 # -- de-duplication ---------------------------------------------------------
 
+_FIRST_SEEN = T.StructType(STEP_LOGS.fields + [T.StructField("first_seen_us", L)])
+
+
+class FirstArrivals:
+    """foreachBatch handler emitting each record the first time it is seen.
+
+    The stream is a streaming aggregation keyed by the whole record (nulls
+    equal) keeping the micro-batch timestamp at which it was first seen.
+    Copies of a record are combined map-side before the shuffle, so a record
+    re-sent a great many times does not move every copy to one task; the
+    state store holds one entry per distinct record. In update mode a batch
+    receives the records it touched; those first seen after the latest first
+    arrival already emitted are new and are written under the batch id.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
+        self.store = BatchStateStore(spark, f"{self.path}/state", {})
+
+    def __call__(self, touched: DataFrame, batch_id: int) -> None:
+        prev = self.store.progress_before(batch_id)
+        seen = F.unix_micros(F.col("first_seen"))
+        new = touched if prev is None else touched.where(seen > F.lit(prev))
+        out = f"{self.path}/sink/batch_id={int(batch_id)}"
+        new.select(*STEP_COLUMNS, seen.alias("first_seen_us")).write.mode("overwrite").parquet(out)
+        latest = self.spark.read.schema(_FIRST_SEEN).parquet(out).agg(F.max("first_seen_us")).first()[0]
+        self.store.commit(batch_id, max_progress(prev, latest))
+
+    def records(self) -> DataFrame:
+        return read_batch_outputs(self.spark, f"{self.path}/sink", STEP_LOGS)
+
+
 def stream_dedup_steps(spark: SparkSession, root: str, path: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Drop re-sent copies of step records, however much earlier the first copy came.
 
-    Uses Spark's streaming de-duplication over all ten columns (nulls equal);
-    its state store, keyed by the record, remembers every record seen and is
-    restored from the checkpoint on restart. Output goes to a Parquet sink.
+    A record is equal to another when all ten columns are (nulls equal).
+    Restart from the checkpoint restores the per-record state and the
+    handler's commit log, so no record is emitted twice.
     """
     path = _run_dir(spark, path, "stream-dedup")
     source = stream_table(spark, root, "step_logs", max_files_per_trigger)
-    writer = (source.dropDuplicates(STEP_COLUMNS).writeStream.format("parquet")
-              .option("path", f"{path}/sink").outputMode("append"))
-    run_available_now(writer, f"{path}/checkpoint")
-    return spark.read.schema(STEP_LOGS).parquet(f"{path}/sink")
+    firsts = (source.withColumn("seen_at", F.current_timestamp())
+              .groupBy(*STEP_COLUMNS).agg(F.min("seen_at").alias("first_seen")))
+    job = FirstArrivals(spark, path)
+    run_available_now(firsts.writeStream.outputMode("update").foreachBatch(job), f"{path}/checkpoint")
+    return job.records()
 
 
 # -- late records -----------------------------------------------------------
