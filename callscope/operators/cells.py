@@ -95,11 +95,11 @@ def cell_versions(cells: DataFrame) -> DataFrame:
     """Coordinates with two or more versions, with the conflicts among them.
 
     versions = rows, distinct_values = distinct values, newest_ts = greatest
-    cell_ts, tied_values = distinct values present at newest_ts. All three
-    aggregations run within one hash partitioning by coordinate.
+    cell_ts, tied_values = distinct values present at newest_ts. Copies of a
+    cell collapse map-side in the first aggregation, so a coordinate written
+    a great many times never moves copy by copy into one task.
     """
-    by_value = (cells.repartition(*COORDINATE)
-                .groupBy(*COORDINATE, "value")
+    by_value = (cells.groupBy(*COORDINATE, "value")
                 .agg(F.count(F.lit(1)).alias("n"), F.max("cell_ts").alias("last_ts")))
     by_last = by_value.groupBy(*COORDINATE, "last_ts").agg(
         F.sum("n").alias("n"), F.count(F.lit(1)).alias("values"))
@@ -124,11 +124,10 @@ def unmapped_cells(cells: DataFrame, mapping=CELL_MAPPING) -> DataFrame:
 def cell_store_daily_stats(cells: DataFrame) -> DataFrame:
     """Size profile per (dt, family): cells, row keys, value bytes, multi-version coordinates.
 
-    Cells are hash-partitioned once by (dt, family, row_key); the per-coordinate
-    and per-row-key aggregations then run without further shuffles.
+    Cells first aggregate per coordinate with map-side combine, so repeated
+    copies of a cell reduce before any shuffle; row keys and days follow.
     """
-    per_coord = (cells.repartition("dt", "family", "row_key")
-                 .groupBy("dt", "family", "row_key", "qualifier")
+    per_coord = (cells.groupBy("dt", "family", "row_key", "qualifier")
                  .agg(F.count(F.lit(1)).alias("n"),
                       F.sum(utf8_bytes("value")).alias("bytes"),
                       F.max(utf8_bytes("value")).alias("max_bytes")))
