@@ -51,7 +51,7 @@ def table_dir(data_root: str, name: str) -> str:
 
 def norm(v):
     if isinstance(v, float):
-        return "nan" if math.isnan(v) else round(v, 6)
+        return "nan" if math.isnan(v) else float(f"{v:.12g}")
     return v
 
 
