@@ -6,9 +6,10 @@ other text (blank, '-', '1.7745e12', a date) reads as null. Spark's own cast
 would trim blanks and accept more shapes, so every parse goes through a regex
 guard first.
 
-All formatting is UTC and independent of the session time zone: epoch values
-are turned into TIMESTAMP_NTZ by adding milliseconds to the epoch, and
-TIMESTAMP_NTZ values are formatted and compared without any zone conversion.
+All formatting is UTC and independent of the session time zone: text is
+built from the day number and the millisecond of the day, never by
+formatting a timestamp (which Spark renders through the session zone).
+Calendar shifts convert between TIMESTAMP_NTZ wall times explicitly.
 """
 
 from __future__ import annotations
@@ -57,19 +58,38 @@ def utc_to_ms(ntz) -> Column:
     return F.timestamp_diff("MILLISECOND", F.expr(_EPOCH_NTZ), _col(ntz))
 
 
+def _utc_fields(ms: Column):
+    """(year, month, day, hour, minute, second, milli) of epoch ms in UTC.
+
+    Computed from the day number and the millisecond of the day, with no
+    timestamp conversion, so the session time zone (and its daylight-saving
+    gaps) never enters.
+    """
+    tod = F.pmod(ms, F.lit(DAY_MS))
+    date = F.date_from_unix_date(((ms - tod) / F.lit(DAY_MS)).cast("int"))
+    return (F.year(date), F.month(date), F.dayofmonth(date),
+            F.floor(tod / 3_600_000), F.pmod(F.floor(tod / 60_000), 60), F.pmod(F.floor(tod / 1000), 60),
+            F.pmod(tod, 1000))
+
+
+def _utc_text(ms, pattern: str, n_fields: int) -> Column:
+    ms = _col(ms)
+    return F.when(_formattable(ms), F.format_string(pattern, *_utc_fields(ms)[:n_fields]))
+
+
 def format_call_time(ms) -> Column:
     """Epoch ms floored to whole seconds, as 'yyyy-MM-dd HH:mm:ss' UTC."""
-    return F.date_format(ms_to_utc(ms), "yyyy-MM-dd HH:mm:ss")
+    return _utc_text(ms, "%04d-%02d-%02d %02d:%02d:%02d", 6)
 
 
 def format_write_time(ms) -> Column:
     """Epoch ms as 'yyyy-MM-dd HH:mm:ss:SSS' UTC (colon before the ms)."""
-    return F.date_format(ms_to_utc(ms), "yyyy-MM-dd HH:mm:ss:SSS")
+    return _utc_text(ms, "%04d-%02d-%02d %02d:%02d:%02d:%03d", 7)
 
 
 def day_key(ms) -> Column:
     """UTC day of an epoch ms value as 'yyyyMMdd'."""
-    return F.date_format(ms_to_utc(ms), "yyyyMMdd")
+    return _utc_text(ms, "%04d%02d%02d", 3)
 
 
 def day_start_ms(ms) -> Column:

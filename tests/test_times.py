@@ -58,3 +58,16 @@ def test_shift_rejects_unknown_unit(spark):
     import pytest
     with pytest.raises(ValueError):
         shift_ms(F.col("v"), "week", 1)
+
+
+def test_formatting_ignores_session_daylight_saving_gap(spark):
+    # 2026-03-08 02:22:40 UTC is a wall time that does not exist in New York.
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        v = 1772936560755
+        assert one(spark, format_call_time("v"), v, "v bigint") == "2026-03-08 02:22:40"
+        assert one(spark, format_write_time("v"), v, "v bigint") == "2026-03-08 02:22:40:755"
+        assert one(spark, day_key("v"), v, "v bigint") == "20260308"
+        assert one(spark, format_call_time("v"), -1, "v bigint") == "1969-12-31 23:59:59"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
