@@ -71,3 +71,21 @@ def test_formatting_ignores_session_daylight_saving_gap(spark):
         assert one(spark, format_call_time("v"), -1, "v bigint") == "1969-12-31 23:59:59"
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_shifts_ignore_session_zone(spark):
+    from zoneinfo import ZoneInfo
+    ny = ZoneInfo("America/New_York")
+    for session_zone in ("America/New_York", "Asia/Kolkata"):
+        spark.conf.set("spark.sql.session.timeZone", session_zone)
+        try:
+            assert one(spark, shift_ms("v", "month", 1), ms(2024, 1, 31, 10), "v bigint") == ms(2024, 2, 29, 10)
+            start = ms(2024, 3, 9, 12, tz=ny)
+            assert (one(spark, shift_ms("v", "day", 1, "America/New_York"), start, "v bigint")
+                    == ms(2024, 3, 10, 12, tz=ny))
+            # 2026-03-08 02:30 UTC, a wall time missing in the New York session zone.
+            gap = ms(2026, 3, 8, 2, 30)
+            assert one(spark, shift_ms("v", "day", 1), gap, "v bigint") == ms(2026, 3, 9, 2, 30)
+            assert one(spark, parse_log_time("v"), "2026-03-08 02:30:00:000") == gap
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
