@@ -31,7 +31,7 @@ from callscope.schemas import ATTRIBUTES, CALL_SUMMARY, TERMINAL_STEPS
 from callscope.session import new_run_dir
 from callscope.streaming.source import run_available_now, stream_table
 from callscope.streaming.state import (BatchStateStore, Tombstones, max_progress, read_batch_outputs,
-                                      write_batch_output)
+                                      run_persisted, write_batch_output)
 
 HOUR_MS = 3_600_000
 DEFAULT_GRACE_MS = 24 * HOUR_MS
@@ -66,7 +66,7 @@ class CallSummaryStream:
         self.sink = f"{self.path}/sink"
 
     def __call__(self, records: DataFrame, batch_id: int) -> None:
-        self.process(records, batch_id)
+        run_persisted(self.process, records, batch_id)
 
     def process(self, records: DataFrame | None, batch_id: int, flush: bool = False) -> None:
         """Fold one micro-batch of step records into the state and emit closed calls.

@@ -16,7 +16,8 @@ from callscope.session import new_run_dir
 from callscope.sources.store import read_or_empty
 from callscope.streaming.calls import DEFAULT_GRACE_MS, CallSummaryStream
 from callscope.streaming.source import run_available_now, stream_table
-from callscope.streaming.state import BatchStateStore, max_progress, read_batch_outputs, write_batch_output
+from callscope.streaming.state import (BatchStateStore, max_progress, read_batch_outputs, run_persisted,
+                                      write_batch_output)
 
 L, S = T.LongType(), T.StringType()
 _VERSION = T.StructType([T.StructField("cell_ts", L), T.StructField("value", S)])
@@ -41,7 +42,7 @@ class CellRecordStream:
         self.calls = CallSummaryStream(spark, f"{self.path}/calls", grace_ms)
 
     def __call__(self, cells: DataFrame, batch_id: int) -> None:
-        self.process(cells, batch_id)
+        run_persisted(self.process, cells, batch_id)
 
     def process(self, cells: DataFrame | None, batch_id: int, flush: bool = False) -> None:
         prev = self.store.before("records", batch_id).where(F.col("closed_batch").isNull()).drop("closed_batch")

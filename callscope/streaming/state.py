@@ -114,6 +114,19 @@ class Tombstones:
                            self.path, batch_id)
 
 
+def run_persisted(process, batch: DataFrame, batch_id: int) -> None:
+    """Run ``process(batch, batch_id)`` with the micro-batch kept in memory.
+
+    A handler reads its batch several times (progress, partial aggregates,
+    outputs); keeping it avoids re-reading the source files for each read.
+    """
+    batch.persist()
+    try:
+        process(batch, batch_id)
+    finally:
+        batch.unpersist()
+
+
 def max_progress(*values) -> int | None:
     return max((v for v in values if v is not None), default=None)
 

@@ -17,7 +17,7 @@ from callscope.session import new_run_dir
 from callscope.streaming.calls import DEFAULT_GRACE_MS
 from callscope.streaming.source import run_available_now, stream_table
 from callscope.streaming.state import (BatchStateStore, Tombstones, max_progress, read_batch_outputs,
-                                      write_batch_output)
+                                      run_persisted, write_batch_output)
 
 L, S = T.LongType(), T.StringType()
 
@@ -238,7 +238,7 @@ class StuckCallAlerts:
         self.tombstones = Tombstones(self.store, self.retention_ms)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.process(batch, batch_id)
+        run_persisted(self.process, batch, batch_id)
 
     def process(self, batch: DataFrame | None, batch_id: int, flush: bool = False) -> None:
         prev_progress = self.store.progress_before(batch_id)
@@ -326,7 +326,7 @@ class CallerSessionStream:
         self.tombstones = Tombstones(self.store, self.retention_ms)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.process(batch, batch_id)
+        run_persisted(self.process, batch, batch_id)
 
     def process(self, batch: DataFrame | None, batch_id: int, flush: bool = False) -> None:
         prev_progress = self.store.progress_before(batch_id)
