@@ -68,3 +68,38 @@ def test_template_runs_and_checks_key(spark, data_root):
         run_template(s, "select 1 as UUID from ### limit 1")
     both = run_template(s, "select a.tran_seq as UUID from ### a join ### b on a.tran_seq = b.tran_seq")
     assert both.where(F.col("UUID").isNull()).count() == 0
+
+
+def test_quarantine_writes_clean_and_quarantined_apart(spark, data_root, tmp_path):
+    from callscope.plans.reports import quarantine_bad_steps
+    root = f"{data_root}/sf0.001"
+    marked = quarantine_bad_steps(spark, root, out_path=str(tmp_path))
+    clean = spark.read.parquet(str(tmp_path / "clean"))
+    bad = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert clean.count() + bad.count() == step_logs(spark, root).count() == marked.count()
+    assert bad.where(F.col("reason").isNull()).count() == 0
+    assert "reason" not in clean.columns
+
+
+def test_conform_writes_typed_and_quarantine(spark, data_root, tmp_path):
+    from callscope.plans.typed import conform_log_records
+    from callscope.sources.tables import datagram_logs
+    root = f"{data_root}/sf0.001"
+    typed_rows = conform_log_records(spark, root, out_path=str(tmp_path)).count()
+    quarantined = spark.read.parquet(str(tmp_path / "quarantine")).count()
+    assert typed_rows + quarantined == datagram_logs(spark, root).count()
+
+
+def test_export_writes_reloadable_text(spark, data_root, tmp_path):
+    from callscope.operators.cell_text import parse_cell_text
+    from callscope.plans.cell_text import export_cell_text
+    root = f"{data_root}/sf0.001"
+    lines = export_cell_text(spark, root, out_path=str(tmp_path))
+    day = [p.name for p in tmp_path.iterdir() if p.is_dir()][0]
+    text = spark.read.text(str(tmp_path / day)).withColumnRenamed("value", "line")
+    plain = lines.where(~F.col("line").rlike("[\\n\\r]"))
+    reread = parse_cell_text(text.select(F.lit("f").alias("source_file"),
+                                         F.lit(0).cast("bigint").alias("line_offset"), "line"))
+    got = {tuple(r) for r in reread.where("valid").select("row_key", "family", "qualifier").collect()}
+    want = {tuple(r) for r in plain.select("row_key", "family", "qualifier").collect()}
+    assert want <= got
