@@ -154,3 +154,19 @@ def loader_delivery_reconciliation(runs: DataFrame, ledger: DataFrame) -> DataFr
              .when(F.col("calls") > rows, "more_calls_than_rows"))
     return (j.select("run_id", "as_of_ms", "rows_written", "calls", issue.alias("issue"))
             .where(F.col("issue").isNotNull()))
+
+
+def run_start_offsets(runs: DataFrame) -> DataFrame:
+    """Per UTC day of the runs' as-of times: how far each run started from its as-of time.
+
+    offset = started_ms - as_of_ms, from the strictly parsed start text
+    (negative: the run started before the end of its window). Runs whose
+    start text does not parse are counted as ``unparsed``.
+    """
+    offset = parse_log_time("started_text") - F.col("as_of_ms")
+    return (runs.select(day_key("as_of_ms").alias("day"), offset.alias("offset_ms"))
+            .groupBy("day")
+            .agg(F.count(F.lit(1)).alias("runs"),
+                 F.count(F.when(F.col("offset_ms").isNull(), 1)).alias("unparsed"),
+                 F.min("offset_ms").alias("min_offset_ms"), F.max("offset_ms").alias("max_offset_ms"),
+                 F.avg("offset_ms").alias("mean_offset_ms")))

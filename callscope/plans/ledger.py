@@ -113,6 +113,11 @@ def loader_delivery_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return ledger_ops.loader_delivery_reconciliation(load_runs(spark, root), loaded_calls(spark, root))
 
 
+def run_start_offsets(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, how far the loader's runs started from their as-of times."""
+    return ledger_ops.run_start_offsets(load_runs(spark, root))
+
+
 def parse_log_times(spark: SparkSession, root: str) -> DataFrame:
     """Run start times parsed strictly from 'yyyy-MM-dd HH:mm:ss:SSS'."""
     return ledger_ops.parse_run_start_times(load_runs(spark, root))
@@ -213,3 +218,13 @@ SELECT * FROM (
               WHEN calls > rows_written THEN 'more_calls_than_rows' END AS issue
   FROM j) WHERE issue IS NOT NULL
 """
+
+RUN_START_OFFSETS_SQL = """
+WITH r AS (SELECT strftime(make_timestamp(as_of_ms * 1000), '%Y%m%d') AS day,
+                  CASE WHEN regexp_full_match(started_text, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}:[0-9]{3}')
+                       THEN epoch_ms(try_strptime(started_text, '%Y-%m-%d %H:%M:%S:%g')) END - as_of_ms AS offset_ms
+           FROM load_runs)
+SELECT day, count(*) AS runs, count(*) FILTER (WHERE offset_ms IS NULL) AS unparsed,
+       min(offset_ms) AS min_offset_ms, max(offset_ms) AS max_offset_ms, avg(offset_ms) AS mean_offset_ms
+FROM r GROUP BY day
+"""
