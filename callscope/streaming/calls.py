@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from callscope.operators import calls as call_ops
 from callscope.schemas import ATTRIBUTES, CALL_SUMMARY, TERMINAL_STEPS
 from callscope.session import new_run_dir
-from callscope.streaming.source import run_available_now, stream_table
+from callscope.streaming.source import run_available_now, start_continuous, stream_table
 from callscope.streaming.state import (BatchStateStore, Tombstones, max_progress, read_batch_outputs,
                                       run_persisted, write_batch_output)
 
@@ -141,6 +141,20 @@ def stream_call_summary(spark: SparkSession, root: str, path: str | None = None,
     return job.emitted()
 
 
+def start_call_summary_stream(spark: SparkSession, root: str, path: str,
+                              processing_time: str = "1 minute", grace_ms: int = DEFAULT_GRACE_MS,
+                              max_files_per_trigger: int | None = None):
+    """Run the call-summary stream continuously; returns (query, handler).
+
+    Emitted rows accumulate under ``<path>/sink`` (``handler.emitted()``);
+    ``handler.flush()`` after stopping the query closes the open calls when
+    the input has ended for good.
+    """
+    job = CallSummaryStream(spark, path, grace_ms)
+    source = stream_table(spark, root, "step_logs", max_files_per_trigger)
+    return start_continuous(source.writeStream.foreachBatch(job), f"{path}/checkpoint", processing_time), job
+
+
 # Reference SQL (DuckDB): once drained, the stream equals the batch summary.
 
 def _sql():

@@ -35,3 +35,13 @@ def run_available_now(stream_writer, checkpoint: str) -> None:
     query = (stream_writer.option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
+
+
+def start_continuous(stream_writer, checkpoint: str, processing_time: str = "1 minute"):
+    """Start a stream writer on a processing-time trigger and return the running query.
+
+    The query keeps running until stopped; restarting with the same
+    checkpoint resumes where it stopped.
+    """
+    return (stream_writer.option("checkpointLocation", checkpoint)
+            .trigger(processingTime=processing_time).start())

@@ -15,7 +15,7 @@ from callscope.operators.steps import kept_steps
 from callscope.schemas import START_STEP, STEP_COLUMNS, STEP_LOGS, TERMINAL_STEPS
 from callscope.session import new_run_dir
 from callscope.streaming.calls import DEFAULT_GRACE_MS
-from callscope.streaming.source import run_available_now, stream_table
+from callscope.streaming.source import run_available_now, start_continuous, stream_table
 from callscope.streaming.state import (BatchStateStore, Tombstones, max_progress, read_batch_outputs,
                                       run_persisted, write_batch_output)
 
@@ -390,6 +390,27 @@ def stream_caller_sessions(spark: SparkSession, root: str, path: str | None = No
     return job.sessions()
 
 
+def start_step_stream(kind: str, spark: SparkSession, root: str, path: str,
+                      processing_time: str = "1 minute", max_files_per_trigger: int | None = None):
+    """Run one of the step-record streams continuously; returns (query, handler).
+
+    ``kind`` is one of dedup, late, terminal_counts, stuck, sessions. The
+    handler reads the results (``records``, ``late``/``main``, ``counts``,
+    ``alerts``, ``sessions``) and, for stuck and sessions, ``flush``es the
+    open state once the input has ended for good.
+    """
+    source = stream_table(spark, root, "step_logs", 1 if kind == "late" else max_files_per_trigger)
+    if kind == "dedup":
+        job = FirstArrivals(spark, path)
+        writer = (source.withColumn("seen_at", F.current_timestamp()).groupBy(*STEP_COLUMNS)
+                  .agg(F.min("seen_at").alias("first_seen")).writeStream.outputMode("update"))
+    else:
+        job = {"late": LateStepRouter, "terminal_counts": TerminalCountPartials,
+               "stuck": StuckCallAlerts, "sessions": CallerSessionStream}[kind](spark, path)
+        writer = source.writeStream
+    return start_continuous(writer.foreachBatch(job), f"{path}/checkpoint", processing_time), job
+
+
 # Reference SQL (DuckDB): what each stream holds once drained.
 
 def _sql():

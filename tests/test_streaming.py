@@ -158,3 +158,23 @@ def test_late_record_of_emitted_call_is_not_emitted_again(spark, tmp_path):
                               max_files_per_trigger=1)
     rows = sorted((r["tran_seq"], r["latency_ms"], r["status_code"]) for r in out.collect())
     assert rows == [("X", 10, "200"), ("Y", 9, "200")]
+
+
+def test_continuous_streams_process_what_lands(spark, split_steps, tmp_path):
+    from callscope.streaming.calls import start_call_summary_stream
+    from callscope.streaming.steps import start_step_stream
+    live = str(tmp_path / "live")
+    stage(split_steps, live, "step_logs", PARTS)
+    query, job = start_call_summary_stream(spark, live, str(tmp_path / "calls"), "1 second",
+                                           max_files_per_trigger=2)
+    dq, dedup = start_step_stream("dedup", spark, live, str(tmp_path / "dedup"), "1 second")
+    try:
+        query.processAllAvailable()
+        dq.processAllAvailable()
+    finally:
+        query.stop()
+        dq.stop()
+    job.flush()
+    whole = spark.read.parquet(os.path.join(split_steps, "step_logs.parquet"))
+    assert rows_of(job.emitted()) == rows_of(call_ops.call_summary(whole))
+    assert rows_of(dedup.records()) == rows_of(whole.select(*STEP_COLUMNS).distinct())
