@@ -106,3 +106,32 @@ def oversized_calls(steps: DataFrame, threshold: int = 1000) -> DataFrame:
                  F.min(epoch_ms("log_time_in")).alias("first_ms"),
                  F.max(epoch_ms("log_time_out")).alias("last_ms"))
             .where(F.col("rows") > int(threshold)))
+
+
+# The call id clients send when they never set one: 32 zeros.
+UNSET_CALL_ID = "0" * 32
+
+
+def unset_call_id_daily(steps: DataFrame, unset_id: str = UNSET_CALL_ID) -> DataFrame:
+    """Per entry day, the records carrying the unset call id and what they mix.
+
+    Sizes the skew the call jobs are built for: ``unset_rows`` against all of
+    the day's ``rows``, and the distinct callers, services and addresses those
+    records mix. Records without a valid entry time fall under a null day.
+    Day totals read two columns of every record; the distinct counts read only
+    the unset-id rows, so the per-column expansion of the distinct aggregate
+    never touches the other records. Both sides are one row per day.
+    """
+    day = day_key(epoch_ms("log_time_in")).alias("day")
+    is_unset = F.col("tran_seq") == F.lit(unset_id)
+    totals = (steps.groupBy(day)
+              .agg(F.count(F.lit(1)).alias("rows"),
+                   F.count(F.when(is_unset, F.lit(1))).alias("unset_rows")))
+    mixes = (steps.where(is_unset).groupBy(day)
+             .agg(F.count_distinct("service_caller").alias("callers"),
+                  F.count_distinct("service_info").alias("services"),
+                  F.count_distinct("request_ip").alias("addresses")))
+    return (totals.join(mixes, totals["day"].eqNullSafe(mixes["day"]), "left")
+            .select(totals["day"], "rows", "unset_rows",
+                    (F.col("unset_rows") / F.col("rows")).alias("unset_share"),
+                    *[F.coalesce(c, F.lit(0)).alias(c) for c in ("callers", "services", "addresses")]))

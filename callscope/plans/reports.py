@@ -153,6 +153,11 @@ def oversized_calls(spark: SparkSession, root: str, threshold: int = 1000) -> Da
     return diagnostics.oversized_calls(step_logs(spark, root), threshold)
 
 
+def unset_call_id_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, records carrying the call id clients never set, and what they mix."""
+    return diagnostics.unset_call_id_daily(step_logs(spark, root))
+
+
 def caller_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Calling parties' calls grouped into sessions separated by 30 idle minutes."""
     return activity.caller_sessions(step_logs(spark, root))
@@ -331,6 +336,21 @@ SELECT tran_seq, count(*) AS rows, count(DISTINCT service_info) AS services,
 FROM step_logs WHERE tran_seq IS NOT NULL GROUP BY tran_seq HAVING count(*) > 1000
 """
 
+UNSET_CALL_ID_DAILY_SQL = f"""
+WITH d AS (SELECT *, CASE WHEN {_TIN} BETWEEN -62135596800000 AND 253402300799999
+                          THEN strftime(make_timestamp({_TIN} * 1000), '%Y%m%d') END AS day FROM step_logs),
+     u AS (SELECT day, count(DISTINCT service_caller) AS callers, count(DISTINCT service_info) AS services,
+                  count(DISTINCT request_ip) AS addresses
+           FROM d WHERE tran_seq = '00000000000000000000000000000000' GROUP BY day),
+     t AS (SELECT day, count(*) AS rows,
+                  count(*) FILTER (WHERE tran_seq = '00000000000000000000000000000000') AS unset_rows
+           FROM d GROUP BY day)
+SELECT t.day, t.rows, t.unset_rows, t.unset_rows / t.rows AS unset_share,
+       coalesce(u.callers, 0) AS callers, coalesce(u.services, 0) AS services,
+       coalesce(u.addresses, 0) AS addresses
+FROM t LEFT JOIN u ON t.day IS NOT DISTINCT FROM u.day
+"""
+
 CALLER_SESSIONS_SQL = f"""
 WITH k AS ({KEPT_STEPS_SQL}),
      c AS (SELECT tran_seq, min(tin) AS start_ms FROM k WHERE log_step_id = '01' AND tin IS NOT NULL GROUP BY tran_seq),
