@@ -80,7 +80,13 @@ def stream_dedup_steps(spark: SparkSession, root: str, path: str | None = None,
 # -- late records -----------------------------------------------------------
 
 LATE_MS = 3_600_000
-ROUTED = T.StructType(STEP_LOGS.fields + [T.StructField("lag_ms", L), T.StructField("late", T.BooleanType())])
+ROUTED = T.StructType(STEP_LOGS.fields + [T.StructField("source_file", S), T.StructField("lag_ms", L),
+                                           T.StructField("late", T.BooleanType())])
+
+
+def with_source_file(source: DataFrame) -> DataFrame:
+    """The stream's records with the name of the file each one landed in."""
+    return source.select(*STEP_COLUMNS, F.col("_metadata.file_name").alias("source_file"))
 
 
 class LateStepRouter:
@@ -93,6 +99,10 @@ class LateStepRouter:
     maximum inside each partition (vectorised in pandas) finishes the job, so
     no step gathers the batch in one task. The progress after each batch is
     kept as state for the next.
+
+    Every record with a valid exit time and some earlier progress keeps its
+    lag (progress minus exit time, negative when it is ahead) and the file it
+    landed in, so lateness can be profiled per file to choose a grace period.
     """
 
     def __init__(self, spark: SparkSession, path: str, late_ms: int = LATE_MS):
@@ -101,6 +111,8 @@ class LateStepRouter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         prev = self.store.progress_before(batch_id)
+        if "source_file" not in batch.columns:
+            batch = batch.withColumn("source_file", F.lit(None).cast(S))
         tagged = batch.withColumn("_pid", F.spark_partition_id()).withColumn("_t", epoch_ms("log_time_out"))
         maxima = {r["_pid"]: r["m"] for r in tagged.groupBy("_pid").agg(F.max("_t").alias("m")).collect()}
         starts, running = {}, prev
@@ -129,8 +141,8 @@ class LateStepRouter:
                 has_prior = np.isfinite(prior)
                 lag = np.where(has_prior & ~np.isnan(t), prior - np.nan_to_num(t), np.nan)
                 late = (~np.isnan(t)) & has_prior & (lag > late_ms)
-                out = pdf[STEP_COLUMNS].copy()
-                out["lag_ms"] = pd.array(np.where(late, lag, np.nan), dtype="Float64").round().astype("Int64")
+                out = pdf[STEP_COLUMNS + ["source_file"]].copy()
+                out["lag_ms"] = pd.array(lag, dtype="Float64").round().astype("Int64")
                 out["late"] = late
                 yield out
 
@@ -161,11 +173,39 @@ def stream_late_steps(spark: SparkSession, root: str, path: str | None = None) -
     """
     path = _run_dir(spark, path, "stream-late")
     job = LateStepRouter(spark, path)
-    source = stream_table(spark, root, "step_logs", max_files_per_trigger=1)
+    source = with_source_file(stream_table(spark, root, "step_logs", max_files_per_trigger=1))
     run_available_now(source.writeStream.foreachBatch(job), f"{path}/checkpoint")
     return job.late()
 
 
+# Grace periods a per-file lateness profile counts records against: 1 minute,
+# 10 minutes, 1 hour (the routing threshold), 6 hours, 24 hours.
+GRACE_STEPS_MS = {"1m": 60_000, "10m": 600_000, "1h": 3_600_000, "6h": 21_600_000, "24h": 86_400_000}
+
+
+def lateness_by_file(routed: DataFrame) -> DataFrame:
+    """Per landed file: records, records behind the progress, and how many
+    each candidate grace period would leave late, with the greatest lag."""
+    lag = F.col("lag_ms")
+    return routed.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(lag).alias("timed_rows"),
+        F.count(F.when(lag > 0, F.lit(1))).alias("behind_rows"),
+        *[F.count(F.when(lag > ms, F.lit(1))).alias(f"behind_{k}") for k, ms in GRACE_STEPS_MS.items()],
+        F.max(lag).alias("max_lag_ms"))
+
+
+def stream_late_steps_by_file(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Lateness of the step stream's records per landed file, to choose a grace period.
+
+    Runs the late-record router (one file per micro-batch, so arrival order
+    is file order) and profiles every routed record, on time or late.
+    """
+    path = _run_dir(spark, path, "stream-late-by-file")
+    stream_late_steps(spark, root, path)
+    return lateness_by_file(LateStepRouter(spark, path).routed())
+
+
 # -- terminal counts per minute ---------------------------------------------
 
 MINUTE_MS = 60_000
@@ -400,6 +440,8 @@ def start_step_stream(kind: str, spark: SparkSession, root: str, path: str,
     open state once the input has ended for good.
     """
     source = stream_table(spark, root, "step_logs", 1 if kind == "late" else max_files_per_trigger)
+    if kind == "late":
+        source = with_source_file(source)
     if kind == "dedup":
         job = FirstArrivals(spark, path)
         writer = (source.withColumn("seen_at", F.current_timestamp()).groupBy(*STEP_COLUMNS)
@@ -438,8 +480,20 @@ WHERE NOT EXISTS (SELECT 1 FROM step_logs e WHERE e.tran_seq = s.tran_seq
                   AND e.log_step_id IN ('21', '22', '23')
                   AND {tout.replace('log_time_out', 'e.log_time_out')} <= s.start_ms + 3600000)
 """
-    return dedup, late, counts, stuck, CALLER_SESSIONS_SQL
+    # The test tables store the step records as one file, named as below.
+    by_file = f"""
+WITH r AS (SELECT {tout} AS t, row_number() OVER () AS rn FROM step_logs),
+     p AS (SELECT t, max(t) OVER (ORDER BY rn ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS progress FROM r),
+     l AS (SELECT progress - t AS lag FROM p)
+SELECT 'step_logs.parquet' AS source_file, count(*) AS rows, count(lag) AS timed_rows,
+       count(*) FILTER (WHERE lag > 0) AS behind_rows,
+       count(*) FILTER (WHERE lag > 60000) AS behind_1m, count(*) FILTER (WHERE lag > 600000) AS behind_10m,
+       count(*) FILTER (WHERE lag > 3600000) AS behind_1h, count(*) FILTER (WHERE lag > 21600000) AS behind_6h,
+       count(*) FILTER (WHERE lag > 86400000) AS behind_24h, max(lag) AS max_lag_ms
+FROM l
+"""
+    return dedup, late, counts, stuck, CALLER_SESSIONS_SQL, by_file
 
 
 (STREAM_DEDUP_STEPS_SQL, STREAM_LATE_STEPS_SQL, STREAM_TERMINAL_COUNTS_BY_MINUTE_SQL,
- STREAM_STUCK_CALLS_SQL, STREAM_CALLER_SESSIONS_SQL) = _sql()
+ STREAM_STUCK_CALLS_SQL, STREAM_CALLER_SESSIONS_SQL, STREAM_LATE_STEPS_BY_FILE_SQL) = _sql()

@@ -103,6 +103,27 @@ def test_late_rows_follow_arrival_order(spark, split_steps, tmp_path):
     assert got == sorted(want, key=str)
 
 
+def test_lateness_by_file_counts_each_grace_period(spark, split_steps, tmp_path):
+    out = s_steps.stream_late_steps_by_file(spark, split_steps, path=str(tmp_path / "late-by-file"))
+    folder = os.path.join(split_steps, "step_logs.parquet")
+    progress, want = None, {}
+    for name in sorted(os.listdir(folder)):
+        lags = []
+        for t in pq.read_table(os.path.join(folder, name)).column("log_time_out").to_pylist():
+            valid = t is not None and t.lstrip("-").isdigit() and (t[0] != "-" or len(t) > 1)
+            v = int(t) if valid and -2**63 <= int(t) < 2**63 else None
+            lags.append(progress - v if v is not None and progress is not None else None)
+            if v is not None:
+                progress = v if progress is None else max(progress, v)
+        timed = [x for x in lags if x is not None]
+        want[name] = (len(lags), len(timed), sum(x > 0 for x in timed),
+                      *[sum(x > ms for x in timed) for ms in s_steps.GRACE_STEPS_MS.values()],
+                      max(timed) if timed else None)
+    got = {r["source_file"]: tuple(r)[1:] for r in out.collect()}
+    assert got == want
+    assert len(got) == PARTS
+
+
 def test_sessions_and_stuck_alerts_restart(spark, split_steps, tmp_path):
     live = str(tmp_path / "live")
     stage(split_steps, live, "step_logs", 2)
