@@ -98,3 +98,28 @@ def test_records_never_hash_partitioned_by_call_id_alone(spark, data_root):
     # The shuffles of raw records carry the attributes or the code in their keys;
     # only already-aggregated per-call rows move by call id alone.
     assert record_level, parts
+
+
+def brute_force_unset_daily(rows, unset="0" * 32):
+    """Per entry day: all records, unset-id records, and what the unset-id records mix."""
+    import datetime as dt
+    days = {}
+    for r in rows:
+        ms = _ms(r[6])
+        day = None if ms is None else (dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=ms)).strftime("%Y%m%d")
+        days.setdefault(day, []).append(r)
+    out = set()
+    for day, mine in days.items():
+        hot = [r for r in mine if r[0] == unset]
+        distinct = [len({r[i] for r in hot if r[i] is not None}) for i in (4, 3, 1)]
+        out.add((day, len(mine), len(hot), len(hot) / len(mine), *distinct))
+    return Counter(out)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(record, min_size=1, max_size=30))
+def test_unset_call_id_daily_matches_rules(spark, rows):
+    from callscope.operators import diagnostics
+    df = spark.createDataFrame(rows, STEP_LOGS)
+    got = Counter(tuple(r) for r in diagnostics.unset_call_id_daily(df).collect())
+    assert got == brute_force_unset_daily(rows)
