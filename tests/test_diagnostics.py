@@ -1,4 +1,4 @@
-"""Diagnostics over the step records, on hand-built rows."""
+"""Diagnostics and activity reports over the step records and summaries, on hand-built rows."""
 
 from __future__ import annotations
 
@@ -42,3 +42,28 @@ def test_unset_call_id_daily_covers_every_record(spark, data_root):
     out = diagnostics.unset_call_id_daily(s)
     assert out.agg({"rows": "sum"}).first()[0] == s.count()
     assert out.agg({"unset_rows": "sum"}).first()[0] == s.where(s.tran_seq == UNSET).count()
+
+
+def test_service_co_usage_counts_keys_per_pair(spark):
+    from callscope.operators import activity
+    from tests.helpers import summary
+
+    d1, d2 = "2024-01-01 10:00:00", "2024-01-02 10:00:00"
+
+    def row(tran, svc, key, when=d1):
+        return (tran, "10.0.0.1", svc, key, "p", when, 5, "200")
+
+    rows = [
+        # k1 and k2 share the set {a, b, c}; k1 repeats a service and a row
+        row("1", "a", "k1"), row("2", "b", "k1"), row("3", "c", "k1"), row("4", "a", "k1"), row("4", "a", "k1"),
+        row("5", "c", "k2"), row("6", "b", "k2"), row("7", "a", "k2"),
+        # k3 uses {a, b}; k4 one service only; null key and null service never count
+        row("8", "a", "k3"), row("9", "b", "k3"), row("10", "d", "k4"),
+        row("11", "a", None), row("12", "b", None), row("13", None, "k3"),
+        # no call time: left out; another day is counted apart
+        row("14", "d", "k3", None), row("15", "a", "k1", d2), row("16", "d", "k1", d2),
+    ]
+    got = {(r["day"], r["service_a"], r["service_b"]): r["keys"]
+           for r in activity.service_co_usage(summary(spark, rows)).collect()}
+    assert got == {("2024-01-01", "a", "b"): 3, ("2024-01-01", "a", "c"): 2, ("2024-01-01", "b", "c"): 2,
+                   ("2024-01-02", "a", "d"): 1}
