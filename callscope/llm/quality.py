@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from callscope.llm.bpe import slices
 from callscope.llm.training import labelled_sample
@@ -101,4 +102,4 @@ def score(docs: DataFrame, model: QualityModel, column: str = "quality_score") -
                 scores = model.score(np.array([features(t) for t in rows.column("text").to_pylist()]))
                 yield rows.append_column(column, pa.array(scores))
 
-    return kept.mapInArrow(run, kept.schema.add(column, "double"))
+    return kept.mapInArrow(run, T.StructType([*kept.schema, T.StructField(column, T.DoubleType())]))

@@ -16,6 +16,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 from callscope.llm.bpe import slices
 from callscope.llm.training import labelled_sample
@@ -136,7 +137,7 @@ def score(docs: DataFrame, model: ToxicityModel, column: str = "toxicity") -> Da
     """
     weights, bias = model.weights.astype(np.float32), model.bias
     kept = docs.drop(column)
-    schema = kept.schema.add(column, "double")
+    schema = T.StructType([*kept.schema, T.StructField(column, T.DoubleType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = ToxicityModel(weights, bias)
