@@ -10,6 +10,8 @@ exactly, by its word runs weighted with their counts.
 
 from __future__ import annotations
 
+from math import comb
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +24,8 @@ BROADCAST_ROWS = 1_000_000
 
 
 def small(df: DataFrame, rows: int) -> DataFrame:
-    """df to be broadcast if it has few rows; else Spark shuffles both sides."""
-    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
+    """df to be broadcast if it has few rows, else to be joined by a shuffle of both sides."""
+    return F.broadcast(df) if rows <= BROADCAST_ROWS else df.hint("merge")
 
 
 def run_hashes(text: Column, size: int) -> Column:
@@ -84,7 +86,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, size: int = 5, similarity: flo
     neighbours = (items.select("item_id", "item_print", F.explode(blocks("item_print")).alias("own"))
                   .select("*", F.explode(near).alias("flip"))
                   .select("item_id", "item_print", F.struct(F.col("own.k").alias("k"), F.col("own.bits").bitwiseXOR(F.col("flip")).alias("bits")).alias("block")))
-    pairs = (cut.select("*", F.explode(blocks("print")).alias("block")).join(neighbours, "block")
+    listed = items.count() * BLOCKS * sum(comb(BLOCK_BITS, n) for n in range(radius // BLOCKS + 1))
+    pairs = (cut.select("*", F.explode(blocks("print")).alias("block")).join(small(neighbours, listed), "block")
              .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius)
              .select("doc_id", "first_run", "runs", "item_id").distinct())
     weight = shared_weight("runs", "item_runs")
