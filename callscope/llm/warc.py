@@ -26,6 +26,8 @@ from callscope.llm.staging import durable
 MAGIC = b"\x1f\x8b\x08"
 RANGE_BYTES = 32 << 20
 READ_BYTES = 4 << 20
+HEAD_BYTES = 512  # unpacked first, to tell a record from other bytes
+PIECE_BYTES = 16 << 10
 ARCHIVE_BYTES = 1 << 30
 PAGE_ID = "urn:page:"
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -125,7 +127,7 @@ def members(source: pa.NativeFile, start: int, end: int) -> Iterator[bytes]:
         try:
             while not unpack.eof and position < size:
                 load(position, 1)
-                piece = window[position - base:] if data else window[position - base:position - base + 512]
+                piece = window[position - base:position - base + (PIECE_BYTES if data else HEAD_BYTES)]
                 got = unpack.decompress(piece)
                 position += len(piece) - len(unpack.unused_data)
                 data.append(got)
@@ -182,7 +184,9 @@ def read_archives(archives: DataFrame, with_payload: bool = True, range_bytes: i
                 yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
     kinds = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long" + ", payload binary" * with_payload
-    return ranges.repartition("path", "start").mapInArrow(run, kinds)
+    # A number of its own keeps adaptive execution from packing these few small rows into one task.
+    tasks = archives.agg(F.sum(F.ceil(F.col("bytes") / range_bytes))).first()[0]
+    return ranges.repartition(max(1, int(tasks or 0))).mapInArrow(run, kinds)
 
 
 def round_trip(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataFrame:
