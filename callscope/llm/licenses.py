@@ -8,6 +8,7 @@ contains, and the one of better priority wins otherwise.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 from operator import and_
 from typing import NamedTuple
@@ -80,8 +81,8 @@ def rules() -> list[Rule]:
         out.append(Rule("identifier", "spdx license", label.replace("-", " "), label, 1))
     for short, versions in SHORT_NAMES.items():
         label = SHORT_LABELS.get(short, short)
-        out += [Rule(short, "(?:gnu )?", f"(?:version |v ?)?{words(v).removesuffix(' 0')}(?: 0)?", f"{label}-{v}", 2) for v in versions.split()]
-        out.append(Rule(short, "(?:gnu )?", "", label, 4))
+        out += [Rule(short, "(?:gnu)?", f"(?:version |v ?)?{words(v).removesuffix(' 0')}(?: 0)?", f"{label}-{v}", 2) for v in versions.split()]
+        out.append(Rule(short, "(?:gnu)?", "", label, 4))
     for label, name, initials in COMMONS:
         for v in ("1.0", "2.0", "2.5", "3.0", "4.0"):
             out.append(Rule("cc", "", f"{initials} {words(v)}", f"cc-{label}-{v}", 2))
@@ -112,7 +113,7 @@ def find_licenses(docs: DataFrame, signatures: list[Rule] | None = None) -> Data
     keywords = sorted({r.keyword for r in signatures} | {"license"})
     table = F.array(*(F.struct(*(F.lit(v).alias(k) for k, v in (
         ("keyword", r.keyword), ("before", rf"(?:^| )({r.before})$"), ("after", rf"^({r.after})(?: |$)"),
-        ("label", r.label), ("priority", r.priority), ("bare", r.before == "" or r.before.endswith(")?"))))) for r in signatures))
+        ("label", r.label), ("priority", r.priority), ("bare", re.fullmatch(r.before, "") is not None)))) for r in signatures))
 
     plain = docs.select("doc_id", F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), BETWEEN_WORDS, " ")).alias("plain"))
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"

@@ -181,7 +181,7 @@ def labelled_page(rng: random.Random) -> str:
     block = lambda: some(*[f"<p>{prose()}</p>"] * 6, f"<h2>{words(1, 6)}</h2>", f"<h3>{words(1, 6)}</h3>", f"<ul>{''.join(f'<li>{words(2, 15)}</li>' for _ in range(3))}</ul>",
                          f"<blockquote><p>{words(5, 30)}</p></blockquote>", f"<pre>{words(3, 20)}</pre>", f"<figure><img src='x'><figcaption>{words(2, 9)}</figcaption></figure>",
                          f"<table><tr><td>{words(1, 3)}</td><td>{words(1, 3)}</td></tr></table>", f"<div>{words(5, 40)}</div>", f"<ol><li><p>{words(3, 12)}</p></li></ol>")
-    body = f"<h1>{words(2, 10)}</h1>" + "".join(block() + maybe(advert(), 0.05) for _ in range(rng.randint(1, 12)))
+    body = maybe(f"<h1>{words(2, 10)}</h1>", 0.8) + "".join(block() + maybe(advert(), 0.05) for _ in range(rng.choice([1, 1, 2, 3, 5, 8, 12])))
     article = some(f'<article {MARK}="1">{body}</article>', f'<article {MARK}="1">{body}</article>', f'<main><article {MARK}="1">{body}</article></main>', f'<main {MARK}="1">{body}</main>',
                    f'<div{cls("content", "article", "post", "entry", "story", "main", "text")} {MARK}="1">{body}</div>', f'<section{cls("content", "article", "post")} {MARK}="1">{body}</section>')
     menu = lambda: some(f'<nav {MARK}="0"><ul>{links(rng.randint(2, 9))}</ul></nav>', off("div", ("menu", "nav", "navigation", "navbar", "breadcrumb", "breadcrumbs"), some(f"<ul>{links(5)}</ul>", links(4, "span"))),
@@ -193,6 +193,8 @@ def labelled_page(rng: random.Random) -> str:
     comments = lambda: off(some("section", "div", "ol"), ("comments", "comment", "discussion", "replies", "responses", "disqus"), f"<h3>{words(1, 3)}</h3>" + "".join(
         some(f'<div class="comment"><b>{word()}</b><p>{words(3, 40)}</p></div>', f"<article class='comment'><p>{words(3, 40)}</p></article>", f"<li><p>{words(3, 40)}</p></li>") for _ in range(rng.randint(1, 5))))
     footer = lambda: some(f'<footer {MARK}="0">{words(3, 20)}</footer>', f'<footer {MARK}="0"><p>&copy; {words(1, 9)}</p>{maybe(f"<ul>{links(3)}</ul>")}</footer>', off("div", ("footer", "copyright", "bottom", "legal"), f"<p>{words(3, 20)}</p>"))
+    if rng.random() < 0.05:
+        return article
     top = [maybe(header()), maybe(menu(), 0.8), maybe(notice(), 0.3), maybe(advert())]
     end = [maybe(side()), maybe(form(), 0.3), maybe(comments()), maybe(advert(), 0.3), maybe(notice(), 0.2), footer()]
     rng.shuffle(top)

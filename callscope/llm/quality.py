@@ -76,7 +76,7 @@ def fit(rows: np.ndarray, labels: np.ndarray, pairs: int = 40_000, steps: int =
     # The quantile over both classes, each weighted to its share in the corpus.
     order = np.argsort(latent)
     weight = np.where(labels == 0, share / len(bad), (1 - share) / len(good))[order].cumsum()
-    at = min(int(np.searchsorted(weight, share)), len(order) - 2)
+    at = min(int(np.searchsorted(weight, share - 1e-9)), len(order) - 2)
     model.threshold = float(latent[order[at:at + 2]].mean())
     return model
 

@@ -24,7 +24,7 @@ from callscope.llm.training import labelled_sample
 WORDS = re.compile(r"\w+")
 GRAMS = (3, 4, 5)
 BUCKETS = 1 << 17
-BAG = 2  # words
+BAG = 3  # words
 CACHED_WORDS = 1_000_000
 PIECE = 1 << 18
 
@@ -93,7 +93,7 @@ def fit(texts: list[str], labels: list[int], size: int = 4, steps: int = 40, rat
     importance = np.where(labels == 1, 0.5 / labels.sum(), 0.5 / (1 - labels).sum())
 
     rng = np.random.default_rng(seed)
-    model = {"vectors": rng.normal(0, 0.1, (BUCKETS, size)), "softmax": rng.normal(0, 1, (2, size)), "bias": np.zeros(2)}
+    model = {"vectors": rng.normal(0, 0.01, (BUCKETS, size)), "softmax": rng.normal(0, 1, (2, size)), "bias": np.zeros(2)}
     speed = {k: np.zeros_like(v) for k, v in model.items()}
     for step in range(1, steps + 1):
         words = np.add.reduceat(model["vectors"][bucket], first_gram, axis=0) / grams[:, None]
@@ -120,6 +120,7 @@ def fit(texts: list[str], labels: list[int], size: int = 4, steps: int = 40, rat
             speed[k] = 0.8 * speed[k] + 0.2 * slope / (np.abs(slope).max() + 1e-12)
             model[k] -= rate * speed[k]
     toward = model["softmax"][1] - model["softmax"][0]
+    model["vectors"][np.bincount(bucket, minlength=BUCKETS) == 0] = 0  # n-grams never seen say nothing
     return ToxicityModel(model["vectors"] @ toward, float(model["bias"][1] - model["bias"][0]))
 
 
