@@ -34,7 +34,7 @@ and ``call_status`` expose the same semantics step by step.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,12 +52,7 @@ def _time(df: DataFrame, name: str):
     return F.col(name).cast("bigint")
 
 
-def _event_ms(steps: DataFrame):
-    """A record's event time: its valid exit time, else its valid entry time."""
-    return F.coalesce(_time(steps, "log_time_out"), _time(steps, "log_time_in"))
-
-
-def terminal_partials(steps: DataFrame, by: tuple[str, ...] = (), event_time: bool = False) -> DataFrame:
+def terminal_partials(steps: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Per (by, call, attributes) of terminal records: has_<id> and end_<id> per terminal step id.
 
     These partial aggregates merge by taking maxima (``merge_terminal``), so
@@ -65,24 +60,20 @@ def terminal_partials(steps: DataFrame, by: tuple[str, ...] = (), event_time: bo
     """
     step = F.col("log_step_id")
     tout = _time(steps, "log_time_out")
-    extra = [_event_ms(steps).alias("ev")] if event_time else []
     keyed = (kept_steps(steps).where(step.isin(*TERMINAL_STEPS))
              .select(*by, "tran_seq", *ATTRIBUTES,
                      *[(step == s).cast("int").alias(f"has_{s}") for s in TERMINAL_STEPS],
-                     *[F.when(step == s, tout).alias(f"end_{s}") for s in TERMINAL_STEPS],
-                     *extra))
-    return merge_terminal(keyed, by, event_time)
+                     *[F.when(step == s, tout).alias(f"end_{s}") for s in TERMINAL_STEPS]))
+    return merge_terminal(keyed, by)
 
 
-def merge_terminal(partials: DataFrame, by: tuple[str, ...] = (), event_time: bool = False) -> DataFrame:
+def merge_terminal(partials: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     aggs = ([F.max(f"has_{s}").alias(f"has_{s}") for s in TERMINAL_STEPS]
             + [F.max(f"end_{s}").alias(f"end_{s}") for s in TERMINAL_STEPS])
-    if event_time:
-        aggs.append(F.max("ev").alias("ev"))
     return partials.groupBy(*by, "tran_seq", *ATTRIBUTES).agg(*aggs)
 
 
-def call_partials(steps: DataFrame, by: tuple[str, ...] = (), event_time: bool = False) -> DataFrame:
+def call_partials(steps: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Per (by, call): least start time, has-start flag and greatest status code.
 
     Records first collapse per (call, status code) with fixed-width
@@ -92,23 +83,18 @@ def call_partials(steps: DataFrame, by: tuple[str, ...] = (), event_time: bool =
     """
     step = F.col("log_step_id")
     is_start = step == START_STEP
-    extra_cols = [_event_ms(steps).alias("ev")] if event_time else []
-    extra_aggs = [F.max("ev").alias("ev")] if event_time else []
     per_code = (kept_steps(steps)
                 .select(*by, "tran_seq", "log_msg_code", is_start.cast("int").alias("has_start"),
-                        F.when(is_start, _time(steps, "log_time_in")).alias("start_ms"), *extra_cols)
+                        F.when(is_start, _time(steps, "log_time_in")).alias("start_ms"))
                 .groupBy(*by, "tran_seq", "log_msg_code")
-                .agg(F.min("start_ms").alias("start_ms"), F.max("has_start").alias("has_start"),
-                     *extra_aggs)
+                .agg(F.min("start_ms").alias("start_ms"), F.max("has_start").alias("has_start"))
                 .withColumnRenamed("log_msg_code", "status_code"))
-    return merge_calls(per_code, by, event_time)
+    return merge_calls(per_code, by)
 
 
-def merge_calls(partials: DataFrame, by: tuple[str, ...] = (), event_time: bool = False) -> DataFrame:
+def merge_calls(partials: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     aggs = [F.min("start_ms").alias("start_ms"), F.max("has_start").alias("has_start"),
             F.max("status_code").alias("status_code")]
-    if event_time:
-        aggs.append(F.max("ev").alias("ev"))
     return partials.groupBy(*by, "tran_seq").agg(*aggs)
 
 
@@ -120,19 +106,20 @@ def summary_from_partials(terminal: DataFrame, calls: DataFrame, by: tuple[str,
     join, and nothing is aggregated after it.
     """
     by = tuple(by)
+    starts = calls.where(F.col("has_start") == 1).select(*by, "tran_seq", "start_ms", "status_code")
+    return _summary_rows(terminal.join(starts, [*by, "tran_seq"], "inner"), by)
+
+
+def _summary_rows(groups: DataFrame, by: tuple[str, ...]) -> DataFrame:
+    """One row per distinct exit time of each (call, attributes), given with its call's start and status."""
     ends = F.array_distinct(F.filter(
         F.array(*[F.when(F.col(f"has_{s}") == 1, F.struct(F.col(f"end_{s}").alias("e")))
                   for s in TERMINAL_STEPS]),
         lambda x: x.isNotNull()))
-    t = terminal.select(*by, "tran_seq", *ATTRIBUTES, ends.alias("ends"))
-    c = (calls.where(F.col("has_start") == 1)
-         .select(*by, "tran_seq", "start_ms", "status_code"))
-    joined = t.join(c, [*by, "tran_seq"], "inner")
     # Without a start time every latency is null, so the group gives one row.
     no_end = F.array(F.struct(F.lit(None).cast("bigint").alias("e")))
-    chosen = F.when(F.col("start_ms").isNull(), no_end).otherwise(F.col("ends"))
-    return (joined.select(*by, "tran_seq", *ATTRIBUTES, "start_ms", "status_code",
-                          F.explode(chosen).alias("end"))
+    chosen = F.when(F.col("start_ms").isNull(), no_end).otherwise(ends)
+    return (groups.select(*by, "tran_seq", *ATTRIBUTES, "start_ms", "status_code", F.explode(chosen).alias("end"))
             .select(*by, "tran_seq", *ATTRIBUTES,
                     format_call_time("start_ms").alias("call_time"),
                     F.try_subtract(F.col("end.e"), F.col("start_ms")).alias("latency_ms"),
@@ -147,7 +134,24 @@ def call_summary(steps: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     they lead the output columns.
     """
     by = tuple(by)
-    return summary_from_partials(terminal_partials(steps, by), call_partials(steps, by), by)
+    step, is_start = F.col("log_step_id"), F.col("log_step_id") == START_STEP
+    tin, tout = _time(steps, "log_time_in"), _time(steps, "log_time_out")
+    has, end = [f"has_{s}" for s in TERMINAL_STEPS], [f"end_{s}" for s in TERMINAL_STEPS]
+    # The input is read once and combined before the shuffle, so a call id that many
+    # unrelated calls share brings only a row per attributes and code to its window.
+    reduced = (kept_steps(steps).where(F.col("tran_seq").isNotNull())
+               .select(*by, "tran_seq", *ATTRIBUTES, "log_msg_code", is_start.cast("int").alias("has_start"),
+                       F.when(is_start, tin).alias("start_ms"),
+                       *[(step == s).cast("int").alias(h) for s, h in zip(TERMINAL_STEPS, has)],
+                       *[F.when(step == s, tout).alias(e) for s, e in zip(TERMINAL_STEPS, end)])
+               .groupBy(*by, "tran_seq", *ATTRIBUTES, "log_msg_code")
+               .agg(F.min("start_ms").alias("start_ms"), *[F.max(c).alias(c) for c in ("has_start", *has, *end)]))
+    call = Window.partitionBy(*by, "tran_seq")
+    known = reduced.select(*by, "tran_seq", *ATTRIBUTES, *has, *end, F.min("start_ms").over(call).alias("start_ms"),
+                           F.max("has_start").over(call).alias("has_start"), F.max("log_msg_code").over(call).alias("status_code"))
+    groups = (known.where((F.col("has_start") == 1) & (F.greatest(*has) == 1))
+              .groupBy(*by, "tran_seq", *ATTRIBUTES, "start_ms", "status_code").agg(*[F.max(c).alias(c) for c in (*has, *end)]))
+    return _summary_rows(groups, by)
 
 
 def call_start(steps: DataFrame) -> DataFrame:

@@ -59,6 +59,11 @@ def cells_to_rows(cells: DataFrame, mapping=CELL_MAPPING, by: tuple[str, ...] =
     return mapped_cells(cells, mapping).groupBy(*by, "row_key").agg(*newest)
 
 
+def summary_records(cells: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Step records for a call summary: pivoted without the payload, which no summary reads."""
+    return cells_to_rows(cells, [(name, col) for name, col in CELL_MAPPING if col != "msg_body"], by)
+
+
 def rows_to_cells(rows: DataFrame, ts: int, mapping=CELL_MAPPING) -> DataFrame:
     """Wide records back to long cells, one per non-null mapped field.
 

@@ -12,7 +12,7 @@ from callscope.operators import cells as cell_ops
 from callscope.plans import params
 from callscope.schemas import PROXY_CELLS
 from callscope.session import new_run_dir
-from callscope.sources.store import read_or_empty
+from callscope.sources.store import read_or_empty, replace_partition
 from callscope.sources.tables import cell_lines, proxy_cells
 
 
@@ -37,22 +37,20 @@ def bulk_load(lines: DataFrame, store_path: str, reject_path: str, load_ms: int,
     Without ``allow_rejects`` a single malformed line fails the load before
     anything is written. With it, malformed lines go to ``reject_path``
     (partitioned by load time) first. The cells are range-partitioned and
-    sorted by row key, then appended to ``store_path`` partitioned by dt in
-    one write job, so they appear all together or not at all. Returns the
+    sorted by row key, then written to the load's own partition of
+    ``store_path`` (by dt and load time) in one job: they appear all together
+    or not at all, and the same load run again replaces them. Returns the
     cells of this load as read back from the store.
     """
     if not allow_rejects:
         if text_ops.reject_reason(lines).limit(1).count() > 0:
             raise MalformedCellText("malformed cell text; nothing was published")
     else:
-        rejects = text_ops.reject_reason(lines).withColumn("load_ms", F.lit(int(load_ms)))
-        (rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("load_ms").parquet(reject_path))
+        replace_partition(text_ops.reject_reason(lines), reject_path, load_ms=int(load_ms))
     cells = text_ops.cells_from_text(lines, load_ms, dt)
-    (cells.repartitionByRange("row_key")
-     .sortWithinPartitions("row_key", "family", "qualifier")
-     .write.mode("append").partitionBy("dt").parquet(store_path))
-    stored = read_or_empty(lines.sparkSession, store_path, PROXY_CELLS)
+    replace_partition(cells.repartitionByRange("row_key").sortWithinPartitions("row_key", "family", "qualifier"),
+                      store_path, dt=dt, load_ms=int(load_ms))
+    stored = read_or_empty(lines.sparkSession, store_path, PROXY_CELLS).select(*PROXY_CELLS.fieldNames())
     return stored.where((F.col("dt") == dt) & (F.col("cell_ts") == int(load_ms)))
 
 

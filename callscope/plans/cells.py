@@ -75,7 +75,7 @@ def call_summary_from_cells(spark: SparkSession, root: str, dt: str | None = Non
     """Call summaries of one daily table's cells; the default day is the busiest one."""
     cells = proxy_cells(spark, root)
     day = cell_ops.scan_day(cells, dt or params.busiest_day(cells))
-    return call_ops.call_summary(cell_ops.cells_to_rows(day))
+    return call_ops.call_summary(cell_ops.summary_records(day))
 
 
 def call_summary_multi_day(spark: SparkSession, root: str, as_of: int | None = None,
@@ -89,12 +89,12 @@ def call_summary_multi_day(spark: SparkSession, root: str, as_of: int | None = N
     as_of, interval_ms = _default_window(cells, as_of, interval_ms, 12, 24)
     days = params.days_between(as_of - interval_ms + 1, as_of)
     window = cell_ops.scan_time_range(cells.where(F.col("dt").isin(*days)), as_of, interval_ms)
-    return call_ops.call_summary(cell_ops.cells_to_rows(window))
+    return call_ops.call_summary(cell_ops.summary_records(window))
 
 
 def daily_call_summaries(cells: DataFrame) -> DataFrame:
     """Call summaries of every daily table separately, with dt leading."""
-    return call_ops.call_summary(cell_ops.cells_to_rows(cells, by=("dt",)), by=("dt",))
+    return call_ops.call_summary(cell_ops.summary_records(cells, by=("dt",)), by=("dt",))
 
 
 def backfill_daily_call_summaries(spark: SparkSession, root: str, out_path: str | None = None,
@@ -107,16 +107,22 @@ def backfill_daily_call_summaries(spark: SparkSession, root: str, out_path: str
     written, read back.
     """
     from pyspark.sql import types as T
-    from callscope.plans.incremental import write_daily_call_summaries
+    from callscope.sources.store import overwrite_partitions, replace_partition
     from callscope.schemas import CALL_SUMMARY
     from callscope.session import new_run_dir
     cells = proxy_cells(spark, root)
     if days:
         cells = cells.where(F.col("dt").isin(*days))
     out = out_path or new_run_dir(spark, "backfill")
-    write_daily_call_summaries(daily_call_summaries(cells), out)
+    overwrite_partitions(daily_call_summaries(cells), out, "dt")
     schema = T.StructType(CALL_SUMMARY.fields + [T.StructField("dt", T.StringType())])
     stored = spark.read.schema(schema).parquet(out)
+    if days:
+        # A day that gives no rows any more has no partition in the write above.
+        filled = {r["dt"] for r in daily_call_summaries(cells).select("dt").distinct().collect()}
+        for day in set(days) - filled:
+            replace_partition(spark.createDataFrame([], schema), out, dt=day)
+        stored = spark.read.schema(schema).parquet(out)
     if days:
         stored = stored.where(F.col("dt").isin(*days))
     return stored.select("dt", *CALL_SUMMARY.fieldNames())

@@ -34,7 +34,7 @@ from callscope.operators import ledger as ledger_ops
 from callscope.plans import params
 from callscope.schemas import CALL_SUMMARY, SUMMARY_COLUMNS
 from callscope.session import new_run_dir
-from callscope.sources.store import VersionedTable, overwrite_partitions, read_or_empty
+from callscope.sources.store import VersionedTable, read_or_empty, replace_partition
 from callscope.sources.tables import loaded_calls, proxy_cells
 
 RUN_INTERVAL_MS = 600_000
@@ -65,15 +65,16 @@ def incremental_batch(cells: DataFrame, ledger: DataFrame, as_of: int, interval_
     else:
         source = cell_ops.scan_day(cells, day)
     window = cell_ops.scan_time_range(source, as_of, interval_ms)
-    summary = call_ops.call_summary(cell_ops.cells_to_rows(window))
+    summary = call_ops.call_summary(cell_ops.summary_records(window))
     return summary.join(ledger_ops.ledger_for_day(ledger, day), "tran_seq", "left_anti")
 
 
 def run_id_for(as_of: int) -> str:
-    """'run-yyyyMMdd-HHmm' of the run's as-of time (UTC)."""
+    """'run-yyyyMMdd-HHmm' of the run's as-of time (UTC), with seconds and milliseconds unless they are zero."""
     import datetime as _dt
     t = _dt.datetime.fromtimestamp(int(as_of) / 1000, tz=_dt.timezone.utc)
-    return t.strftime("run-%Y%m%d-%H%M")
+    rest = int(as_of) % 60_000
+    return t.strftime("run-%Y%m%d-%H%M") + (f"{rest:05d}" if rest else "")
 
 
 @dataclass
@@ -107,6 +108,11 @@ class LoaderStore:
         return (read_or_empty(self.spark, self.sink_path, _SINK)
                 .where(F.col("run_id") == run_id).select(*SUMMARY_COLUMNS))
 
+    def summary(self) -> DataFrame:
+        """Everything that committed runs delivered; rows of a run still under way or failed are left out."""
+        committed = self.runs().where("committed").select("run_id").distinct()
+        return read_or_empty(self.spark, self.sink_path, _SINK).join(committed, "run_id", "left_semi").select(*SUMMARY_COLUMNS)
+
     def is_committed(self, run_id: str) -> bool:
         return self.runs().where((F.col("run_id") == run_id) & F.col("committed")).limit(1).count() > 0
 
@@ -128,20 +134,21 @@ def run_incremental_load(store: LoaderStore, cells: DataFrame, as_of: int, inter
     if prior_ledger is not None:
         ledger = ledger.unionByName(prior_ledger.select("tran_seq", "load_day", "run_id"))
     batch = incremental_batch(cells, ledger, as_of, interval_ms, multi_day)
-    overwrite_partitions(batch.withColumn("run_id", F.lit(run_id)), store.sink_path, "run_id")
+    # A retry replaces what a failed attempt left, also when nothing is new any more.
+    replace_partition(batch, store.sink_path, run_id=run_id)
     delivered = store.delivered(run_id)
-    keys = (delivered.select("tran_seq").distinct()
-            .withColumn("load_day", F.lit(day)).withColumn("run_id", F.lit(run_id)))
-    overwrite_partitions(keys, store.ledger_path, "load_day", "run_id")
+    replace_partition(delivered.select("tran_seq").distinct(), store.ledger_path, load_day=day, run_id=run_id)
     if fail_before_log:
         raise RuntimeError(f"run {run_id} stopped before logging")
     rows = delivered.count()
     log = store.spark.createDataFrame([(int(as_of), rows, True, run_id)], _RUNS)
-    overwrite_partitions(log.coalesce(1), store.runs_path, "run_id")
+    replace_partition(log.coalesce(1), store.runs_path, run_id=run_id)
     return delivered
 
 
 def _whole_day(cells: DataFrame, as_of: int | None, interval_ms: int | None) -> tuple[int, int]:
+    if (as_of is None) != (interval_ms is None):
+        raise ValueError("give both as_of and interval_ms, or neither for the whole busiest day")
     if as_of is None:
         as_of = params.day_start(params.busiest_day(cells)) + params.DAY_MS - 1
     return int(as_of), int(interval_ms or params.DAY_MS)
@@ -180,7 +187,7 @@ def replay_day(cells: DataFrame, day: str, interval_ms: int = RUN_INTERVAL_MS,
                           & (ts > F.lit(mid)) & (ts <= F.lit(mid + runs * interval_ms)))
               .withColumn("run", run))
     batch = in_day.where(F.col("dt") == day_key(F.lit(mid) + F.col("run") * F.lit(interval_ms)))
-    summary = call_ops.call_summary(cell_ops.cells_to_rows(batch, by=("run",)), by=("run",))
+    summary = call_ops.call_summary(cell_ops.summary_records(batch, by=("run",)), by=("run",))
     first = summary.groupBy("tran_seq").agg(F.min("run").alias("run"))
     return summary.join(first, ["tran_seq", "run"], "left_semi").select("run", *SUMMARY_COLUMNS)
 
@@ -195,7 +202,7 @@ def replay_coverage_gap(spark: SparkSession, root: str, day: str | None = None)
     """Calls of the day's summary that no ten-minute run of the day delivers."""
     cells = proxy_cells(spark, root)
     day = day or params.busiest_day(cells)
-    daily = call_ops.call_summary(cell_ops.cells_to_rows(cell_ops.scan_day(cells, day)))
+    daily = call_ops.call_summary(cell_ops.summary_records(cell_ops.scan_day(cells, day)))
     delivered = replay_day(cells, day).select("tran_seq").distinct()
     return (daily.groupBy("tran_seq").agg(F.count(F.lit(1)).alias("rows"))
             .join(delivered, "tran_seq", "left_anti"))
@@ -216,7 +223,7 @@ def upsert_batch(cells: DataFrame, day: str) -> tuple[DataFrame, DataFrame]:
     from callscope.plans.cells import daily_call_summaries
     target = daily_call_summaries(cells.where(F.col("dt") < day)).select(*SUMMARY_COLUMNS)
     both = cells.where(F.col("dt").isin(params.previous_day(day), day))
-    return target, call_ops.call_summary(cell_ops.cells_to_rows(both))
+    return target, call_ops.call_summary(cell_ops.summary_records(both))
 
 
 def upsert_call_summary(spark: SparkSession, root: str, day: str | None = None,
@@ -237,11 +244,6 @@ def upsert_call_summary(spark: SparkSession, root: str, day: str | None = None,
     return table.read()
 
 
-def write_daily_call_summaries(summaries: DataFrame, path: str) -> None:
-    """Write per-day summaries partitioned by dt, replacing only the days present."""
-    overwrite_partitions(summaries, path, "dt")
-
-
 # Reference SQL (DuckDB).
 
 def _sql():

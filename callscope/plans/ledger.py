@@ -16,7 +16,7 @@ from callscope.sources.tables import load_runs, loaded_calls, proxy_cells
 def _day_batch(spark: SparkSession, root: str, dt: str | None) -> tuple[str, DataFrame]:
     cells = proxy_cells(spark, root)
     day = dt or params.busiest_day(cells)
-    return day, call_ops.call_summary(cell_ops.cells_to_rows(cell_ops.scan_day(cells, day)))
+    return day, call_ops.call_summary(cell_ops.summary_records(cell_ops.scan_day(cells, day)))
 
 
 def new_keys(spark: SparkSession, root: str, dt: str | None = None) -> DataFrame:
@@ -47,7 +47,7 @@ def ledger_add(spark: SparkSession, root: str, dt: str | None = None, run_id: st
     """
     from pyspark.sql import functions as F
     from callscope.session import new_run_dir
-    from callscope.sources.store import overwrite_partitions, read_or_empty
+    from callscope.sources.store import read_or_empty, replace_partition
     from callscope.schemas import LOADED_CALLS
     day, batch = _day_batch(spark, root, dt)
     run_id = run_id or f"run-{day}-backfill"
@@ -56,8 +56,7 @@ def ledger_add(spark: SparkSession, root: str, dt: str | None = None, run_id: st
     current = ledger_ops.ledger_for_day(loaded_calls(spark, root).unionByName(
         stored.where(F.col("run_id") != run_id)), day)
     new = ledger_ops.new_keys(batch, current)
-    overwrite_partitions(new.withColumn("load_day", F.lit(day)).withColumn("run_id", F.lit(run_id)),
-                         path, "load_day", "run_id")
+    replace_partition(new, path, load_day=day, run_id=run_id)
     after = read_or_empty(spark, path, LOADED_CALLS)
     return ledger_ops.ledger_add(current, ledger_ops.ledger_for_day(after, day))
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -54,8 +53,5 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
-    """A fresh, unique folder under the work folder for one run of a job."""
-    path = f"{work_dir(spark)}/callscope/{label}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/"):
-        os.makedirs(path, exist_ok=True)
-    return path
+    """The name of a fresh, unique folder under the work folder for one run of a job."""
+    return f"{work_dir(spark)}/callscope/{label}-{uuid.uuid4().hex[:12]}"

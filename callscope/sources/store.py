@@ -6,40 +6,40 @@ all its files or not at all, so every publish step below is one write job.
 
 from __future__ import annotations
 
-import os
+from urllib.parse import quote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def _missing_local(path: str) -> bool:
-    """True when ``path`` is on the local file system and does not exist."""
-    if "://" in path and not path.startswith("file://"):
-        return False
-    local = path[len("file://"):] if path.startswith("file://") else path
-    local = local[len("file:"):] if local.startswith("file:") else local
-    return not os.path.exists(local)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether path exists in the file system that Spark resolves it to."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(place)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a Parquet folder, or an empty DataFrame when nothing was written there yet."""
-    if _missing_local(path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+    return spark.read.schema(schema).parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
-    """Write df replacing only the partitions it holds (a rerun replaces its own output)."""
+    """Write df replacing the partitions it has rows for; others stay."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
 
 
+def replace_partition(df: DataFrame, path: str, **keys: object) -> None:
+    """Write df as the partition named by keys, in place of what was there.
+
+    Unlike a dynamic partition overwrite, an empty df clears the partition.
+    """
+    folder = "/".join(f"{k}={quote(str(v), safe='')}" for k, v in keys.items())
+    df.drop(*keys).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{folder}")
+
+
 class VersionedTable:
     """A table whose readers see one complete version at a time.
 

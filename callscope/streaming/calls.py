@@ -1,161 +1,77 @@
-"""Call summaries maintained from a stream of step records or cells.
-
-State per micro-batch:
-
-* ``calls``: per call id, the merged call partials (least start time,
-  has-start flag, greatest status code) and the latest event time seen;
-* ``terminal``: per (call id, attributes), the merged terminal partials.
-
-A call closes once event-time progress (the greatest event time read so
-far) is more than ``grace_ms`` past the call's latest event; its summary
-rows are then emitted once and its state dropped, leaving a tombstone that
-keeps late records of the call from reopening it until ``retention_ms``
-after its last record. When
-the input is drained, ``flush`` closes every open call. With a grace longer
-than any record's lateness, the union of all emitted rows equals the batch
-call summary of the whole input.
-
-Everything is keyed by call id (and attributes), so state and work spread
-over the cluster; a call id that never closes (such as one that clients
-never set) holds one merged row per attribute tuple, not its records.
+"""Call summaries maintained from a stream of step records.
+
+Each micro-batch appends mergeable partial aggregates under its batch id: per call the
+least start time and the greatest status, and per call and attributes the latest exits.
+The summary merges them when it is read. So a record counts however late it arrives, a
+re-sent copy changes nothing, and a replayed batch replaces its own partials. A call id
+that never ends (such as one that clients never set) adds one row per attribute tuple
+and batch, not its records.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from callscope.operators import calls as call_ops
-from callscope.schemas import ATTRIBUTES, CALL_SUMMARY, TERMINAL_STEPS
+from callscope.schemas import ATTRIBUTES, TERMINAL_STEPS
 from callscope.session import new_run_dir
 from callscope.streaming.source import run_available_now, start_continuous, stream_table
-from callscope.streaming.state import (BatchStateStore, Tombstones, max_progress, read_batch_outputs,
-                                      run_persisted, write_batch_output)
-
-HOUR_MS = 3_600_000
-DEFAULT_GRACE_MS = 24 * HOUR_MS
+from callscope.streaming.state import read_batch_outputs, run_persisted, write_batch_output
 
 S, L, I = T.StringType(), T.LongType(), T.IntegerType()
 
-CALL_STATE = T.StructType([
-    T.StructField("tran_seq", S), T.StructField("start_ms", L), T.StructField("has_start", I),
-    T.StructField("status_code", S), T.StructField("ev", L),
-    T.StructField("closed_batch", L), T.StructField("closed_at", L),
-])
-
-TERMINAL_STATE = T.StructType(
+CALL_PARTIAL = T.StructType([T.StructField("tran_seq", S), T.StructField("start_ms", L),
+                             T.StructField("has_start", I), T.StructField("status_code", S)])
+TERMINAL_PARTIAL = T.StructType(
     [T.StructField("tran_seq", S)] + [T.StructField(a, S) for a in ATTRIBUTES]
     + [T.StructField(f"has_{s}", I) for s in TERMINAL_STEPS]
-    + [T.StructField(f"end_{s}", L) for s in TERMINAL_STEPS]
-    + [T.StructField("ev", L)])
-
+    + [T.StructField(f"end_{s}", L) for s in TERMINAL_STEPS])
 
 
 class CallSummaryStream:
     """foreachBatch handler that maintains call summaries under ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, grace_ms: int = DEFAULT_GRACE_MS,
-                 retention_ms: int | None = None):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
-        self.grace_ms = int(grace_ms)
-        self.retention_ms = int(retention_ms if retention_ms is not None else 2 * grace_ms)
-        self.store = BatchStateStore(spark, f"{self.path}/state",
-                                     {"calls": CALL_STATE, "terminal": TERMINAL_STATE})
-        self.tombstones = Tombstones(self.store, self.retention_ms)
-        self.sink = f"{self.path}/sink"
 
     def __call__(self, records: DataFrame, batch_id: int) -> None:
         run_persisted(self.process, records, batch_id)
 
-    def process(self, records: DataFrame | None, batch_id: int, flush: bool = False) -> None:
-        """Fold one micro-batch of step records into the state and emit closed calls.
-
-        State version ``n`` holds the open calls and the calls closed by batch
-        ``n`` (their rows are emitted from it); the next batch keeps only the
-        open ones. Closed call ids go to the append-only tombstone log.
-        """
-        prev_calls = self.store.before("calls", batch_id).where(F.col("closed_batch").isNull())
-        terminal = self.store.before("terminal", batch_id).join(
-            prev_calls.select("tran_seq"), "tran_seq", "left_semi")
-        prev_progress = self.store.progress_before(batch_id)
-        dead = self.tombstones.live(batch_id)
-
-        calls = prev_calls.select("tran_seq", "start_ms", "has_start", "status_code", "ev")
-        batch_max = None
-        touched = None
-        if records is not None:
-            touched = records.where(F.col("tran_seq").isNotNull()).select("tran_seq")
-            batch_calls = call_ops.call_partials(records, event_time=True).join(dead, "tran_seq", "left_anti")
-            batch_terminal = call_ops.terminal_partials(records, event_time=True).join(
-                dead, "tran_seq", "left_anti")
-            batch_max = batch_calls.agg(F.max("ev")).first()[0]
-            calls = call_ops.merge_calls(calls.unionByName(batch_calls), event_time=True)
-            terminal = call_ops.merge_terminal(terminal.unionByName(batch_terminal), event_time=True)
-        progress = max_progress(prev_progress, batch_max)
-
-        if flush:
-            closing = F.lit(True)
-        elif progress is None:
-            closing = F.lit(False)
-        else:
-            closing = F.col("ev").isNotNull() & (F.col("ev") < F.lit(progress - self.grace_ms))
-        calls = calls.select(
-            "*", F.when(closing, F.lit(int(batch_id))).cast("bigint").alias("closed_batch"),
-            F.when(closing, F.lit(progress).cast("bigint")).alias("closed_at"))
-        stored_calls = self.store.put("calls", batch_id, calls)
-        stored_terminal = self.store.put("terminal", batch_id, terminal)
-        closed = stored_calls.where(F.col("closed_batch") == int(batch_id))
-        emitted = call_ops.summary_from_partials(
-            stored_terminal.join(closed.select("tran_seq"), "tran_seq", "left_semi"), closed)
-        write_batch_output(emitted, self.sink, batch_id)
-        self.tombstones.write(batch_id, closed, touched, dead, progress)
-        self.store.commit(batch_id, progress)
-
-    def next_batch_id(self) -> int:
-        return self.store.next_batch_id()
-
-    def flush(self) -> None:
-        """Close every open call: the input is drained and the stream is finished."""
-        self.process(None, self.next_batch_id(), flush=True)
-
-    def emitted(self) -> DataFrame:
-        return read_batch_outputs(self.spark, self.sink, CALL_SUMMARY)
+    def process(self, records: DataFrame, batch_id: int) -> None:
+        write_batch_output(call_ops.call_partials(records), f"{self.path}/calls", batch_id)
+        write_batch_output(call_ops.terminal_partials(records), f"{self.path}/terminal", batch_id)
+
+    def summary(self) -> DataFrame:
+        """The summary rows of every call that has started and ended so far, each once."""
+        calls = read_batch_outputs(self.spark, f"{self.path}/calls", CALL_PARTIAL)
+        terminal = read_batch_outputs(self.spark, f"{self.path}/terminal", TERMINAL_PARTIAL)
+        return call_ops.summary_from_partials(call_ops.merge_terminal(terminal), call_ops.merge_calls(calls))
 
 
 def stream_call_summary(spark: SparkSession, root: str, path: str | None = None,
-                        grace_ms: int = DEFAULT_GRACE_MS, max_files_per_trigger: int | None = None,
-                        drain: bool = True) -> DataFrame:
-    """Stream the step records, emit each call's summary rows once, and return all emitted rows.
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read the step records as a stream and return the summary of all that arrived.
 
-    Progress and state live under ``path`` (default: a fresh folder under the
-    session's work folder); running again with the same path resumes from
-    its checkpoint. With ``drain`` the open calls are closed at the end.
+    The partials and the checkpoint live under ``path`` (default: a fresh folder under
+    the session's work folder); running again with the same path reads only new files.
     """
     path = path or new_run_dir(spark, "stream-call-summary")
-    job = CallSummaryStream(spark, path, grace_ms)
+    job = CallSummaryStream(spark, path)
     source = stream_table(spark, root, "step_logs", max_files_per_trigger)
     run_available_now(source.writeStream.foreachBatch(job), f"{path}/checkpoint")
-    if drain:
-        job.flush()
-    return job.emitted()
+    return job.summary()
 
 
 def start_call_summary_stream(spark: SparkSession, root: str, path: str,
-                              processing_time: str = "1 minute", grace_ms: int = DEFAULT_GRACE_MS,
-                              max_files_per_trigger: int | None = None):
-    """Run the call-summary stream continuously; returns (query, handler).
-
-    Emitted rows accumulate under ``<path>/sink`` (``handler.emitted()``);
-    ``handler.flush()`` after stopping the query closes the open calls when
-    the input has ended for good.
-    """
-    job = CallSummaryStream(spark, path, grace_ms)
+                              processing_time: str = "1 minute", max_files_per_trigger: int | None = None):
+    """Run the call-summary stream continuously; returns (query, handler), with ``handler.summary()`` to read."""
+    job = CallSummaryStream(spark, path)
     source = stream_table(spark, root, "step_logs", max_files_per_trigger)
     return start_continuous(source.writeStream.foreachBatch(job), f"{path}/checkpoint", processing_time), job
 
 
-# Reference SQL (DuckDB): once drained, the stream equals the batch summary.
+# Reference SQL (DuckDB): the stream's summary equals that of the whole table.
 
 def _sql():
     from callscope.plans.calls import CALL_SUMMARY_SQL

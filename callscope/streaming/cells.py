@@ -9,86 +9,56 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from callscope.operators import cell_text as text_ops
-from callscope.operators import cells as cell_ops
+from callscope.operators import calls as call_ops
 from callscope.plans.params import day_of
 from callscope.schemas import CELL_MAPPING, PROXY_CELLS
 from callscope.session import new_run_dir
 from callscope.sources.store import read_or_empty
-from callscope.streaming.calls import DEFAULT_GRACE_MS, CallSummaryStream
 from callscope.streaming.source import run_available_now, stream_table
 from callscope.streaming.state import (BatchStateStore, max_progress, read_batch_outputs, run_persisted,
                                       write_batch_output)
 
 L, S = T.LongType(), T.StringType()
+# The mapped cells that a summary reads: all but the payload.
+SUMMARY_CELLS = [(n, c) for n, c in CELL_MAPPING if c != "msg_body"]
 _VERSION = T.StructType([T.StructField("cell_ts", L), T.StructField("value", S)])
-RECORD_STATE = T.StructType(
-    [T.StructField("row_key", S)] + [T.StructField(c, _VERSION) for _, c in CELL_MAPPING]
-    + [T.StructField("last_ts", L), T.StructField("closed_batch", L)])
+RECORD_PARTIAL = T.StructType([T.StructField("row_key", S)] + [T.StructField(c, _VERSION) for _, c in SUMMARY_CELLS])
 
 
 class CellRecordStream:
-    """Assemble step records from a stream of written cells, then summarise calls.
+    """Call summaries from a stream of written cells.
 
-    State per row key: the newest version of each mapped cell seen so far
-    and the key's latest write time. A record is complete once the cells'
-    write-time progress is more than ``grace_ms`` past its latest write; it
-    is then resolved to text columns and folded into a ``CallSummaryStream``
-    in the same micro-batch, which emits each call's rows once.
+    Each micro-batch appends the newest version of every mapped cell per row key; records
+    are put together from the newest versions over all batches when the summary is read,
+    so a cell counts however long after its record's other cells it is written.
     """
 
-    def __init__(self, spark: SparkSession, path: str, grace_ms: int = DEFAULT_GRACE_MS):
-        self.spark, self.path, self.grace_ms = spark, path.rstrip("/"), int(grace_ms)
-        self.store = BatchStateStore(spark, f"{self.path}/state", {"records": RECORD_STATE})
-        self.calls = CallSummaryStream(spark, f"{self.path}/calls", grace_ms)
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
+
+    @staticmethod
+    def _newest(versions: DataFrame) -> DataFrame:
+        return versions.groupBy("row_key").agg(*[F.max(c).alias(c) for _, c in SUMMARY_CELLS])
 
     def __call__(self, cells: DataFrame, batch_id: int) -> None:
-        run_persisted(self.process, cells, batch_id)
-
-    def process(self, cells: DataFrame | None, batch_id: int, flush: bool = False) -> None:
-        prev = self.store.before("records", batch_id).where(F.col("closed_batch").isNull()).drop("closed_batch")
-        prev_progress = self.store.progress_before(batch_id)
-        merged, batch_max = prev, None
-        if cells is not None:
-            pair = F.concat_ws(":", F.col("family"), F.col("qualifier"))
-            mapped = cell_ops.mapped_cells(cells)
-            partial = mapped.select(
-                "row_key", *[F.when(pair == n, F.struct("cell_ts", "value")).alias(c) for n, c in CELL_MAPPING],
-                F.col("cell_ts").alias("last_ts"))
-            batch_max = cells.agg(F.max("cell_ts")).first()[0]
-            merged = prev.unionByName(partial).groupBy("row_key").agg(
-                *[F.max(c).alias(c) for _, c in CELL_MAPPING], F.max("last_ts").alias("last_ts"))
-        progress = max_progress(prev_progress, batch_max)
-        if flush:
-            closing = F.lit(True)
-        elif progress is None:
-            closing = F.lit(False)
-        else:
-            closing = F.col("last_ts") < F.lit(progress - self.grace_ms)
-        stored = self.store.put("records", batch_id, merged.withColumn(
-            "closed_batch", F.when(closing, F.lit(int(batch_id))).cast("bigint")))
-        complete = stored.where(F.col("closed_batch") == int(batch_id)).select(
-            *[F.col(c)["value"].alias(c) for _, c in CELL_MAPPING])
-        self.calls.process(complete, batch_id, flush=flush)
-        self.store.commit(batch_id, progress)
-
-    def flush(self) -> None:
-        self.process(None, self.store.next_batch_id(), flush=True)
-
-    def emitted(self) -> DataFrame:
-        return self.calls.emitted()
+        pair = F.concat_ws(":", F.col("family"), F.col("qualifier"))
+        versions = cells.where(pair.isin(*[n for n, _ in SUMMARY_CELLS])).select(
+            "row_key", *[F.when(pair == n, F.struct("cell_ts", "value")).alias(c) for n, c in SUMMARY_CELLS])
+        write_batch_output(self._newest(versions), f"{self.path}/records", batch_id)
+
+    def summary(self) -> DataFrame:
+        newest = self._newest(read_batch_outputs(self.spark, f"{self.path}/records", RECORD_PARTIAL))
+        return call_ops.call_summary(newest.select(*[F.col(c)["value"].alias(c) for _, c in SUMMARY_CELLS]))
 
 
 def stream_cells_call_summary(spark: SparkSession, root: str, path: str | None = None,
-                              grace_ms: int = DEFAULT_GRACE_MS, max_files_per_trigger: int | None = None,
-                              drain: bool = True) -> DataFrame:
+                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Call summaries maintained from the cell store read as a stream of written cells."""
     path = path or new_run_dir(spark, "stream-cells")
-    job = CellRecordStream(spark, path, grace_ms)
+    job = CellRecordStream(spark, path)
     source = stream_table(spark, root, "proxy_cells", max_files_per_trigger)
     run_available_now(source.writeStream.foreachBatch(job), f"{path}/checkpoint")
-    if drain:
-        job.flush()
-    return job.emitted()
+    return job.summary()
 
 
 LOAD_TIME = T.StructType([T.StructField("batch_id", L), T.StructField("load_ms", L)])

@@ -67,53 +67,6 @@ class BatchStateStore:
         self._commits[int(batch_id)] = progress
 
 
-    def batches_since(self, progress_floor: int | None, below: int) -> list[int]:
-        """Committed batches below ``below`` whose progress is at least ``progress_floor``."""
-        return sorted(b for b, p in self._log().items()
-                      if b < below and (progress_floor is None or (p is not None and p >= progress_floor)))
-
-
-TOMBSTONE = T.StructType([T.StructField("tran_seq", T.StringType()), T.StructField("closed_at", T.LongType())])
-
-
-class Tombstones:
-    """Keys closed by a stream, kept append-only per micro-batch.
-
-    Batch ``n`` writes the keys it closes, and the closed keys that received
-    records again, to ``<path>/batch_id=<n>`` stamped with its progress. A
-    key counts as closed while some stamp is within the retention period, so
-    a batch reads only the folders of batches whose progress is recent
-    enough, and never rewrites older ones.
-    """
-
-    def __init__(self, store: BatchStateStore, retention_ms: int):
-        self.store, self.retention_ms = store, int(retention_ms)
-        self.path = f"{store.path}/tombstones"
-
-    def live(self, batch_id: int) -> DataFrame:
-        progress = self.store.progress_before(batch_id)
-        floor = None if progress is None else progress - self.retention_ms
-        batches = self.store.batches_since(floor, batch_id)
-        spark = self.store.spark
-        if not batches:
-            return spark.createDataFrame([], TOMBSTONE).select("tran_seq")
-        paths = [f"{self.path}/batch_id={b}" for b in batches]
-        live = spark.read.schema(TOMBSTONE).parquet(*paths)
-        if floor is not None:
-            live = live.where(F.col("closed_at") >= F.lit(floor))
-        return live.select("tran_seq").distinct()
-
-    def write(self, batch_id: int, closed_ids: DataFrame, touched_ids: DataFrame | None,
-              live: DataFrame, progress: int | None) -> None:
-        """Record this batch's newly closed keys and the live closed keys it saw again."""
-        rows = closed_ids.select("tran_seq")
-        if touched_ids is not None:
-            again = live.select("tran_seq").join(touched_ids.select("tran_seq").distinct(), "tran_seq", "left_semi")
-            rows = rows.unionByName(again)
-        write_batch_output(rows.distinct().select("tran_seq", F.lit(progress).cast("bigint").alias("closed_at")),
-                           self.path, batch_id)
-
-
 def run_persisted(process, batch: DataFrame, batch_id: int) -> None:
     """Run ``process(batch, batch_id)`` with the micro-batch kept in memory.
 

@@ -14,9 +14,8 @@ from callscope.operators import activity
 from callscope.operators.steps import kept_steps
 from callscope.schemas import START_STEP, STEP_COLUMNS, STEP_LOGS, TERMINAL_STEPS
 from callscope.session import new_run_dir
-from callscope.streaming.calls import DEFAULT_GRACE_MS
 from callscope.streaming.source import run_available_now, start_continuous, stream_table
-from callscope.streaming.state import (BatchStateStore, Tombstones, max_progress, read_batch_outputs,
+from callscope.streaming.state import (BatchStateStore, max_progress, read_batch_outputs,
                                       run_persisted, write_batch_output)
 
 L, S = T.LongType(), T.StringType()
@@ -253,180 +252,84 @@ def stream_terminal_counts_by_minute(spark: SparkSession, root: str, path: str |
 # -- stuck calls ------------------------------------------------------------
 
 STUCK_AFTER_MS = 3_600_000
-STUCK_STATE = T.StructType([
-    T.StructField("tran_seq", S), T.StructField("start_ms", L), T.StructField("end_ms", L),
-    T.StructField("alerted_batch", L), T.StructField("done_at", L)])
-ALERT = T.StructType([T.StructField("tran_seq", S), T.StructField("start_ms", L)])
+STUCK_PARTIAL = T.StructType([T.StructField("tran_seq", S), T.StructField("start_ms", L), T.StructField("end_ms", L)])
 
 
 class StuckCallAlerts:
-    """Alert once per call that started and has no terminal exit within an hour.
+    """Calls that started and have no terminal exit within an hour.
 
-    State per call: least valid start time and least valid terminal exit
-    time. A call is decided when event-time progress passes start + 1 hour +
-    grace (or when the input is drained): stuck calls are alerted and kept
-    as tombstones for ``retention_ms`` so they are never alerted twice;
-    calls that ended in time are dropped.
+    Each micro-batch appends every call's least start and exit times; an alert is
+    decided on their minima over all batches when it is read, so a late exit withdraws
+    it and a re-sent start raises none.
     """
 
-    def __init__(self, spark: SparkSession, path: str, after_ms: int = STUCK_AFTER_MS,
-                 grace_ms: int = DEFAULT_GRACE_MS, retention_ms: int | None = None):
-        self.spark, self.path = spark, path.rstrip("/")
-        self.after_ms, self.grace_ms = int(after_ms), int(grace_ms)
-        self.retention_ms = int(retention_ms if retention_ms is not None else 2 * grace_ms)
-        self.store = BatchStateStore(spark, f"{self.path}/state", {"calls": STUCK_STATE})
-        self.tombstones = Tombstones(self.store, self.retention_ms)
+    def __init__(self, spark: SparkSession, path: str, after_ms: int = STUCK_AFTER_MS):
+        self.spark, self.path, self.after_ms = spark, path.rstrip("/"), int(after_ms)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        run_persisted(self.process, batch, batch_id)
-
-    def process(self, batch: DataFrame | None, batch_id: int, flush: bool = False) -> None:
-        prev_progress = self.store.progress_before(batch_id)
-        open_ = (self.store.before("calls", batch_id).where(F.col("done_at").isNull())
-                 .select("tran_seq", "start_ms", "end_ms"))
-        dead = self.tombstones.live(batch_id)
-        merged, batch_max, touched = open_, None, None
-        if batch is not None:
-            step = F.col("log_step_id")
-            tin, tout = epoch_ms("log_time_in"), epoch_ms("log_time_out")
-            rows = batch.where(F.col("tran_seq").isNotNull())
-            touched = rows.select("tran_seq")
-            partial = (rows.groupBy("tran_seq").agg(
-                F.min(F.when((step == START_STEP) & tin.isNotNull(), tin)).alias("start_ms"),
-                F.min(F.when(step.isin(*TERMINAL_STEPS), tout)).alias("end_ms"))
-                .join(dead, "tran_seq", "left_anti"))
-            batch_max = rows.agg(F.max(F.coalesce(tout, tin))).first()[0]
-            merged = (open_.unionByName(partial).groupBy("tran_seq")
-                      .agg(F.min("start_ms").alias("start_ms"), F.min("end_ms").alias("end_ms")))
-        progress = max_progress(prev_progress, batch_max)
-        deadline = F.col("start_ms") + F.lit(self.after_ms)
-        stuck = F.col("start_ms").isNotNull() & (F.col("end_ms").isNull() | (F.col("end_ms") > deadline))
-        if flush:
-            decided = F.lit(True)
-        elif progress is None:
-            decided = F.lit(False)
-        else:
-            decided = F.col("start_ms").isNotNull() & (deadline < F.lit(progress - self.grace_ms))
-        alerted = F.when(decided & stuck, F.lit(int(batch_id))).cast("bigint")
-        done = F.when(decided, F.lit(progress).cast("bigint"))
-        stored = self.store.put("calls", batch_id, merged.select(
-            "tran_seq", "start_ms", "end_ms", alerted.alias("alerted_batch"), done.alias("done_at")))
-        fired = stored.where(F.col("alerted_batch") == int(batch_id))
-        write_batch_output(fired.select("tran_seq", "start_ms"), f"{self.path}/alerts", batch_id)
-        # Alerted calls become tombstones; calls that ended in time are dropped.
-        self.tombstones.write(batch_id, fired, touched, dead, progress)
-        self.store.commit(batch_id, progress)
-
-    def flush(self) -> None:
-        self.process(None, self.store.next_batch_id(), flush=True)
+        step = F.col("log_step_id")
+        partial = batch.where(F.col("tran_seq").isNotNull()).groupBy("tran_seq").agg(
+            F.min(F.when(step == START_STEP, epoch_ms("log_time_in"))).alias("start_ms"),
+            F.min(F.when(step.isin(*TERMINAL_STEPS), epoch_ms("log_time_out"))).alias("end_ms"))
+        write_batch_output(partial, f"{self.path}/partials", batch_id)
 
     def alerts(self) -> DataFrame:
-        return read_batch_outputs(self.spark, f"{self.path}/alerts", ALERT)
+        partials = read_batch_outputs(self.spark, f"{self.path}/partials", STUCK_PARTIAL)
+        calls = partials.groupBy("tran_seq").agg(F.min("start_ms").alias("start_ms"), F.min("end_ms").alias("end_ms"))
+        in_time = F.coalesce(F.col("end_ms") <= F.col("start_ms") + self.after_ms, F.lit(False))
+        return calls.where(F.col("start_ms").isNotNull() & ~in_time).select("tran_seq", "start_ms")
 
 
 def stream_stuck_calls(spark: SparkSession, root: str, path: str | None = None,
-                       grace_ms: int = DEFAULT_GRACE_MS, max_files_per_trigger: int | None = None,
-                       drain: bool = True) -> DataFrame:
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Alerts for calls that started and did not end within an hour, from the step stream."""
     path = _run_dir(spark, path, "stream-stuck")
-    job = StuckCallAlerts(spark, path, grace_ms=grace_ms)
+    job = StuckCallAlerts(spark, path)
     source = stream_table(spark, root, "step_logs", max_files_per_trigger)
     run_available_now(source.writeStream.foreachBatch(job), f"{path}/checkpoint")
-    if drain:
-        job.flush()
     return job.alerts()
 
 
 # -- caller sessions --------------------------------------------------------
 
-SESSION_CALL_STATE = T.StructType([
-    T.StructField("tran_seq", S), T.StructField("start_ms", L), T.StructField("missing", T.BooleanType()),
-    T.StructField("service_caller", S), T.StructField("closed_batch", L), T.StructField("closed_at", L)])
-SESSION = T.StructType([
-    T.StructField("service_caller", S), T.StructField("session_start_ms", L),
-    T.StructField("session_end_ms", L), T.StructField("calls", L)])
+START_PARTIAL = T.StructType([T.StructField("tran_seq", S), T.StructField("start_ms", L),
+                              T.StructField("missing", T.BooleanType()), T.StructField("service_caller", S)])
 
 
 class CallerSessionStream:
-    """Caller sessions emitted once event-time progress has closed them.
+    """Caller sessions over all calls that have arrived.
 
-    State per call: its start (least valid start-step entry time) and the
-    caller at that start, merged batch by batch. Each batch sessionizes the
-    open calls; a session closes when progress passes its last start +
-    gap + grace (or the input is drained) and is emitted with its calls
-    marked closed.
+    Each micro-batch appends every call's first start and the caller at it; sessions are
+    formed from the first start over all batches when they are read.
     """
 
-    def __init__(self, spark: SparkSession, path: str, gap_ms: int = activity.SESSION_GAP_MS,
-                 grace_ms: int = DEFAULT_GRACE_MS, retention_ms: int | None = None):
-        self.spark, self.path = spark, path.rstrip("/")
-        self.gap_ms, self.grace_ms = int(gap_ms), int(grace_ms)
-        self.retention_ms = int(retention_ms if retention_ms is not None else 2 * grace_ms)
-        self.store = BatchStateStore(spark, f"{self.path}/state", {"calls": SESSION_CALL_STATE})
-        self.tombstones = Tombstones(self.store, self.retention_ms)
+    def __init__(self, spark: SparkSession, path: str, gap_ms: int = activity.SESSION_GAP_MS):
+        self.spark, self.path, self.gap_ms = spark, path.rstrip("/"), int(gap_ms)
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        run_persisted(self.process, batch, batch_id)
-
-    def process(self, batch: DataFrame | None, batch_id: int, flush: bool = False) -> None:
-        prev_progress = self.store.progress_before(batch_id)
-        open_ = (self.store.before("calls", batch_id).where(F.col("closed_batch").isNull())
-                 .select("tran_seq", "start_ms", "missing", "service_caller"))
-        dead = self.tombstones.live(batch_id)
-        merged, batch_max, touched = open_, None, None
-        if batch is not None:
-            tin = epoch_ms("log_time_in")
-            caller = F.col("service_caller")
-            touched = batch.where(F.col("tran_seq").isNotNull()).select("tran_seq")
-            starts = (kept_steps(batch).where((F.col("log_step_id") == START_STEP) & tin.isNotNull())
-                      .select("tran_seq", tin.alias("start_ms"), caller.isNull().alias("missing"), caller)
-                      .join(dead, "tran_seq", "left_anti"))
-            batch_max = batch.agg(F.max(F.coalesce(epoch_ms("log_time_out"), tin))).first()[0]
-            first = F.min(F.struct("start_ms", "missing", "service_caller")).alias("f")
-            merged = (open_.unionByName(starts).groupBy("tran_seq").agg(first)
-                      .select("tran_seq", "f.start_ms", "f.missing", "f.service_caller"))
-        progress = max_progress(prev_progress, batch_max)
-        known = merged.where(F.col("service_caller").isNotNull())
-        assigned = activity.assign_sessions(known, "service_caller", "start_ms", self.gap_ms)
-        ends = assigned.groupBy("service_caller", "session_start_ms").agg(F.max("start_ms").alias("_end"))
-        assigned = assigned.join(ends, ["service_caller", "session_start_ms"], "inner")
-        if flush:
-            closing = F.lit(True)
-        elif progress is None:
-            closing = F.lit(False)
-        else:
-            closing = F.col("_end") + F.lit(self.gap_ms) < F.lit(progress - self.grace_ms)
-        calls = assigned.select(
-            "tran_seq", "start_ms", "missing", "service_caller",
-            F.when(closing, F.lit(int(batch_id))).cast("bigint").alias("closed_batch"),
-            F.when(closing, F.lit(progress).cast("bigint")).alias("closed_at"))
-        unknown = merged.where(F.col("service_caller").isNull()).select(
-            "*", F.lit(None).cast("bigint").alias("closed_batch"), F.lit(None).cast("bigint").alias("closed_at"))
-        stored = self.store.put("calls", batch_id, calls.unionByName(unknown))
-        closed = stored.where(F.col("closed_batch") == int(batch_id))
-        sessions = activity.sessionize(closed, "service_caller", "start_ms", self.gap_ms).select(
-            "service_caller", "session_start_ms", "session_end_ms", F.col("events").alias("calls"))
-        write_batch_output(sessions, f"{self.path}/sessions", batch_id)
-        self.tombstones.write(batch_id, closed, touched, dead, progress)
-        self.store.commit(batch_id, progress)
+    @staticmethod
+    def _first(starts: DataFrame) -> DataFrame:
+        return (starts.groupBy("tran_seq").agg(F.min(F.struct("start_ms", "missing", "service_caller")).alias("f"))
+                .select("tran_seq", "f.start_ms", "f.missing", "f.service_caller"))
 
-    def flush(self) -> None:
-        self.process(None, self.store.next_batch_id(), flush=True)
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        tin, caller = epoch_ms("log_time_in"), F.col("service_caller")
+        starts = (kept_steps(batch).where((F.col("log_step_id") == START_STEP) & tin.isNotNull())
+                  .select("tran_seq", tin.alias("start_ms"), caller.isNull().alias("missing"), caller))
+        write_batch_output(self._first(starts), f"{self.path}/partials", batch_id)
 
     def sessions(self) -> DataFrame:
-        return read_batch_outputs(self.spark, f"{self.path}/sessions", SESSION)
+        calls = self._first(read_batch_outputs(self.spark, f"{self.path}/partials", START_PARTIAL))
+        return activity.sessionize(calls.where("service_caller IS NOT NULL"), "service_caller", "start_ms", self.gap_ms).select(
+            "service_caller", "session_start_ms", "session_end_ms", F.col("events").alias("calls"))
 
 
 def stream_caller_sessions(spark: SparkSession, root: str, path: str | None = None,
-                           grace_ms: int = DEFAULT_GRACE_MS, max_files_per_trigger: int | None = None,
-                           drain: bool = True) -> DataFrame:
-    """Caller sessions from the step stream; once drained they equal the batch sessions."""
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Caller sessions from the step stream; they equal the batch sessions of what arrived."""
     path = _run_dir(spark, path, "stream-sessions")
-    job = CallerSessionStream(spark, path, grace_ms=grace_ms)
+    job = CallerSessionStream(spark, path)
     source = stream_table(spark, root, "step_logs", max_files_per_trigger)
     run_available_now(source.writeStream.foreachBatch(job), f"{path}/checkpoint")
-    if drain:
-        job.flush()
     return job.sessions()
 
 
@@ -436,8 +339,7 @@ def start_step_stream(kind: str, spark: SparkSession, root: str, path: str,
 
     ``kind`` is one of dedup, late, terminal_counts, stuck, sessions. The
     handler reads the results (``records``, ``late``/``main``, ``counts``,
-    ``alerts``, ``sessions``) and, for stuck and sessions, ``flush``es the
-    open state once the input has ended for good.
+    ``alerts``, ``sessions``).
     """
     source = stream_table(spark, root, "step_logs", 1 if kind == "late" else max_files_per_trigger)
     if kind == "late":

@@ -67,6 +67,33 @@ def test_failed_run_then_retry_adds_nothing_twice(spark, tmp_path):
     assert store.delivered("r1").count() == 2
 
 
+def test_retry_after_an_overlapping_run_delivers_each_call_once(spark, tmp_path):
+    cells = scenario(spark)
+    store = LoaderStore(spark, str(tmp_path / "store"))
+    with pytest.raises(RuntimeError):
+        run_incremental_load(store, cells, at(1, 10, 5), INTERVAL, "r1", fail_before_log=True)
+    run_incremental_load(store, cells, at(1, 10, 6), INTERVAL, "r2")
+    run_incremental_load(store, cells, at(1, 10, 5), INTERVAL, "r1")
+    assert ids(store.summary()) == ids(store.delivered("r2")) and store.delivered("r1").count() == 0
+
+
+def test_backfill_clears_a_day_that_has_no_calls_any_more(spark, tmp_path):
+    from callscope.plans.cells import backfill_daily_call_summaries
+    cells, out = scenario(spark), str(tmp_path / "daily")
+    cells.write.parquet(str(tmp_path / "before" / "proxy_cells.parquet"))
+    cells.where("dt != '20240102'").write.parquet(str(tmp_path / "after" / "proxy_cells.parquet"))
+    assert {r["dt"] for r in backfill_daily_call_summaries(spark, str(tmp_path / "before"), out).collect()} == {"20240101", "20240102"}
+    assert backfill_daily_call_summaries(spark, str(tmp_path / "after"), out, days=["20240102"]).count() == 0
+    assert spark.read.parquet(out).where("dt = 20240101").count() > 0
+
+
+def test_window_needs_both_of_its_parameters(spark, data_root):
+    from callscope.plans.incremental import incremental_call_load, run_id_for
+    with pytest.raises(ValueError):
+        incremental_call_load(spark, f"{data_root}/sf0.001", as_of=at(1, 0, 0))
+    assert run_id_for(at(1, 10, 5)) == "run-20240101-1005" != run_id_for(at(1, 10, 5, 30))
+
+
 def test_replay_equals_sequential_runs(spark, tmp_path):
     base = at(3, 0, 0)
     rows = []

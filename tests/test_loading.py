@@ -103,3 +103,18 @@ def test_export_writes_reloadable_text(spark, data_root, tmp_path):
     got = {tuple(r) for r in reread.where("valid").select("row_key", "family", "qualifier").collect()}
     want = {tuple(r) for r in plain.select("row_key", "family", "qualifier").collect()}
     assert want <= got
+
+
+def test_same_load_twice_leaves_each_cell_once(spark, data_root, tmp_path):
+    from callscope.plans.cell_text import bulk_load_cell_text
+    load = lambda: bulk_load_cell_text(spark, f"{data_root}/sf0.001", load_ms=1_704_067_200_000, store_path=str(tmp_path / "store")).count()
+    assert load() == load() == spark.read.parquet(str(tmp_path / "store" / "cells")).count()
+
+
+def test_state_is_found_in_a_store_that_only_spark_resolves(spark, tmp_path):
+    from callscope.sources.store import read_or_empty, replace_partition
+    conf = spark._jsparkSession.sparkContext().hadoopConfiguration()
+    conf.set("fs.viewfs.mounttable.lab.link./in", f"file://{tmp_path}")
+    replace_partition(spark.range(3), "viewfs://lab/in/ledger", day="a:b")
+    found = read_or_empty(spark, "viewfs://lab/in/ledger", spark.range(1).schema)
+    assert found.count() == 3 and read_or_empty(spark, "viewfs://lab/in/none", found.schema).count() == 0

@@ -6,6 +6,7 @@ import io
 from contextlib import redirect_stdout
 
 from callscope.operators import analytics, calls, cells
+from callscope.plans import cells as cell_plans
 from callscope.sources.tables import proxy_cells, step_logs
 
 
@@ -47,3 +48,8 @@ def test_top_k_limits_before_the_shuffle(spark, data_root):
     s = calls.call_summary(step_logs(spark, f"{data_root}/sf0.001"))
     p = plan(analytics.slowest_calls_top_k(s, 5))
     assert "WindowGroupLimit" in p
+
+
+def test_summary_from_cells_scans_once_without_payload(spark, data_root):
+    p = plan(cell_plans.call_summary_from_cells(spark, f"{data_root}/sf0.001"))
+    assert p.count("Location: ") == 1 and "msgBody" not in p

@@ -64,15 +64,15 @@ def test_call_summary_stream_survives_restart(spark, split_steps, tmp_path):
     live = str(tmp_path / "live")
     state = str(tmp_path / "state")
     stage(split_steps, live, "step_logs", 2)
-    first = stream_call_summary(spark, live, path=state, max_files_per_trigger=1, drain=False)
+    first = stream_call_summary(spark, live, path=state, max_files_per_trigger=1)
     emitted_before = first.count()
     stage(split_steps, live, "step_logs", PARTS)
-    final = stream_call_summary(spark, live, path=state, max_files_per_trigger=1, drain=True)
+    final = stream_call_summary(spark, live, path=state, max_files_per_trigger=1)
     batch = call_ops.call_summary(spark.read.parquet(os.path.join(split_steps, "step_logs.parquet")))
     got, want = rows_of(final), rows_of(batch)
     assert sum(got.values()) == sum(want.values()), "no row emitted twice"
     assert got == want
-    assert emitted_before <= sum(got.values())
+    assert 0 < emitted_before <= sum(got.values())
 
 
 def test_dedup_stream_restart(spark, split_steps, tmp_path):
@@ -127,10 +127,8 @@ def test_lateness_by_file_counts_each_grace_period(spark, split_steps, tmp_path)
 def test_sessions_and_stuck_alerts_restart(spark, split_steps, tmp_path):
     live = str(tmp_path / "live")
     stage(split_steps, live, "step_logs", 2)
-    s_steps.stream_caller_sessions(spark, live, path=str(tmp_path / "sess"), max_files_per_trigger=1,
-                                   drain=False).count()
-    s_steps.stream_stuck_calls(spark, live, path=str(tmp_path / "stuck"), max_files_per_trigger=1,
-                               drain=False).count()
+    s_steps.stream_caller_sessions(spark, live, path=str(tmp_path / "sess"), max_files_per_trigger=1).count()
+    s_steps.stream_stuck_calls(spark, live, path=str(tmp_path / "stuck"), max_files_per_trigger=1).count()
     stage(split_steps, live, "step_logs", PARTS)
     sessions = s_steps.stream_caller_sessions(spark, live, path=str(tmp_path / "sess"),
                                               max_files_per_trigger=1)
@@ -158,16 +156,16 @@ def test_terminal_counts_restart_no_double_count(spark, split_steps, tmp_path):
     assert rows_of(out) == rows_of(one_pass)
 
 
-def test_late_record_of_emitted_call_is_not_emitted_again(spark, tmp_path):
+def test_late_records_revise_their_call_and_copies_change_nothing(spark, tmp_path):
     from tests.helpers import steps as make_steps
     root = tmp_path / "live"
     folder = root / "step_logs.parquet"
     folder.mkdir(parents=True)
     hour = 3_600_000
-    # Made-up calls: X completes early, Y much later moves progress past X's grace period.
+    # Made-up calls: a second end of X, and copies of its start, arrive days after it ended.
     first = make_steps(spark, [("X", "01", 0, 1, "000"), ("X", "21", 2, 10, "200"),
-                               ("Y", "01", 10 * hour, 10 * hour + 1, "000")])
-    late = make_steps(spark, [("X", "23", 3, 20, "500"), ("Y", "21", 10 * hour + 2, 10 * hour + 9, "200")])
+                               ("Y", "01", 100 * hour, 100 * hour + 1, "000")])
+    late = make_steps(spark, [("X", "23", 3, 20, "500"), ("X", "01", 0, 1, "000"), ("Y", "21", 100 * hour + 2, 100 * hour + 9, "200")])
     import pyarrow as pa
     schema = pa.schema([(c, pa.string()) for c in STEP_COLUMNS])
     for i, df in enumerate([first, late]):
@@ -175,10 +173,10 @@ def test_late_record_of_emitted_call_is_not_emitted_again(spark, tmp_path):
                        folder / f"part-{i:03d}.parquet")
         t = time.time() - 1000 + i * 10
         os.utime(folder / f"part-{i:03d}.parquet", (t, t))
-    out = stream_call_summary(spark, str(root), path=str(tmp_path / "state"), grace_ms=hour,
-                              max_files_per_trigger=1)
+    out = stream_call_summary(spark, str(root), path=str(tmp_path / "state"), max_files_per_trigger=1)
     rows = sorted((r["tran_seq"], r["latency_ms"], r["status_code"]) for r in out.collect())
-    assert rows == [("X", 10, "200"), ("Y", 9, "200")]
+    assert rows == [("X", 10, "500"), ("X", 20, "500"), ("Y", 9, "200")]
+    assert s_steps.stream_stuck_calls(spark, str(root), path=str(tmp_path / "stuck"), max_files_per_trigger=1).count() == 0
 
 
 def test_continuous_streams_process_what_lands(spark, split_steps, tmp_path):
@@ -195,7 +193,6 @@ def test_continuous_streams_process_what_lands(spark, split_steps, tmp_path):
     finally:
         query.stop()
         dq.stop()
-    job.flush()
     whole = spark.read.parquet(os.path.join(split_steps, "step_logs.parquet"))
-    assert rows_of(job.emitted()) == rows_of(call_ops.call_summary(whole))
+    assert rows_of(job.summary()) == rows_of(call_ops.call_summary(whole))
     assert rows_of(dedup.records()) == rows_of(whole.select(*STEP_COLUMNS).distinct())
