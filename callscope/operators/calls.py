@@ -12,21 +12,18 @@ group, that is per terminal step id and caller-attribute tuple, with
 
 and rows equal in every column appear once.
 
-``call_summary`` computes this in one plan built for skew: one call id (ids
-that clients never set) may hold a large share of all records.
-
-1. Terminal records are aggregated per (call, attributes) with map-side
-   partial aggregation, so a hot call id is spread over its attribute tuples
-   and re-sent copies collapse before the shuffle.
-2. All kept records roll up to one row per started call (start, status),
-   first per (call, status code) with hash aggregation, then per call.
-3. Terminal groups join that per-call row. Within one (call, attributes)
-   group there are at most three terminal ends, so the distinct-row rule is
-   applied before the join on a bounded array and nothing is aggregated after
-   it; adaptive execution may therefore split a skewed join partition.
-
-The two branches read disjoint column sets apart from the call and step ids,
-and only fixed-width aggregation buffers touch every record.
+``call_summary`` reads the records once and is built for skew: one call id
+(ids that clients never set) may hold a large share of all records.
+
+1. Records are aggregated per (call, attributes, status code) with map-side
+   partial aggregation, so re-sent copies and the records of a hot call id
+   collapse before the shuffle.
+2. A window per call over those few rows gives each its call's start and status.
+3. Within one (call, attributes) group there are at most three terminal ends,
+   so the distinct-row rule is applied on a bounded array.
+
+Streams keep the same aggregates as partials that merge (``call_partials``,
+``terminal_partials``).
 
 The parts ``call_start``, ``call_end``, ``pair_start_end``, ``attach_steps``
 and ``call_status`` expose the same semantics step by step.

@@ -12,14 +12,16 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callscope.operators.analytics import with_day
+from callscope.session import work_dir
 
 QUANTILE_ACCURACY = 10_000
+HASHED_FEATURES = 1 << 14
 
 
 def is_error(status):
@@ -27,50 +29,45 @@ def is_error(status):
     return (status.startswith("4") | status.startswith("5")).cast("double")
 
 
-def caller_profiles(summary: DataFrame, top_services: int = 20) -> DataFrame:
+def caller_profiles(summary: DataFrame, mix_columns: int = 64) -> DataFrame:
     """Per calling party: volume, service mix and latency profile.
 
-    The service mix is the caller's share of rows in each of the
-    ``top_services`` busiest services overall (one column each) plus the
-    share elsewhere; the latency profile is log-scaled median and 90th
+    The service mix is the caller's share of rows per service, every service
+    hashed to one of ``mix_columns`` columns; the latency profile is log-scaled median and 90th
     percentile latency and the error share.
     """
     rows = summary.where(F.col("service_caller").isNotNull())
-    top = [r["service_info"] for r in
-           rows.where(F.col("service_info").isNotNull()).groupBy("service_info").count()
-           .orderBy(F.col("count").desc(), F.col("service_info")).limit(int(top_services)).collect()]
+    column = F.pmod(F.xxhash64("service_info"), F.lit(int(mix_columns)))
     lat = F.col("latency_ms")
     aggs = [F.count(F.lit(1)).alias("rows"), F.count_distinct("tran_seq").alias("calls"),
             F.count_distinct("service_info").alias("services"),
             F.percentile_approx(lat, [0.5, 0.9], QUANTILE_ACCURACY).alias("q"),
             F.avg(is_error(F.col("status_code"))).alias("error_share")]
-    aggs += [F.avg((F.col("service_info") == s).cast("double")).alias(f"mix_{i}") for i, s in enumerate(top)]
-    aggs.append(F.avg((~F.col("service_info").isin(*top) | F.col("service_info").isNull())
-                      .cast("double")).alias("mix_other"))
+    aggs += [F.avg((column == i).cast("double")).alias(f"mix_{i}") for i in range(int(mix_columns))]
     prof = rows.groupBy("service_caller").agg(*aggs)
     return prof.select(
         "*", F.log1p(F.greatest(F.coalesce(F.col("q")[0], F.lit(0)), F.lit(0))).alias("log_p50"),
         F.log1p(F.greatest(F.coalesce(F.col("q")[1], F.lit(0)), F.lit(0))).alias("log_p90")).drop("q")
 
 
-def cluster_callers(summary: DataFrame, k: int = 4, seed: int = 7, top_services: int = 20) -> DataFrame:
+def cluster_callers(summary: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Assign each calling party to one of k usage types with k-means.
 
     Features: service-mix shares, log latency percentiles, error share and
     log call volume, standardised. Returns one row per caller with its
     cluster, the distance to the cluster centre and the profile columns.
     """
-    prof = caller_profiles(summary, top_services).withColumn("log_calls", F.log1p("calls"))
+    prof = caller_profiles(summary).withColumn("log_calls", F.log1p("calls"))
     mix = [c for c in prof.columns if c.startswith("mix_")]
     feats = mix + ["log_p50", "log_p90", "error_share", "log_calls"]
     prof = prof.fillna(0.0, subset=feats)
-    k = int(k)
-    n = prof.count()
-    k = max(1, min(k, n))
+    # Fitting reads the profiles several times; they are one row per caller.
+    work_dir(summary.sparkSession)
+    prof = prof.checkpoint()
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=feats, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-        KMeans(k=k, seed=int(seed), featuresCol="features", predictionCol="cluster"),
+        KMeans(k=int(k), seed=int(seed), featuresCol="features", predictionCol="cluster"),
     ])
     model = pipe.fit(prof)
     centres = model.stages[-1].clusterCenters()
@@ -97,56 +94,54 @@ def error_examples(summary: DataFrame) -> DataFrame:
 def train_error_model(examples: DataFrame, holdout_days: int = 7, reg: float = 0.01):
     """Fit a logistic model of error status on the days before the last ``holdout_days``.
 
-    Returns (model, held-out predictions, metrics dict with held-out AUC,
+    Services, callers and hours are hashed to features, so no list of names
+    reaches the driver. Returns (model, predictions for every example with
+    those of the last days marked held_out, metrics dict with held-out AUC,
     accuracy and error base rate).
     """
     days = sorted(r["day"] for r in examples.select("day").distinct().collect())
     cut = days[-int(holdout_days)] if len(days) > int(holdout_days) else days[-1]
-    train = examples.where(F.col("day") < cut)
-    test = examples.where(F.col("day") >= cut)
-    stages = []
-    for c in ("service", "caller"):
-        stages += [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep"),
-                   OneHotEncoder(inputCol=f"{c}_ix", outputCol=f"{c}_vec", handleInvalid="keep")]
-    stages += [OneHotEncoder(inputCol="hour", outputCol="hour_vec", handleInvalid="keep"),
-               VectorAssembler(inputCols=["service_vec", "caller_vec", "hour_vec"], outputCol="features"),
-               LogisticRegression(labelCol="label", featuresCol="features", regParam=float(reg),
-                                  maxIter=50)]
-    model = Pipeline(stages=stages).fit(train)
-    scored = model.transform(test).select(
-        "tran_seq", "day", "service", "caller", "hour", "label",
+    model = Pipeline(stages=[
+        FeatureHasher(inputCols=["service", "caller", "hour"], categoricalCols=["hour"], outputCol="features",
+                      numFeatures=HASHED_FEATURES),
+        LogisticRegression(labelCol="label", featuresCol="features", regParam=float(reg), maxIter=50),
+    ]).fit(examples.where(F.col("day") < cut))
+    every = model.transform(examples).select(
+        "tran_seq", "day", "service", "caller", "hour", "label", (F.col("day") >= cut).alias("held_out"),
         vector_to_array("probability")[1].alias("p_error"), "prediction", "rawPrediction")
+    scored = every.where("held_out")
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
     stats = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("acc"),
                        F.avg("label").alias("base"), F.count(F.lit(1)).alias("n")).first()
     metrics = {"auc": auc, "accuracy": stats["acc"], "error_rate": stats["base"], "test_rows": stats["n"],
                "cutoff_day": cut}
-    return model, scored.drop("rawPrediction"), metrics
+    return model, every.drop("rawPrediction"), metrics
 
 
-def forecast_next_day(summary: DataFrame, history_days: int = 7) -> DataFrame:
+def forecast_next_day(summary: DataFrame, half_life_days: float = 7.0) -> DataFrame:
     """Forecast each service's hourly calls and median latency for the day after the data.
 
-    For every (service, hour of day) the forecast is the mean hourly call
-    count and the median of per-day hourly medians over the last
-    ``history_days`` days of history (days without calls count as zero).
+    For every (service, hour of day) the forecast is the weighted mean of the
+    hourly call counts (days without calls count as zero) and the weighted
+    median of the hourly medians over all days of the data. A day's weight
+    halves with every ``half_life_days`` of age.
     """
     rows = with_day(summary).withColumn("hour", F.substring("call_time", 12, 2).cast("int"))
-    last = rows.agg(F.max("day")).first()[0]
+    first, last = rows.agg(F.min(F.to_date("day")), F.max(F.to_date("day"))).first()
     if last is None:
         return summary.sparkSession.createDataFrame(
             [], "service_info string, forecast_day string, hour int, calls_forecast double, "
                 "median_latency_forecast_ms double, history_days int")
-    first = F.date_sub(F.lit(last).cast("date"), int(history_days) - 1)
-    hist = rows.where(F.col("day").cast("date") >= first)
-    hourly = hist.groupBy("service_info", "day", "hour").agg(
+    days = (last - first).days + 1
+    total = sum(2 ** (-age / half_life_days) for age in range(days))
+    hourly = rows.groupBy("service_info", "day", "hour").agg(
         F.count_distinct("tran_seq").alias("calls"),
         F.percentile_approx("latency_ms", 0.5, QUANTILE_ACCURACY).alias("med"))
-    per_hour = hourly.groupBy("service_info", "hour").agg(
-        (F.sum("calls") / F.lit(float(history_days))).alias("calls_forecast"),
-        F.percentile_approx("med", 0.5, QUANTILE_ACCURACY).cast("double").alias("median_latency_forecast_ms"))
-    nxt = F.date_format(F.date_add(F.lit(last).cast("date"), 1), "yyyy-MM-dd")
+    weight = F.pow(F.lit(2.0), -F.datediff(F.lit(last), F.to_date("day")) / F.lit(float(half_life_days)))
+    per_hour = hourly.withColumn("weight", weight).groupBy("service_info", "hour").agg(
+        (F.sum(F.col("calls") * F.col("weight")) / F.lit(total)).alias("calls_forecast"),
+        # The weights as counts; the least is one, so that no day is left out.
+        F.percentile("med", 0.5, F.ceil(F.col("weight") * 1_000_000)).alias("median_latency_forecast_ms"))
+    nxt = F.date_format(F.date_add(F.lit(last), 1), "yyyy-MM-dd")
     return per_hour.select("service_info", nxt.alias("forecast_day"), "hour", "calls_forecast",
-                           "median_latency_forecast_ms", F.lit(int(history_days)).alias("history_days"))
-
-
+                           "median_latency_forecast_ms", F.lit(days).alias("history_days"))

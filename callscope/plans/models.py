@@ -15,12 +15,12 @@ def caller_clustering(spark: SparkSession, root: str, k: int = 4, seed: int = 7)
 
 
 def error_status_model(spark: SparkSession, root: str, holdout_days: int = 7) -> DataFrame:
-    """Held-out predictions of an error-status model from service, caller and hour of day."""
+    """Predictions of an error-status model from service, caller and hour of day, the last days' held out."""
     examples = models.error_examples(call_ops.call_summary(step_logs(spark, root)))
     _, scored, _ = models.train_error_model(examples, holdout_days)
     return scored
 
 
-def latency_forecast_by_service(spark: SparkSession, root: str, history_days: int = 7) -> DataFrame:
+def latency_forecast_by_service(spark: SparkSession, root: str, half_life_days: float = 7.0) -> DataFrame:
     """Next-day hourly call volume and median latency per service."""
-    return models.forecast_next_day(call_ops.call_summary(step_logs(spark, root)), history_days)
+    return models.forecast_next_day(call_ops.call_summary(step_logs(spark, root)), half_life_days)

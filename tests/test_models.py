@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import random
 
-import pandas as pd
-
 from callscope.operators import models
 from tests.helpers import summary
 
@@ -28,7 +26,8 @@ def planted_summary(spark, days=20, seed=1):
 def test_error_model_beats_chance_on_held_out_days(spark):
     _, scored, metrics = models.train_error_model(models.error_examples(planted_summary(spark)), holdout_days=5)
     assert metrics["auc"] > 0.8
-    assert scored.count() == metrics["test_rows"] > 0
+    assert scored.where("held_out").count() == metrics["test_rows"] > 0
+    assert scored.count() == 20 * 60
 
 
 def test_clustering_separates_caller_types(spark):
@@ -42,13 +41,12 @@ def test_clustering_separates_caller_types(spark):
 
 def test_forecast_matches_brute_force(spark):
     s = planted_summary(spark, days=10)
-    got = models.forecast_next_day(s, history_days=7).toPandas()
+    got = models.forecast_next_day(s, half_life_days=3).toPandas()
     pdf = s.toPandas()
-    pdf["day"], pdf["hour"] = pdf.call_time.str[:10], pdf.call_time.str[11:13].astype(int)
-    recent = sorted(pdf.day.unique())[-7:]
-    h = pdf[pdf.day.isin(recent)]
-    calls = h.groupby(["service_info", "hour"]).tran_seq.nunique() / 7.0
-    merged = got.set_index(["service_info", "hour"]).join(calls.rename("want"))
+    pdf["day"], pdf["hour"] = pdf.call_time.str[8:10].astype(int), pdf.call_time.str[11:13].astype(int)
+    weight = {d: 2 ** ((d - 10) / 3) for d in range(1, 11)}
+    calls = pdf.groupby(["service_info", "hour", "day"]).tran_seq.nunique().reset_index()
+    calls["want"] = calls.tran_seq * calls.day.map(weight) / sum(weight.values())
+    merged = got.set_index(["service_info", "hour"]).join(calls.groupby(["service_info", "hour"]).want.sum())
     assert (merged.calls_forecast - merged.want).abs().max() < 1e-9
-    assert set(got.forecast_day) == {"2026-03-11"}
-    assert isinstance(got, pd.DataFrame)
+    assert set(got.forecast_day) == {"2026-03-11"} and set(got.history_days) == {10}
