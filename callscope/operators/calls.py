@@ -176,6 +176,9 @@ def pair_start_end(steps: DataFrame) -> DataFrame:
                         F.try_subtract(F.col("end_ms"), F.col("start_ms")).alias("latency_ms"))
 
 
+COPIES = 10_000
+
+
 def _code_counts(steps: DataFrame) -> DataFrame:
     """Kept steps per (call, status code) with their number of records."""
     return (kept_steps(steps).groupBy("tran_seq", "log_msg_code")
@@ -190,8 +193,10 @@ def attach_steps(steps: DataFrame) -> DataFrame:
     rows are expanded only after it.
     """
     joined = pair_start_end(steps).join(_code_counts(steps), "tran_seq", "inner")
-    return (joined.select(*PAIR_COLUMNS, "log_msg_code",
-                          F.explode(F.sequence(F.lit(1), F.col("records"))).alias("_copy"))
+    # Copies are made in two steps, so that no array is as long as a call's records.
+    blocks = joined.select("*", F.explode(F.sequence(F.lit(0), F.floor((F.col("records") - 1) / COPIES))).alias("_block"))
+    left = F.least(F.col("records") - F.col("_block") * COPIES, F.lit(COPIES))
+    return (blocks.select(*PAIR_COLUMNS, "log_msg_code", F.explode(F.sequence(F.lit(1), left)).alias("_copy"))
             .drop("_copy"))
 
 
