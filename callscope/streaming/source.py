@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from callscope.schemas import TABLES
 
 
-def _is_local_file(path: str) -> bool:
-    local = path[len("file:"):] if path.startswith("file:") else path
-    return "://" not in path and os.path.isfile(local)
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether path is a single file in the file system that Spark resolves it to."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return store.exists(place) and store.getFileStatus(place).isFile()
 
 
 def stream_table(spark: SparkSession, root: str, name: str,
@@ -25,7 +25,7 @@ def stream_table(spark: SparkSession, root: str, name: str,
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if _is_local_file(path):
+    if _is_file(spark, path):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
     return reader.parquet(path)
 

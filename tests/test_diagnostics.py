@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from callscope.operators import diagnostics
+from callscope.operators.activity import sessionize
+from callscope.operators.calls import call_summary
 from callscope.sources.tables import step_logs
-from tests.helpers import steps
+from tests.helpers import T0, steps
 
 UNSET = "0" * 32
 DAY = 86_400_000
@@ -67,3 +69,28 @@ def test_service_co_usage_counts_keys_per_pair(spark):
            for r in activity.service_co_usage(summary(spark, rows)).collect()}
     assert got == {("2024-01-01", "a", "b"): 3, ("2024-01-01", "a", "c"): 2, ("2024-01-01", "b", "c"): 2,
                    ("2024-01-02", "a", "d"): 1}
+
+
+def test_reports_of_odd_calls_on_hand_made_rows(spark):
+    other = ("10.0.0.9", "svc.a.b", None, "c1")
+    rows = steps(spark, [
+        ("open", "01", 5, 6, "000"), ("open", "01", 3, None, "000"), ("open", "02", 7, 9, "000"), ("open", "11", 8, 99, "000"),
+        ("orphan", "21", 10, 20, "200"), ("orphan", "21", 10, 20, "200"), ("orphan", "23", 10, 30, "500"), ("orphan", "02", 1, 2, "000"),
+        ("two", "01", 0, 1, "000"), ("two", "21", 2, 10, "99"), ("two", "22", 2, 15, "500", *other),
+        ("one", "01", 0, 1, "000"), ("one", "21", 2, 10, "200"),
+        (None, "01", 0, 1, "000"),
+    ])
+    found = lambda df: sorted(map(tuple, df.collect()))
+    summary = call_summary(rows)
+    assert found(diagnostics.incomplete_calls(rows)) == [("open", T0 + 3, 3, "02")]
+    assert found(diagnostics.orphan_end_calls(rows)) == [("orphan", T0 + 30, 3)]
+    assert found(diagnostics.multi_end_calls(rows, summary)) == [("two", 2, 2, 2)]
+    assert found(diagnostics.status_order_conflicts(rows, summary)) == [("two", "99", "500")]
+
+
+def test_tied_session_starts_stay_in_one_session(spark):
+    # Made-up calls of one caller, many of them starting in the same millisecond.
+    events = spark.createDataFrame([("c", t) for t in [0] * 40 + [5] * 40 + [9_000_000] * 3], "who string, at long")
+    for parts in (1, 3, 16):
+        got = sorted(map(tuple, sessionize(events.repartition(parts), "who", "at").collect()))
+        assert got == [("c", 0, 5, 80), ("c", 9_000_000, 9_000_000, 3)]
