@@ -14,9 +14,8 @@ from callscope.plans.params import day_of
 from callscope.schemas import CELL_MAPPING, PROXY_CELLS
 from callscope.session import new_run_dir
 from callscope.sources.store import read_or_empty
-from callscope.streaming.source import run_available_now, stream_table
-from callscope.streaming.state import (BatchStateStore, max_progress, read_batch_outputs, run_persisted,
-                                      write_batch_output)
+from callscope.streaming.source import first_arrivals, run_available_now, stream_table
+from callscope.streaming.state import read_batch_outputs, run_persisted, write_batch_output
 
 L, S = T.LongType(), T.StringType()
 # The mapped cells that a summary reads: all but the payload.
@@ -77,7 +76,6 @@ class CellTextLoader:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
-        self.store = BatchStateStore(spark, f"{self.path}/state", {})
 
     def _load_ms(self, batch_id: int) -> int:
         log_path = f"{self.path}/load_times"
@@ -89,18 +87,10 @@ class CellTextLoader:
             "append").parquet(log_path)
         return load_ms
 
-    def __call__(self, touched: DataFrame, batch_id: int) -> None:
-        # The batch feeds three outputs; keep it for the duration of the batch.
-        touched.persist()
-        try:
-            self._load(touched, batch_id)
-        finally:
-            touched.unpersist()
-
-    def _load(self, touched: DataFrame, batch_id: int) -> None:
-        prev = self.store.progress_before(batch_id)
-        seen = F.unix_micros(F.col("first_seen"))
-        parsed = touched if prev is None else touched.where(seen > F.lit(prev))
+    def __call__(self, parsed: DataFrame, batch_id: int) -> None:
+        run_persisted(self._load, parsed, batch_id)
+
+    def _load(self, parsed: DataFrame, batch_id: int) -> None:
         load_ms = self._load_ms(batch_id)
         write_batch_output(parsed.where(~F.col("valid")).select(
             "source_file", "line_offset", "line", "reason"), f"{self.path}/rejects", batch_id)
@@ -110,8 +100,6 @@ class CellTextLoader:
         (cells.sortWithinPartitions("row_key", "family", "qualifier").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("dt", "batch_id")
          .parquet(f"{self.path}/cells"))
-        latest = touched.agg(F.max(seen)).first()[0]
-        self.store.commit(batch_id, max_progress(prev, latest))
 
     def cells(self) -> DataFrame:
         return read_or_empty(self.spark, f"{self.path}/cells", PROXY_CELLS)
@@ -124,29 +112,21 @@ def stream_bulk_load_cells(spark: SparkSession, root: str, path: str | None = No
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Load cell text lines continuously; returns the distinct loaded cells (key, name, value).
 
-    Lines are parsed as the batch bulk load does. A streaming aggregation
-    keyed by (row_key, family, qualifier, value) keeps the micro-batch in
-    which each cell was first seen; copies combine map-side, its state
-    survives restarts, and only first arrivals are stored, so a line
-    delivered twice (or a file delivered many times) is stored once.
-    Rejected lines keep a key of their own (file and offset) and are all kept.
+    Lines are parsed as the batch bulk load does. A cell is stored when its
+    (row_key, family, qualifier, value) comes for the first time, so a line
+    delivered twice (or a file delivered many times) is stored once. Rejected
+    lines are told apart by file, offset and text, and all kept.
     """
     path = path or new_run_dir(spark, "stream-bulk-load")
     lines = stream_table(spark, root, "cell_lines", max_files_per_trigger)
-    fields = text_ops.cell_fields(lines)
-    reason = text_ops.reject_reason_column(F.col("line"))
-    # Invalid lines keep their file, offset and text as keys so they are never merged;
-    # valid lines drop them, so copies of a cell from any file combine.
-    invalid = ~F.col("valid")
-    keyed = fields.select(
-        "row_key", "family", "qualifier", "value", "valid",
-        *[F.when(invalid, F.col(c)).alias(c) for c in ("source_file", "line_offset", "line")],
-        F.when(invalid, reason).alias("reason"), F.current_timestamp().alias("seen_at"))
-    firsts = (keyed.groupBy("row_key", "family", "qualifier", "value", "valid", "source_file",
-                            "line_offset", "line", "reason")
-              .agg(F.min("seen_at").alias("first_seen")))
+    invalid = lambda c: F.when(~F.col("valid"), F.col(c)).alias(c)
+    parsed = text_ops.cell_fields(lines).select(
+        "row_key", "family", "qualifier", "value", "valid", invalid("source_file"), invalid("line_offset"), invalid("line"),
+        F.when(~F.col("valid"), text_ops.reject_reason_column(F.col("line"))).alias("reason"),
+        F.concat_ws(":", "source_file", "line_offset").alias("_place"))
+    new = first_arrivals(parsed, parsed.columns[:-1], "_place")
     job = CellTextLoader(spark, path)
-    run_available_now(firsts.writeStream.outputMode("update").foreachBatch(job), f"{path}/checkpoint")
+    run_available_now(new.writeStream.foreachBatch(job), f"{path}/checkpoint")
     return job.cells().select("row_key", "family", "qualifier", "value")
 
 

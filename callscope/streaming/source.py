@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from callscope.schemas import TABLES
 
@@ -30,6 +31,21 @@ def stream_table(spark: SparkSession, root: str, name: str,
     return reader.parquet(path)
 
 
+SPREAD = 16
+
+
+def first_arrivals(stream: DataFrame, identity: list[str], place: str) -> DataFrame:
+    """Rows of a stream that equal no earlier row in the identity columns (nulls equal).
+
+    State holds a digest per distinct row, not the row. Copies are first dropped within
+    one of SPREAD groups by their place (a number or text that differs between copies), so a
+    row re-sent a great many times is spread over as many tasks.
+    """
+    marked = stream.withColumn("_digest", F.unhex(F.sha2(F.to_json(F.struct(*identity)), 256))).withColumn(
+        "_group", F.pmod(F.xxhash64(place), F.lit(SPREAD)))
+    return marked.dropDuplicates(["_digest", "_group"]).dropDuplicates(["_digest"]).drop("_digest", "_group")
+
+
 def run_available_now(stream_writer, checkpoint: str) -> None:
     """Start a stream writer on everything available now and wait until it drains."""
     query = (stream_writer.option("checkpointLocation", checkpoint)

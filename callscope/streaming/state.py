@@ -1,71 +1,15 @@
-"""Keyed state of ``foreachBatch`` streams, kept as versioned Parquet tables.
+"""Outputs of ``foreachBatch`` streams, one Parquet folder per micro-batch.
 
-A ``BatchStateStore`` holds several named state tables and one commit log.
-Micro-batch ``n`` writes each table's new version in full to
-``<path>/<table>/v=<n>``, its outputs under ``batch_id=<n>``, and finally one
-commit record ``(n, progress)``. A batch reads the versions of the latest
-committed batch below its own id, so a batch replayed after a failure sees the
-same state as its first attempt and overwrites the same versions and outputs.
-``progress`` is the stream's event-time progress after the batch.
+A batch replayed after a failure replaces its own output, so nothing is stored twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from callscope.sources.store import read_or_empty
 
-_LOG = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("progress", T.LongType())])
-
-
-class BatchStateStore:
-    def __init__(self, spark: SparkSession, path: str, schemas: dict[str, T.StructType]):
-        self.spark, self.path, self.schemas = spark, path.rstrip("/"), schemas
-        self._commits: dict[int, int | None] | None = None
-
-    def _log(self) -> dict[int, int | None]:
-        """Committed batches and their progress: read once, then kept up to date."""
-        if self._commits is None:
-            log = read_or_empty(self.spark, f"{self.path}/commits", _LOG)
-            self._commits = {r["batch_id"]: r["progress"] for r in log.collect()}
-        return self._commits
-
-    def last_committed(self, below: int | None = None) -> int | None:
-        return max((b for b in self._log() if below is None or b < below), default=None)
-
-    def next_batch_id(self) -> int:
-        last = self.last_committed()
-        return 0 if last is None else last + 1
-
-    def progress_before(self, batch_id: int) -> int | None:
-        b = self.last_committed(below=batch_id)
-        return None if b is None else self._log()[b]
-
-    def before(self, name: str, batch_id: int) -> DataFrame:
-        """Table ``name`` as committed by the latest batch before ``batch_id``."""
-        return self.read(name, self.last_committed(below=batch_id))
-
-    def read(self, name: str, batch_id: int | None) -> DataFrame:
-        schema = self.schemas[name]
-        if batch_id is None:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{name}/v={batch_id}")
-
-    def put(self, name: str, batch_id: int, df: DataFrame) -> DataFrame:
-        """Write table ``name``'s version for ``batch_id`` and return it as stored."""
-        df.select(*self.schemas[name].fieldNames()).write.mode("overwrite").parquet(
-            f"{self.path}/{name}/v={int(batch_id)}")
-        return self.read(name, batch_id)
-
-    def commit(self, batch_id: int, progress: int | None) -> None:
-        if int(batch_id) in self._log():
-            return
-        self.spark.createDataFrame([(int(batch_id), progress)], _LOG).coalesce(1).write.mode(
-            "append").parquet(f"{self.path}/commits")
-        self._commits[int(batch_id)] = progress
-
 
 def run_persisted(process, batch: DataFrame, batch_id: int) -> None:
     """Run ``process(batch, batch_id)`` with the micro-batch kept in memory.
@@ -80,10 +24,6 @@ def run_persisted(process, batch: DataFrame, batch_id: int) -> None:
         batch.unpersist()
 
 
-def max_progress(*values) -> int | None:
-    return max((v for v in values if v is not None), default=None)
-
-
 def write_batch_output(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's output to ``<path>/batch_id=<n>``, replacing a replay's output."""
     df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={int(batch_id)}")

@@ -3,9 +3,7 @@ terminal counts, stuck-call alerts and caller sessions."""
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,9 +12,9 @@ from callscope.operators import activity
 from callscope.operators.steps import kept_steps
 from callscope.schemas import START_STEP, STEP_COLUMNS, STEP_LOGS, TERMINAL_STEPS
 from callscope.session import new_run_dir
-from callscope.streaming.source import run_available_now, start_continuous, stream_table
-from callscope.streaming.state import (BatchStateStore, max_progress, read_batch_outputs,
-                                      run_persisted, write_batch_output)
+from callscope.sources.store import read_or_empty
+from callscope.streaming.source import first_arrivals, run_available_now, start_continuous, stream_table
+from callscope.streaming.state import read_batch_outputs, write_batch_output
 
 L, S = T.LongType(), T.StringType()
 
@@ -27,133 +25,77 @@ def _run_dir(spark, path, label):
 
 # -- de-duplication ---------------------------------------------------------
 
-_FIRST_SEEN = T.StructType(STEP_LOGS.fields + [T.StructField("first_seen_us", L)])
-
-
-class FirstArrivals:
-    """foreachBatch handler emitting each record the first time it is seen.
-
-    The stream is a streaming aggregation keyed by the whole record (nulls
-    equal) keeping the micro-batch timestamp at which it was first seen.
-    Copies of a record are combined map-side before the shuffle, so a record
-    re-sent a great many times does not move every copy to one task; the
-    state store holds one entry per distinct record. In update mode a batch
-    receives the records it touched; those first seen after the latest first
-    arrival already emitted are new and are written under the batch id.
-    """
+class DistinctSteps:
+    """The records of a de-duplicated stream, written by Spark's file sink under ``<path>/sink``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
-        self.store = BatchStateStore(spark, f"{self.path}/state", {})
 
-    def __call__(self, touched: DataFrame, batch_id: int) -> None:
-        prev = self.store.progress_before(batch_id)
-        seen = F.unix_micros(F.col("first_seen"))
-        new = touched if prev is None else touched.where(seen > F.lit(prev))
-        out = f"{self.path}/sink/batch_id={int(batch_id)}"
-        new.select(*STEP_COLUMNS, seen.alias("first_seen_us")).write.mode("overwrite").parquet(out)
-        latest = self.spark.read.schema(_FIRST_SEEN).parquet(out).agg(F.max("first_seen_us")).first()[0]
-        self.store.commit(batch_id, max_progress(prev, latest))
+    def writer(self, source: DataFrame):
+        new = first_arrivals(source.select(*STEP_COLUMNS, F.col("_metadata.row_index").alias("_row")), STEP_COLUMNS, "_row")
+        return new.select(*STEP_COLUMNS).writeStream.format("parquet").option("path", f"{self.path}/sink")
 
     def records(self) -> DataFrame:
-        return read_batch_outputs(self.spark, f"{self.path}/sink", STEP_LOGS)
+        return read_or_empty(self.spark, f"{self.path}/sink", STEP_LOGS)
 
 
 def stream_dedup_steps(spark: SparkSession, root: str, path: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Drop re-sent copies of step records, however much earlier the first copy came.
 
-    A record is equal to another when all ten columns are (nulls equal).
-    Restart from the checkpoint restores the per-record state and the
-    handler's commit log, so no record is emitted twice.
+    A record is equal to another when all ten columns are (nulls equal). The
+    checkpoint holds a digest of every record seen, so a restart emits none twice.
     """
     path = _run_dir(spark, path, "stream-dedup")
-    source = stream_table(spark, root, "step_logs", max_files_per_trigger)
-    firsts = (source.withColumn("seen_at", F.current_timestamp())
-              .groupBy(*STEP_COLUMNS).agg(F.min("seen_at").alias("first_seen")))
-    job = FirstArrivals(spark, path)
-    run_available_now(firsts.writeStream.outputMode("update").foreachBatch(job), f"{path}/checkpoint")
+    job = DistinctSteps(spark, path)
+    run_available_now(job.writer(stream_table(spark, root, "step_logs", max_files_per_trigger)), f"{path}/checkpoint")
     return job.records()
 
 
 # -- late records -----------------------------------------------------------
 
 LATE_MS = 3_600_000
-ROUTED = T.StructType(STEP_LOGS.fields + [T.StructField("source_file", S), T.StructField("lag_ms", L),
-                                           T.StructField("late", T.BooleanType())])
-
-
-def with_source_file(source: DataFrame) -> DataFrame:
-    """The stream's records with the name of the file each one landed in."""
-    return source.select(*STEP_COLUMNS, F.col("_metadata.file_name").alias("source_file"))
+CHUNK_ROWS = 1 << 16
+ARRIVED = T.StructType(STEP_LOGS.fields + [T.StructField("source_path", S), T.StructField("source_file", S),
+                                            T.StructField("row_index", L)])
 
 
 class LateStepRouter:
-    """Route records arriving more than ``late_ms`` behind the stream's progress.
+    """Route records more than ``late_ms`` behind the stream's progress.
 
     Progress before a record is the greatest valid exit time of all earlier
-    records, in arrival order (files in order, rows in file order). Within a
-    micro-batch each partition is a contiguous run of rows in order: the
-    partitions' maxima give each partition's starting progress, and a running
-    maximum inside each partition (vectorised in pandas) finishes the job, so
-    no step gathers the batch in one task. The progress after each batch is
-    kept as state for the next.
-
-    Every record with a valid exit time and some earlier progress keeps its
-    lag (progress minus exit time, negative when it is ahead) and the file it
-    landed in, so lateness can be profiled per file to choose a grace period.
+    records, files taken in path order and rows in file order. Micro-batches
+    store what arrived with its place; progress is worked out when the outputs
+    are read, so it does not depend on how files were batched or when they landed.
+
+    Every record with a valid exit time and some earlier progress has a lag
+    (progress minus exit time, negative when it is ahead).
     """
 
     def __init__(self, spark: SparkSession, path: str, late_ms: int = LATE_MS):
         self.spark, self.path, self.late_ms = spark, path.rstrip("/"), int(late_ms)
-        self.store = BatchStateStore(spark, f"{self.path}/state", {})
+
+    @staticmethod
+    def placed(source: DataFrame) -> DataFrame:
+        """The stream's records with the file each one landed in and its row there."""
+        return source.select(*STEP_COLUMNS, F.col("_metadata.file_path").alias("source_path"),
+                             F.col("_metadata.file_name").alias("source_file"), F.col("_metadata.row_index").alias("row_index"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        prev = self.store.progress_before(batch_id)
-        if "source_file" not in batch.columns:
-            batch = batch.withColumn("source_file", F.lit(None).cast(S))
-        tagged = batch.withColumn("_pid", F.spark_partition_id()).withColumn("_t", epoch_ms("log_time_out"))
-        maxima = {r["_pid"]: r["m"] for r in tagged.groupBy("_pid").agg(F.max("_t").alias("m")).collect()}
-        starts, running = {}, prev
-        for pid in sorted(maxima):
-            starts[pid] = running
-            if maxima[pid] is not None:
-                running = maxima[pid] if running is None else max(running, maxima[pid])
-        late_ms = self.late_ms
-
-        def route(batches):
-            before = None
-            first = True
-            for pdf in batches:
-                if first and len(pdf):
-                    before = starts.get(int(pdf["_pid"].iloc[0]))
-                    first = False
-                t = pdf["_t"].astype("float64").to_numpy()
-                filled = np.where(np.isnan(t), -np.inf, t)
-                cum = np.maximum.accumulate(filled) if len(filled) else filled
-                prior = np.concatenate([[-np.inf], cum[:-1]]) if len(cum) else cum
-                if before is not None:
-                    prior = np.maximum(prior, float(before))
-                if len(cum):
-                    before = max(before if before is not None else -np.inf, cum[-1])
-                    before = None if before == -np.inf else before
-                has_prior = np.isfinite(prior)
-                lag = np.where(has_prior & ~np.isnan(t), prior - np.nan_to_num(t), np.nan)
-                late = (~np.isnan(t)) & has_prior & (lag > late_ms)
-                out = pdf[STEP_COLUMNS + ["source_file"]].copy()
-                out["lag_ms"] = pd.array(lag, dtype="Float64").round().astype("Int64")
-                out["late"] = late
-                yield out
-
-        routed = tagged.mapInPandas(route, ROUTED)
-        # One write job; on-time and late records land in separate folders
-        # (late=false is the main output, late=true the side output).
-        (routed.write.mode("overwrite").partitionBy("late")
-         .parquet(f"{self.path}/routed/batch_id={int(batch_id)}"))
-        self.store.commit(batch_id, None if running is None else int(running))
+        write_batch_output(batch, f"{self.path}/arrived", batch_id)
 
     def routed(self) -> DataFrame:
-        return read_batch_outputs(self.spark, f"{self.path}/routed", ROUTED)
+        """Every record with its source_file, lag_ms and whether it is late."""
+        rows = (read_batch_outputs(self.spark, f"{self.path}/arrived", ARRIVED)
+                .withColumn("_chunk", F.floor(F.col("row_index") / CHUNK_ROWS)).withColumn("_t", epoch_ms("log_time_out")))
+        place = ["source_path", "_chunk"]
+        # The window over everything sees one row per CHUNK_ROWS records.
+        before = (rows.groupBy(*place).agg(F.max("_t").alias("_max"))
+                  .select(*place, F.max("_max").over(Window.orderBy(*place).rowsBetween(Window.unboundedPreceding, -1)).alias("_before")))
+        within = Window.partitionBy(*place).orderBy("row_index").rowsBetween(Window.unboundedPreceding, -1)
+        lag = F.try_subtract(F.greatest(F.max("_t").over(within), F.col("_before")), F.col("_t"))
+        return (rows.join(before, place).select(*STEP_COLUMNS, "source_file", lag.alias("lag_ms"))
+                .withColumn("late", F.coalesce(F.col("lag_ms") > self.late_ms, F.lit(False))))
 
     def main(self) -> DataFrame:
         """The on-time records."""
@@ -164,15 +106,15 @@ class LateStepRouter:
         return self.routed().where(F.col("late")).select(*STEP_COLUMNS, "lag_ms")
 
 
-def stream_late_steps(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+def stream_late_steps(spark: SparkSession, root: str, path: str | None = None,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the step records and return those routed to the late side output, with lag_ms.
 
-    Files are taken one per micro-batch so arrival order is file order. The
-    on-time records stay in the main output (``late`` false).
+    The on-time records are in the router's main output.
     """
     path = _run_dir(spark, path, "stream-late")
     job = LateStepRouter(spark, path)
-    source = with_source_file(stream_table(spark, root, "step_logs", max_files_per_trigger=1))
+    source = job.placed(stream_table(spark, root, "step_logs", max_files_per_trigger))
     run_available_now(source.writeStream.foreachBatch(job), f"{path}/checkpoint")
     return job.late()
 
@@ -197,8 +139,7 @@ def lateness_by_file(routed: DataFrame) -> DataFrame:
 def stream_late_steps_by_file(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Lateness of the step stream's records per landed file, to choose a grace period.
 
-    Runs the late-record router (one file per micro-batch, so arrival order
-    is file order) and profiles every routed record, on time or late.
+    Runs the late-record router and profiles every record, on time or late.
     """
     path = _run_dir(spark, path, "stream-late-by-file")
     stream_late_steps(spark, root, path)
@@ -341,18 +282,15 @@ def start_step_stream(kind: str, spark: SparkSession, root: str, path: str,
     handler reads the results (``records``, ``late``/``main``, ``counts``,
     ``alerts``, ``sessions``).
     """
-    source = stream_table(spark, root, "step_logs", 1 if kind == "late" else max_files_per_trigger)
-    if kind == "late":
-        source = with_source_file(source)
+    source = stream_table(spark, root, "step_logs", max_files_per_trigger)
     if kind == "dedup":
-        job = FirstArrivals(spark, path)
-        writer = (source.withColumn("seen_at", F.current_timestamp()).groupBy(*STEP_COLUMNS)
-                  .agg(F.min("seen_at").alias("first_seen")).writeStream.outputMode("update"))
-    else:
-        job = {"late": LateStepRouter, "terminal_counts": TerminalCountPartials,
-               "stuck": StuckCallAlerts, "sessions": CallerSessionStream}[kind](spark, path)
-        writer = source.writeStream
-    return start_continuous(writer.foreachBatch(job), f"{path}/checkpoint", processing_time), job
+        job = DistinctSteps(spark, path)
+        return start_continuous(job.writer(source), f"{path}/checkpoint", processing_time), job
+    job = {"late": LateStepRouter, "terminal_counts": TerminalCountPartials,
+           "stuck": StuckCallAlerts, "sessions": CallerSessionStream}[kind](spark, path)
+    if kind == "late":
+        source = job.placed(source)
+    return start_continuous(source.writeStream.foreachBatch(job), f"{path}/checkpoint", processing_time), job
 
 
 # Reference SQL (DuckDB): what each stream holds once drained.

@@ -196,3 +196,25 @@ def test_continuous_streams_process_what_lands(spark, split_steps, tmp_path):
     whole = spark.read.parquet(os.path.join(split_steps, "step_logs.parquet"))
     assert rows_of(job.summary()) == rows_of(call_ops.call_summary(whole))
     assert rows_of(dedup.records()) == rows_of(whole.select(*STEP_COLUMNS).distinct())
+
+
+def test_late_steps_follow_path_order_whatever_landed_first(spark, data_root, tmp_path):
+    full = str(tmp_path / "all")
+    paths = split_table(data_root, "step_logs", full)
+    in_order = rows_of(s_steps.stream_late_steps(spark, full, path=str(tmp_path / "a")))
+    for i, p in enumerate(reversed(paths)):
+        os.utime(p, (time.time() - 500 + i * 10,) * 2)
+    assert in_order and rows_of(s_steps.stream_late_steps(spark, full, path=str(tmp_path / "b"), max_files_per_trigger=3)) == in_order
+
+
+def test_streamed_bulk_load_restarts_without_loading_a_line_twice(spark, data_root, tmp_path):
+    from callscope.streaming.cells import CellTextLoader, stream_bulk_load_cells
+    full, live, state = str(tmp_path / "all"), str(tmp_path / "live"), str(tmp_path / "state")
+    split_table(data_root, "cell_lines", full)
+    stage(full, live, "cell_lines", 2)
+    stream_bulk_load_cells(spark, live, path=state, max_files_per_trigger=1)
+    stage(full, live, "cell_lines", PARTS)
+    out = stream_bulk_load_cells(spark, live, path=state, max_files_per_trigger=1)
+    assert rows_of(out) == rows_of(stream_bulk_load_cells(spark, full, path=str(tmp_path / "once")))
+    rejects = lambda path: rows_of(CellTextLoader(spark, path).rejects())
+    assert rejects(state) == rejects(str(tmp_path / "once"))
