@@ -71,8 +71,21 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(worst + self.bias, -30, 30))))
 
 
-def fit(texts: list[str], labels: list[int], size: int = 4, steps: int = 40, rate: float = 1.0, seed: int = 0) -> ToxicityModel:
-    """Train embeddings of ``size`` numbers and the softmax on texts labelled 0 or 1."""
+def first_guess(split: list[list[str]], labels: np.ndarray, prior: float = 5.0) -> np.ndarray:
+    """Log odds that a text is toxic if it holds an n-gram, against any text; near zero for rare n-grams."""
+    seen = np.zeros((2, BUCKETS))
+    for words, label in zip(split, labels.astype(int)):
+        seen[label, np.unique(subwords(list(set(words)))[0])] += 1
+    share = np.array([[1 - labels.mean()], [labels.mean()]])
+    clean, toxic = np.log(seen / share + prior)
+    return toxic - clean
+
+
+def fit(texts: list[str], labels: list[int], size: int = 4, steps: int = 40, rate: float = 0.3, seed: int = 0) -> ToxicityModel:
+    """Train embeddings of ``size`` numbers and the softmax on texts labelled 0 or 1.
+
+    N-grams start from a first guess by counts, without which a few dozen toxic texts teach little.
+    """
     split = [WORDS.findall(t.lower()) for t in texts]
     labels = np.array([y for y, s in zip(labels, split) if s], float)
     split = [s for s in split if s]
@@ -94,6 +107,8 @@ def fit(texts: list[str], labels: list[int], size: int = 4, steps: int = 40, rat
 
     rng = np.random.default_rng(seed)
     model = {"vectors": rng.normal(0, 0.01, (BUCKETS, size)), "softmax": rng.normal(0, 1, (2, size)), "bias": np.zeros(2)}
+    toward = model["softmax"][1] - model["softmax"][0]
+    model["vectors"] += np.outer(2 * first_guess(split, labels), toward / (toward @ toward))
     speed = {k: np.zeros_like(v) for k, v in model.items()}
     for step in range(1, steps + 1):
         words = np.add.reduceat(model["vectors"][bucket], first_gram, axis=0) / grams[:, None]
