@@ -31,20 +31,33 @@ ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
 MARK = "data-main"  # in labelled pages: "1" starts content, "0" ends it
 NAMES = re.compile(r"[a-z]+")
 COMMENT = re.compile(r"<!--.*?(?:-->|\Z)", re.S)
+LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 
 
 class Page(HTMLParser):
-    """Blocks of a page in document order (parent, features, label) and its text in pieces (block, text)."""
+    """Blocks of a page in document order (parent, features, label) and its text in pieces (block, text).
 
-    def __init__(self, html: str):
+    Only labelled pages are searched for labels: others use the same attribute for scripts.
+    """
+
+    def __init__(self, html: str, labelled: bool = True):
         super().__init__(convert_charrefs=True)
+        self.labelled = labelled
         self.parents, self.names, self.labels, self.pieces = [-1], [{"tag:root"}], [0], []
         self.chars, self.linked = [0], [0]
         self.open: list[tuple[str, int]] = [("", 0)]  # elements and the block each is in
         self.links = self.silent = 0
+        # Python converts no number of thousands of digits; eight without leading zeros are beyond all characters.
+        html = LONG_REFERENCE.sub(lambda m: "&#" + (m[1].lstrip("0")[:8] or "0"), html)
         self.feed(COMMENT.sub("", html))
         self.close()
 
+    def parse_html_declaration(self, i: int) -> int:
+        """Sections <![...]> are comments up to the next >, whatever they name."""
+        if not self.rawdata.startswith("<![", i):
+            return super().parse_html_declaration(i)
+        return self.rawdata.find(">", i) + 1 or len(self.rawdata)
+
     def _end(self, at: int) -> None:
         for tag, _ in self.open[at:]:
             self.links -= tag == "a"
@@ -71,7 +84,7 @@ class Page(HTMLParser):
             known = " ".join(attrs.get(k) or "" for k in ("id", "class", "role", "aria-label")).lower()
             self.parents.append(parent)
             self.names.append({f"tag:{tag}", *(f"name:{n}" for n in NAMES.findall(known))})
-            self.labels.append(int(attrs[MARK]) if attrs.get(MARK) else self.labels[parent])
+            self.labels.append(int(attrs[MARK]) if self.labelled and attrs.get(MARK) else self.labels[parent])
             self.chars.append(0)
             self.linked.append(0)
         self.links += tag == "a"
@@ -211,7 +224,7 @@ def trained(pages: int = 600) -> TreeModel:
 
 def main_texts(htmls: list[str], model: TreeModel) -> list[str]:
     """Each page's content: white space in a block is one blank, and so is what separates blocks."""
-    pages = [Page(h) for h in htmls]
+    pages = [Page(h, labelled=False) for h in htmls]
     if not pages:
         return []
     content, _ = model.marginals(*model.nodes(pages))

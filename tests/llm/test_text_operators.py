@@ -168,6 +168,13 @@ def test_main_text_of_unseen_layouts_and_broken_pages(spark):
     assert ((content >= 0.5) == np.concatenate([p.labels for p in held_out])).mean() > 0.95
 
 
+def test_main_text_of_pages_with_script_loaders_odd_sections_and_long_references():
+    article = "<article><h1>All</h1><p>Alone.</article>"
+    pages = [f'<html><head><script data-main="scripts/main" src="require.js"></script></head><body data-main="app">{article}', f"<![foo]>{article}", f"<![ x>{article}<![",
+             f"<![if !IE]>{article}<![endif]>", f"<article><h1>All</h1><p>Alone.&#{'0' * 5000}65; &#{'9' * 5000};</article>"]
+    assert main_text.main_texts(pages, main_text.trained()) == ["All Alone."] * 4 + ["All Alone.A \ufffd"]
+
+
 @pytest.mark.parametrize("range_bytes", [warc.RANGE_BYTES, 1000])
 def test_archives_round_trip_in_any_ranges(spark, range_bytes):
     noise = "".join(map(chr, rng.choices(range(32, 0x2000), k=3000)))
