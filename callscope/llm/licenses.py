@@ -24,44 +24,59 @@ class Rule(NamedTuple):
     before: str
     after: str
     label: str
-    priority: int  # 1: identifier, 2: name with version, 3: name, 4: informal mention
+    priority: int  # 1: identifier, 2: name with version or the licence's own words, 3: name, 4: informal mention
 
 
 # Phrases that always count: the words before "license", and the label.
 BASE_PHRASES = {"mit": "mit", "apache": "apache", "general public": "gpl"}
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-NEAR_WORDS = 10
+NEAR_WORDS = 18
 
-# Label, words before "license" or "licence", and the versions that exist.
+# SPDX id in lower case without its version, words before "license" or "licence", and the versions that exist.
+# Families without an id of their own, such as bsd, have their usual name.
 NAMES = [
-    ("academic-free", "academic free", "1.1 1.2 2.0 2.1 3.0"), ("apache", "apache(?: software)?", "1.0 1.1 2.0"),
-    ("apple-public-source", "apple public source", "1.0 1.1 1.2 2.0"), ("artistic", "(?:perl )?artistic", "1.0 2.0"),
-    ("beerware", "beer ?ware", ""), ("blue-oak", "blue oak model", "1.0.0"), ("boost", "boost(?: software)?", "1.0"),
-    ("bsd", "bsd(?: style)?", ""), ("bsd-2-clause", "(?:bsd 2 clause|simplified bsd|freebsd|2 clause bsd)", ""),
-    ("bsd-3-clause", "(?:bsd 3 clause|new bsd|modified bsd|revised bsd|3 clause bsd)", ""),
-    ("bsd-4-clause", "(?:bsd 4 clause|original bsd|4 clause bsd)", ""), ("bsd-zero", "(?:zero clause bsd|bsd zero clause)", ""),
+    ("afl", "academic free", "1.1 1.2 2.0 2.1 3.0"), ("apache", "apache(?: software)?", "1.0 1.1 2.0"),
+    ("apsl", "apple public source", "1.0 1.1 1.2 2.0"), ("artistic", "(?:perl )?artistic", "1.0 2.0"),
+    ("beerware", "beer ?ware", ""), ("blueoak", "blue oak model", "1.0.0"), ("bsl", "boost(?: software)?", "1.0"),
+    ("bsd", "bsd(?: style)?", ""), ("bsd-2-clause", "bsd 2 clause|simplified bsd|freebsd|2 clause bsd", ""),
+    ("bsd-3-clause", "bsd 3 clause|new bsd|modified bsd|revised bsd|3 clause bsd|eclipse distribution", ""),
+    ("bsd-4-clause", "bsd 4 clause|original bsd|4 clause bsd", ""), ("0bsd", "zero clause bsd|bsd zero clause|0bsd", ""), ("busl", "business source", "1.1"),
     ("cddl", "common development and distribution", "1.0 1.1"), ("cecill", "cecill(?: free software)?", "1.0 1.1 2.0 2.1"),
-    ("common-public", "common public", "1.0"), ("curl", "curl", ""), ("educational-community", "educational community", "1.0 2.0"),
-    ("eclipse", "eclipse public", "1.0 2.0"), ("eclipse-distribution", "eclipse distribution", "1.0"),
-    ("eupl", "european union public", "1.0 1.1 1.2"), ("freetype", "freetype(?: project)?", ""),
+    ("cpl", "common public", "1.0"), ("curl", "curl", ""), ("ecl", "educational community", "1.0 2.0"),
+    ("epl", "eclipse public|epl", "1.0 2.0"), ("eupl", "european union public", "1.0 1.1 1.2"), ("ftl", "freetype(?: project)?", ""),
     ("gfdl", "(?:gnu )?free documentation", "1.1 1.2 1.3"), ("gpl", "(?:gnu )?general public", "1.0 2.0 3.0"),
     ("agpl", "(?:gnu )?affero general public", "1.0 3.0"), ("lgpl", "(?:gnu )?(?:lesser|library) general public", "2.0 2.1 3.0"),
-    ("historical-permission", "historical permission notice and disclaimer", ""), ("ibm-public", "ibm public", "1.0"),
+    ("hpnd", "historical permission notice and disclaimer", ""), ("ipl", "ibm public", "1.0"),
     ("imagemagick", "imagemagick", ""), ("intel", "intel open source", ""), ("isc", "isc", ""), ("json", "json", ""),
-    ("latex", "latex project public", "1.0 1.1 1.2 1.3"), ("libpng", "(?:lib)?png", "2.0"), ("mit", "(?:the )?mit", ""),
-    ("mit-zero", "mit no attribution", ""), ("mozilla", "mozilla public", "1.0 1.1 2.0"), ("ms-public", "microsoft public", ""),
-    ("ms-reciprocal", "microsoft reciprocal", ""), ("mulan", "mulan permissive software", "1.0 2.0"), ("ncsa", "(?:university of illinois )?ncsa(?: open source)?", ""),
-    ("netscape", "netscape public", "1.0 1.1"), ("odbl", "open database", "1.0"), ("odc-by", "open data commons attribution", "1.0"),
-    ("ofl", "(?:sil )?open font", "1.0 1.1"), ("openldap", "openldap public", "2.7 2.8"), ("open-software", "open software", "1.0 1.1 2.0 2.1 3.0"),
-    ("openssl", "openssl", ""), ("php", "php", "3.0 3.01"), ("postgresql", "postgresql", ""), ("python", "python(?: software foundation)?", "2.0"),
-    ("qpl", "q public", "1.0"), ("ruby", "ruby", ""), ("sleepycat", "sleepycat", ""), ("server-side-public", "server side public", "1.0"),
-    ("universal-permissive", "universal permissive", "1.0"), ("vim", "vim", ""), ("w3c", "w3c(?: software)?(?: notice and)?", ""),
-    ("wtfpl", "do what the fuck you want to public", "2.0"), ("x11", "x11", ""), ("zlib", "zlib(?: libpng)?", ""), ("zope", "zope public", "2.0 2.1"),
+    ("lppl", "latex project public", "1.0 1.1 1.2 1.3a 1.3c"), ("libpng", "(?:lib)?png", "2.0"), ("mit", "(?:the )?mit", ""),
+    ("mit-0", "mit no attribution|mit 0", ""), ("mpl", "mozilla public|mpl", "1.0 1.1 2.0"), ("ms-pl", "microsoft public", ""),
+    ("ms-rl", "microsoft reciprocal", ""), ("mulanpsl", "mulan permissive software", "1.0 2.0"), ("ncsa", "(?:university of illinois )?ncsa(?: open source)?", ""),
+    ("npl", "netscape public", "1.0 1.1"), ("odbl", "(?:open data commons )?open database", "1.0"), ("odc-by", "open data commons attribution", "1.0"),
+    ("ofl", "(?:sil )?open font", "1.0 1.1"), ("oldap", "openldap public", "2.7 2.8"), ("osl", "open software", "1.0 1.1 2.0 2.1 3.0"),
+    ("openssl", "openssl", ""), ("php", "php", "3.0 3.01"), ("postgresql", "postgresql", ""), ("psf", "python software foundation", "2.0"), ("python", "python", "2.0"),
+    ("qpl", "q public", "1.0"), ("ruby", "ruby", ""), ("sleepycat", "sleepycat", ""), ("sspl", "server side public", "1.0"),
+    ("upl", "universal permissive", "1.0"), ("vim", "vim", ""), ("w3c", "w3c(?: software)?(?: notice and)?", ""),
+    ("wtfpl", "do what the fuck you want to public", ""), ("x11", "x11", ""), ("zlib", "zlib(?: libpng)?", ""), ("zpl", "zope public", "1.1 2.0 2.1"),
 ]
-# Short names that stand for a licence without the word.
+# Names of products and companies, which mean a licence only beside that word.
+PRODUCTS = {"curl", "imagemagick", "intel", "json", "openssl", "php", "postgresql", "python", "ruby", "vim", "w3c"}
+# Short names that stand for a licence without the word; those of sports leagues do so only with a version.
 SHORT_NAMES = {"gpl": "1.0 2.0 3.0", "lgpl": "2.0 2.1 3.0", "agpl": "1.0 3.0", "mpl": "1.0 1.1 2.0", "epl": "1.0 2.0", "cddl": "1.0 1.1",
-               "eupl": "1.0 1.1 1.2", "wtfpl": "2.0", "unlicense": ""}
-SHORT_LABELS = {"mpl": "mozilla", "epl": "eclipse"}
+               "eupl": "1.0 1.1 1.2", "wtfpl": "", "unlicense": ""}
+LEAGUES = {"mpl", "epl"}
+# Sentences of the licences themselves, which often stand without a name. The longer ones tell apart what begins alike.
+GRANT = "permission is hereby granted free of charge to any person"
+USE = "permission to use copy modify and(?: or)? distribute this software"
+BODIES = [
+    ("granted", "permission is hereby", "free of charge(?: to any person)?", "mit"),
+    ("obtaining", GRANT, "a copy(?: of this software)?(?: and associated documentation files)?", "mit"),
+    ("obtaining", GRANT, "a copy of this software and associated documentation files the software to deal with", "ncsa"),
+    ("obtaining", GRANT, "a copy of the font software", "ofl"), ("obtaining", f"{GRANT} or organization", "a copy of the software", "bsl-1.0"),
+    ("redistribution", "", "and use(?: of this software)? in source (?:and |or )+binary forms?", "bsd"),
+    ("fee", f"{USE} for any purpose with or without", "is hereby granted provided", "isc"), ("fee", f"{USE} for any purpose with or without", "is hereby granted", "0bsd"),
+    ("fee", f"{USE} and its documentation for any purpose and without", "is hereby granted", "hpnd"),
+    ("misrepresented", "the origin of this software must not be", "", "zlib"), ("unencumbered", "free and", "software released into the public domain", "unlicense"),
+]
 # Creative Commons variants: label, words, initials.
 COMMONS = [("by", "attribution", "by"), ("by-sa", "attribution share ?alike", "by sa"), ("by-nd", "attribution no ?deriv(?:ative)?s?(?: works)?", "by nd"),
            ("by-nc", "attribution non ?commercial", "by nc"), ("by-nc-sa", "attribution non ?commercial share ?alike", "by nc sa"),
@@ -71,25 +86,34 @@ COMMONS = [("by", "attribution", "by"), ("by-sa", "attribution share ?alike", "b
 def rules() -> list[Rule]:
     """All signatures, the more specific ones first."""
     words = lambda version: version.replace(".", " ")
-    out = []
+    number = lambda v: "(?:version |v ?)?" + (words(v).removesuffix(" 0") + "(?: 0)?" if v.endswith(".0") else words(v))
+    under = "under (?:the )?(?:terms of )?(?:the )?"
+    out = [Rule(*body[:3], body[3], 2) for body in BODIES]
     for label, name, versions in NAMES:
+        tag = label.replace("-", " ")
+        either = f"(?:{name}|{tag})"
         for v in versions.split():
-            short = words(v).removesuffix(" 0") + "(?: 0)?" if v.endswith(".0") else words(v)
-            out.append(Rule("license", name, f"(?:version |v ?)?{short}", f"{label}-{v}", 2))
-            out.append(Rule("identifier", "spdx license", f"{label.replace('-', ' ')} {words(v)}", f"{label}-{v}", 1))
-        out.append(Rule("license", name, "", label, 3))
-        out.append(Rule("identifier", "spdx license", label.replace("-", " "), label, 1))
+            out += [Rule("license", f"(?:{name})", f"(?:as published by the free software foundation )?(?:either )?{number(v)}", f"{label}-{v}", 2),
+                    Rule("license", f"{either} {number(v)}", "", f"{label}-{v}", 2),
+                    Rule("licensed", "", f"{under}{either}(?: licen[sc]e)? {number(v)}", f"{label}-{v}", 2),
+                    Rule("identifier", "spdx license", f"{tag} {words(v)}", f"{label}-{v}", 1)]
+        out += [Rule("license", f"(?:{name})", "", label, 3), Rule("identifier", "spdx license", tag, label, 1)]
+        if label not in PRODUCTS:
+            out.append(Rule("licensed", "", f"{under}{either}", label, 3))
     for short, versions in SHORT_NAMES.items():
-        label = SHORT_LABELS.get(short, short)
-        out += [Rule(short, "(?:gnu)?", f"(?:version |v ?)?{words(v).removesuffix(' 0')}(?: 0)?", f"{label}-{v}", 2) for v in versions.split()]
-        out.append(Rule(short, "(?:gnu)?", "", label, 4))
+        for v in versions.split():
+            major, minor = v.split(".")
+            out.append(Rule(short, "(?:gnu)?", number(v), f"{short}-{v}", 2))
+            out += [Rule(f"{short}{mark}{major}", "(?:gnu)?", "(?:0)?" if minor == "0" else minor, f"{short}-{v}", 2) for mark in ("", "v")]
+        if short not in LEAGUES:
+            out.append(Rule(short, "(?:gnu)?", "", short, 4))
     for label, name, initials in COMMONS:
         for v in ("1.0", "2.0", "2.5", "3.0", "4.0"):
             out.append(Rule("cc", "", f"{initials} {words(v)}", f"cc-{label}-{v}", 2))
             out.append(Rule("commons", "creative", f"{name} {words(v)}", f"cc-{label}-{v}", 2))
         out.append(Rule("cc", "", initials, f"cc-{label}", 3))
         out.append(Rule("commons", "creative", name, f"cc-{label}", 3))
-    out += [Rule("cc0", "", "(?:1 0)?", "cc0", 3), Rule("domain", "(?:in|into|to) the public", "", "public-domain", 4),
+    out += [Rule("cc0", "", "1 0", "cc0-1.0", 2), Rule("cc0", "", "", "cc0", 3), Rule("domain", "(?:in|into|to) the public", "", "public-domain", 4),
             Rule("reserved", "all rights", "", "all-rights-reserved", 4), Rule("commons", "creative", "zero", "cc0", 3)]
     return out
 
@@ -100,7 +124,7 @@ def _count(words: Column) -> Column:
 
 
 def find_licenses(docs: DataFrame, signatures: list[Rule] | None = None) -> DataFrame:
-    """Licences named in every whole text of docs(doc_id, text).
+    """Licences named or quoted in every whole text of docs(doc_id, text).
 
     Returns doc_id; n_words; n_base, first_word and last_word: how often the base phrases
     stand there and their smallest and greatest start (words from 0, null without one);
@@ -112,7 +136,7 @@ def find_licenses(docs: DataFrame, signatures: list[Rule] | None = None) -> Data
     signatures = rules() if signatures is None else signatures
     keywords = sorted({r.keyword for r in signatures} | {"license"})
     table = F.array(*(F.struct(*(F.lit(v).alias(k) for k, v in (
-        ("keyword", r.keyword), ("before", rf"(?:^| )({r.before})$"), ("after", rf"^({r.after})(?: |$)"),
+        ("keyword", r.keyword), ("before", rf"(?:^| )({r.before})$"), ("after", rf"^({r.after})(?:(?<![^ ])|(?= )|$)"),
         ("label", r.label), ("priority", r.priority), ("bare", re.fullmatch(r.before, "") is not None)))) for r in signatures))
 
     plain = docs.select("doc_id", F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), BETWEEN_WORDS, " ")).alias("plain"))

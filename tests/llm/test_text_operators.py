@@ -143,6 +143,25 @@ def test_licence_places_and_labels(spark):
     assert [rows[i].n_words for i in (6, 7, 8, 9)] == [0, 0, 0, 1]
 
 
+def test_licence_bodies_tags_and_joined_versions(spark):
+    grant = "Permission is hereby granted, free of charge, to any person"
+    files = 'obtaining a copy of this software and associated documentation files (the "Software"), to deal'
+    use = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+    cases = {
+        f"{grant} {files} in the Software without restriction": "mit", f"{grant} {files} with the Software without restriction": "ncsa",
+        f"{grant} or organization obtaining a copy of the software and": "bsl-1.0", f"{grant} obtaining a copy of the Font Software, to use": "ofl",
+        "(c) A. All rights reserved. Redistribution and use in source and binary forms, with or without": "all-rights-reserved,bsd",
+        f"{use}, provided that the above": "isc", f"{use}. THE SOFTWARE": "0bsd",
+        "It is licensed under MIT, as ever": "mit", "licensed under the BSD 3-Clause license here": "bsd-3-clause", "licensed under MPL-2.0 or later": "mpl-2.0",
+        "licensed under the Mozilla Public License, v. 2.0. See": "mpl-2.0", "the Zope Public License 2.1 applies": "zpl-2.1", "licensed under Intel patents": "",
+        "GPLv3": "gpl-3.0", "is GPLv2+ code": "gpl-2.0", "is LGPLv2.1 code": "lgpl-2.1", "the GNU GPL is free": "gpl", "see the zlib license for more": "zlib", "the EPL season": "",
+        **{f"/* SPDX-License-Identifier: {tag} */ int x": tag.lower() for tag in (
+            "AFL-3.0", "BSL-1.0", "ZPL-2.1", "MIT-0", "MIT", "0BSD", "MPL-2.0", "EPL-2.0", "MS-PL", "LPPL-1.3c", "Apache-2.0", "GPL-2.0", "CC0-1.0", "CC-BY-SA-4.0", "Unlicense", "Python-2.0")},
+    }
+    rows = {r.doc_id: r.labels for r in licenses.find_licenses(documents(spark, list(cases))).collect()}
+    assert {text: rows[i] for i, text in enumerate(cases)} == cases
+
+
 def test_leaks_are_found_changed_or_not_and_nothing_else(spark):
     items = [prose(40), prose(30), prose(60), "two words", None, ""]
     edited = items[2].split()
