@@ -13,6 +13,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from html import unescape
 from html.parser import HTMLParser
 
 import numpy as np
@@ -30,7 +31,9 @@ ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
             "thead": {"tbody", "tfoot"}, "tbody": {"tbody", "tfoot"}, "option": {"option", "optgroup"}, "head": {"body"}}
 MARK = "data-main"  # in labelled pages: "1" starts content, "0" ends it
 NAMES = re.compile(r"[a-z]+")
-COMMENT = re.compile(r"<!--.*?(?:-->|\Z)", re.S)
+COMMENT = re.compile(r"<!--(?:-?>|.*?(?:--!?>|\Z))", re.S)
+# In a script, "<!--" followed by "<script" makes the next "</script" a part of it.
+SCRIPT_PARTS = re.compile(r"<!--(?:-?>)?|-->|<(/?)script(?=[\s/>])", re.I)
 LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 
 
@@ -40,16 +43,19 @@ class Page(HTMLParser):
     Only labelled pages are searched for labels: others use the same attribute for scripts.
     """
 
+    CDATA_CONTENT_ELEMENTS = ("script", "style", "title", "textarea", "iframe", "noscript")  # these hold no tags or comments
+
     def __init__(self, html: str, labelled: bool = True):
         super().__init__(convert_charrefs=True)
         self.labelled = labelled
+        self.unended: set[str] = set()  # elements without an end tag in the rest of the page
         self.parents, self.names, self.labels, self.pieces = [-1], [{"tag:root"}], [0], []
         self.chars, self.linked = [0], [0]
         self.open: list[tuple[str, int]] = [("", 0)]  # elements and the block each is in
         self.links = self.silent = 0
         # Python converts no number of thousands of digits; eight without leading zeros are beyond all characters.
         html = LONG_REFERENCE.sub(lambda m: "&#" + (m[1].lstrip("0")[:8] or "0"), html)
-        self.feed(COMMENT.sub("", html))
+        self.feed(html)
         self.close()
 
     def parse_html_declaration(self, i: int) -> int:
@@ -58,6 +64,44 @@ class Page(HTMLParser):
             return super().parse_html_declaration(i)
         return self.rawdata.find(">", i) + 1 or len(self.rawdata)
 
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        return COMMENT.match(self.rawdata, i).end()
+
+    def parse_starttag(self, i: int) -> int:
+        """Pass over the content of elements without markup; only that of a textarea is text."""
+        start, tag = super().parse_starttag(i), self.cdata_elem
+        if not tag:
+            return start
+        self.clear_cdata_mode()
+        end = self._content_end(tag, start)
+        if end < 0:  # a script or style goes on to the end of the page; the others are read as if they held markup
+            return len(self.rawdata) if tag in ("script", "style") else start
+        if tag == "textarea":
+            self.handle_data(unescape(self.rawdata[start:end]))
+        return end
+
+    def _content_end(self, tag: str, start: int) -> int:
+        """Where the end tag stands, or -1."""
+        if tag == "script" and "<!--" not in self.unended:
+            commented = nested = False
+            for part in SCRIPT_PARTS.finditer(self.rawdata, start):
+                if part[1] is None:
+                    commented = part[0] == "<!--"
+                    nested &= commented
+                elif not part[1]:
+                    nested = commented
+                elif nested:
+                    nested = False
+                else:
+                    return part.start()
+            self.unended.add("<!--")  # a comment left open: from here on, the first end tag counts
+        if tag in self.unended:
+            return -1
+        end = re.compile(rf"</{tag}(?=[\s/>])", re.I).search(self.rawdata, start)
+        if not end:
+            self.unended.add(tag)
+        return end.start() if end else -1
+
     def _end(self, at: int) -> None:
         for tag, _ in self.open[at:]:
             self.links -= tag == "a"

@@ -194,6 +194,15 @@ def test_main_text_of_pages_with_script_loaders_odd_sections_and_long_references
     assert main_text.main_texts(pages, main_text.trained()) == ["All Alone."] * 4 + ["All Alone.A \ufffd"]
 
 
+def test_main_text_beside_comments_and_what_only_looks_like_them():
+    article = "<article><h1>All</h1><p>Alone.</article>"
+    before = ['<script>if(s.indexOf("<!--")>0)x()</script>', "<!-->", "<!--->", "<!-- a --!>", "<!-- <p>no</p> -- > -->", "<title>The <!-- mark</title>", "<style>/* <!-- */</style>",
+              "<noscript><!-- </noscript>", '<div title="<!--"></div>', "<script><!--\nwrite('<script src=x></script>no'); //--></script>", '<script>s = "<!--<script>"</script>']
+    pages = [f"{b}{article}{end}" for b in before for end in ("", "<!-- end -->", "<!-- end <p>no", "<script>no")]
+    assert main_text.main_texts(pages, main_text.trained()) == ["All Alone."] * len(pages)
+    assert main_text.main_texts(["<article><p>One <textarea>a &lt; <!-- b</textarea> two</article>"], main_text.trained()) == ["One a < <!-- b two"]
+
+
 @pytest.mark.parametrize("range_bytes", [warc.RANGE_BYTES, 1000])
 def test_archives_round_trip_in_any_ranges(spark, range_bytes):
     noise = "".join(map(chr, rng.choices(range(32, 0x2000), k=3000)))
