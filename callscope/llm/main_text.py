@@ -28,7 +28,8 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "dat
 SILENT = {"head", "title", "script", "style", "noscript", "template", "iframe", "object", "svg", "math", "canvas", "audio", "video"}
 # An element of the first kind ends when one of the second starts inside its parent.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"}, "td": {"td", "th", "tr", "tbody", "tfoot"}, "th": {"td", "th", "tr", "tbody", "tfoot"},
-            "thead": {"tbody", "tfoot"}, "tbody": {"tbody", "tfoot"}, "option": {"option", "optgroup"}, "head": {"body"}}
+            "thead": {"tbody", "tfoot"}, "tbody": {"tbody", "tfoot"}, "option": {"option", "optgroup"}}
+IN_HEAD = {"title", "meta", "link", "base", "style", "script", "noscript", "template"}  # all else ends an open head
 MARK = "data-main"  # in labelled pages: "1" starts content, "0" ends it
 NAMES = re.compile(r"[a-z]+")
 COMMENT = re.compile(r"<!--(?:-?>|.*?(?:--!?>|\Z))", re.S)
@@ -109,6 +110,8 @@ class Page(HTMLParser):
         del self.open[at:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self._end(len(self.open) - 1)
         if tag not in INLINE:
             self.pieces.append((-1, " "))
             if tag in VOID:
@@ -148,6 +151,8 @@ class Page(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and data.strip():
+            self._end(len(self.open) - 1)
         if not self.silent:
             block = self.open[-1][1]
             self.pieces.append((block, data))

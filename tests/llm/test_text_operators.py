@@ -203,6 +203,15 @@ def test_main_text_beside_comments_and_what_only_looks_like_them():
     assert main_text.main_texts(["<article><p>One <textarea>a &lt; <!-- b</textarea> two</article>"], main_text.trained()) == ["One a < <!-- b two"]
 
 
+def test_main_text_of_pages_that_leave_their_head_open():
+    head = "<head>\n<meta charset=utf-8><title>t</title><link href=x><style>p {}</style><noscript><p>no</noscript>\n"
+    article = "<article><h1>All</h1><p>Alone.</article>"
+    pages = [f"{html}{head}{body}{article}" for html in ("", "<html>") for body in ("", "<body>", "</head>", "</head><body>", "<img src=x>")]
+    assert main_text.main_texts(pages, main_text.trained()) == ["All Alone."] * len(pages)
+    shown = ["".join(text for block, text in main_text.Page(head + body).pieces if block >= 0).strip() for body in ("Only text", "<b>Only</b> text")]
+    assert shown == ["Only text"] * 2
+
+
 @pytest.mark.parametrize("range_bytes", [warc.RANGE_BYTES, 1000])
 def test_archives_round_trip_in_any_ranges(spark, range_bytes):
     noise = "".join(map(chr, rng.choices(range(32, 0x2000), k=3000)))
