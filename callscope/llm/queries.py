@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscope.llm import bpe, decontaminate, licenses, main_text, personal_data, pivots, quality, simhash, toxicity, warc
+from callscope.llm import bpe, decontaminate, licenses, main_text, personal_data, pivots, prefix_bpe, quality, simhash, toxicity, warc
 from callscope.llm.staging import read
 from callscope.session import new_run_dir
 
@@ -76,3 +76,8 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Every page archived in WARC files, as read back from them."""
     found = warc.round_trip(read(spark, root, "pages"), new_run_dir(spark, "warc"))
     return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def multilingual_bpe_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Token count and digests of the ids and the decoded bytes of every document, for a vocabulary of many languages."""
+    return prefix_bpe.encode(read(spark, root, "documents"), prefix_bpe.read_ranks(), with_ids=False)
