@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscope.llm import bpe, decontaminate, licenses, main_text, personal_data, pivots, prefix_bpe, quality, simhash, toxicity, warc
+from callscope.llm import bpe, decontaminate, licenses, main_text, merkle, personal_data, pivots, prefix_bpe, quality, simhash, toxicity, warc
 from callscope.llm.staging import read
 from callscope.session import new_run_dir
 
@@ -81,3 +81,16 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 def multilingual_bpe_digests(spark: SparkSession, root: str) -> DataFrame:
     """Token count and digests of the ids and the decoded bytes of every document, for a vocabulary of many languages."""
     return prefix_bpe.encode(read(spark, root, "documents"), prefix_bpe.read_ranks(), with_ids=False)
+
+
+def document_proofs(spark: SparkSession, root: str) -> DataFrame:
+    """Merkle proof of every document, tried on a copy in which every fifth one or so has lost its capitals."""
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    changed = F.expr("crc32(cast(cast(doc_id AS string) AS binary)) % 5 = 0")
+    digest = lambda text: merkle.leaf_digest("doc_id", "source", "lang", "n_chars", text)
+    leaves = read(spark, root, "documents").select("doc_id", "source", digest("text").alias("leaf"), F.when(
+        changed, digest(F.translate("text", upper, upper.lower()))).alias("changed_leaf"))
+    folded = merkle.folded(F.coalesce("changed_leaf", "leaf"))
+    return (merkle.manifest(leaves, "source", "doc_id")
+            .select("doc_id", "leaf", "subroot", "root", merkle.proof_digest().alias("proof_sha256"), folded.alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
