@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscope.llm import bpe, decontaminate, licenses, main_text, merkle, personal_data, pivots, prefix_bpe, quality, simhash, toxicity, warc
+from callscope.llm import bpe, decontaminate, licenses, main_text, merkle, personal_data, phrases, pivots, prefix_bpe, quality, simhash, toxicity, warc
 from callscope.llm.staging import read
 from callscope.session import new_run_dir
 
@@ -94,3 +94,8 @@ def document_proofs(spark: SparkSession, root: str) -> DataFrame:
     return (merkle.manifest(leaves, "source", "doc_id")
             .select("doc_id", "leaf", "subroot", "root", merkle.proof_digest().alias("proof_sha256"), folded.alias("folded_root"))
             .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words occur together most and apart least."""
+    return phrases.collocations(read(spark, root, "documents"))
