@@ -7,14 +7,16 @@ and all but the first word) were. If a border phrase turns out frequent, the sam
 it, and a further pass counts it and the border it adds, until nothing new is found. So the
 result is exact, whatever the sample held.
 
-What has been proposed is kept as a bit filter of fixed size. It may take a few phrases for
+What has been proposed is kept in bit filters of limited size. They may take a few phrases for
 proposed that are not; these are counted too, and do no harm. Border phrases are counted by
 a hash, which can only make a count too high; what passes is counted by its text next.
 """
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +32,10 @@ LONGEST = 4  # words
 SAMPLE = 8  # one document in so many proposes phrases
 SAMPLE_COUNT = 2  # from so many occurrences in the sample on
 FILTER_BITS = 27  # as a power of two
-BLOCK_WORDS = 4_000_000
-LONG_TEXT = 4_000_000  # bytes
+BLOCK_CHARS = 20_000_000
 BREAK = b"\xff"  # no byte of UTF-8 text
-BREAKS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", BREAK * 10)
+# Capitals in lower case, tabs as blanks, and all that ends a piece as breaks.
+BYTES = bytes.maketrans(string.ascii_uppercase.encode() + b"\t.,;:!?\n\x0b\x0c\r", string.ascii_lowercase.encode() + b" " + BREAK * 10)
 COUNTED = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("hash", pa.int64()), ("count", pa.int64())])
 
 
@@ -42,102 +44,116 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-class PhraseFilter:
-    """A set of phrase hashes in a fixed number of bits, two for each; it may hold a few more than were added."""
-
-    def __init__(self, bits: np.ndarray | None = None):
-        self.bits = np.zeros(1 << FILTER_BITS - 3, np.uint8) if bits is None else bits
-
-    def holds(self, h: np.ndarray) -> np.ndarray:
-        first, second = h >> np.uint64(64 - FILTER_BITS), h >> np.uint64(64 - 2 * FILTER_BITS) & np.uint64((1 << FILTER_BITS) - 1)
-        bit = lambda at: self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1
-        return (bit(first) & bit(second)).astype(bool)
-
-    def with_hashes(self, hashes: DataFrame) -> PhraseFilter:
-        """This filter and the hashes of a table, of which at most the filter's own size reaches the driver."""
-        places = F.array(F.shiftrightunsigned("hash", 64 - FILTER_BITS), F.shiftrightunsigned("hash", 64 - 2 * FILTER_BITS).bitwiseAND((1 << FILTER_BITS) - 1))
-        maps = (hashes.select(F.explode(places).alias("at")).groupBy(F.shiftright("at", 15).alias("part"))
-                .agg(F.bitmap_construct_agg(F.col("at").bitwiseAND((1 << 15) - 1)).alias("bits")).toArrow())
-        bits = self.bits.copy().reshape(-1, 1 << 12)
-        for part, found in zip(maps.column("part").to_pylist(), maps.column("bits")):
-            bits[part] |= np.frombuffer(found.as_buffer(), np.uint8)
-        return PhraseFilter(bits.ravel())
-
-
-class Codes(dict):
-    """Numbers for words, in the order in which they are first asked for; 0 is a break."""
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = code = len(self)
-        return code
-
-
-def word_codes(text: str, codes: Codes) -> Iterator[np.ndarray]:
-    """The words of a text as numbers, with breaks between its pieces and at its end. A long text comes in several parts."""
-    data, start = text.encode().lower().translate(BREAKS), 0
-    while start < len(data):
-        end = data.find(BREAK, start + LONG_TEXT)
-        end = len(data) if end < 0 else end
-        words = data[start:end].replace(BREAK, b" \xff ").split()
-        yield np.fromiter(map(codes.__getitem__, words), np.int32, len(words))
-        start = end
-    yield np.zeros(1, np.int32)
-
-
-def count_block(lang: str, codes: Codes, text: np.ndarray, before: PhraseFilter | None, now: PhraseFilter, texts: bool) -> Iterator[pa.RecordBatch]:
-    """Counts of the phrases in ``now``, by their text, and of its border, by hash.
-
-    Leaves out what a pass with the filter ``before`` counted. Without ``texts``, only the border counts.
+def held(filters: list[np.ndarray], h: np.ndarray) -> np.ndarray:
+    """Which phrase hashes some filter holds. A filter has two bits for each hash that was added."""
+    found = np.zeros(len(h), bool)
+    for bits in filters:
+        size = np.uint64(len(bits).bit_length() + 2)
+        bit = lambda at: bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1
+        first, second = h >> np.uint64(64) - size, (h << size) >> np.uint64(64) - size
+        found |= (bit(first) & bit(second)).astype(bool)
+    return found
+
+
+def filter_of(hashes: DataFrame) -> np.ndarray:
+    """A filter that holds the column ``hash``, of 32 bits for each row but no more than 2 ** FILTER_BITS."""
+    size = min(max((32 * hashes.count()).bit_length(), 15), FILTER_BITS)
+    places = F.array(F.shiftrightunsigned("hash", 64 - size), F.shiftrightunsigned(F.shiftleft("hash", size), 64 - size))
+    maps = (hashes.select(F.explode(places).alias("at")).groupBy(F.shiftright("at", 15).alias("part"))
+            .agg(F.bitmap_construct_agg(F.col("at").bitwiseAND((1 << 15) - 1)).alias("bits")).toArrow())
+    bits = np.zeros((1 << size - 15, 1 << 12), np.uint8)
+    for part, found in zip(maps.column("part").to_pylist(), maps.column("bits")):
+        bits[part] = np.frombuffer(found.as_buffer(), np.uint8)
+    return bits.ravel()
+
+
+@dataclass
+class Pass:
+    """What a pass over the documents counts: the phrases in ``now`` and its border, less what the pass with ``before`` counted."""
+
+    number: int
+    before: list[np.ndarray]
+    now: list[np.ndarray]
+    least: int
+    border_only: bool = False
+
+
+def split_words(texts: list[str]) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """All words of texts as numbers, the words with these numbers, and whether each is followed by one of the same piece."""
+    data = np.frombuffer(BREAK.join([b"", *(t.encode().translate(BYTES) for t in texts), b""]), np.uint8)
+    breaks = data == BREAK[0]
+    inside = ~(breaks | (data == 0x20))
+    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+    starts, ends = edges[::2], edges[1::2]
+    offsets = np.r_[0, np.cumsum(ends - starts)]
+    words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[inside])]).dictionary_encode()
+    piece = np.cumsum(breaks, dtype=np.int32)[starts]
+    return words.indices.to_numpy(), words.dictionary, np.r_[piece[1:] == piece[:-1], False][:len(starts)]
+
+
+def count_block(lang: str, texts: list[str], step: Pass) -> Iterator[pa.RecordBatch]:
+    """Counts of phrases in some texts of a lang: the known ones by their text and the border by hash.
+
+    From the second pass on there is little border left, and it comes with text and hash.
     """
-    words, seed = pa.array(codes, pa.binary()), xxhash.xxh64_intdigest(lang.encode())
-    of_word = np.array([xxhash.xxh64_intdigest(w, seed) for w in codes], np.uint64)
-    first, counts, hashes = np.arange(len(codes)), np.bincount(text, minlength=len(codes)), of_word
-    counts[0] = 0
-    settled = np.full(len(codes), before is not None)  # both parts were known in the pass before
-    spelled = lambda at, size: (pc.binary_join_element_wise(*(words.take(pa.array(text[at + k])) for k in range(size)), b" ") if size > 1 else words.take(pa.array(at))).cast(pa.string())
-
-    def batch(phrases: pa.Array | None, h: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-        langs = pa.nulls(len(n), pa.string()) if phrases is None else pa.array([lang] * len(n), pa.string())
-        return pa.RecordBatch.from_arrays([langs, pa.nulls(len(n), pa.string()) if phrases is None else phrases, pa.array(h.view(np.int64)), pa.array(n, pa.int64())], schema=COUNTED)
-
-    if texts and before is None:
-        yield batch(pa.array([""]), np.zeros(1, np.uint64), np.array([counts.sum()]))
-    at, which = np.flatnonzero(text), text[text > 0]
+    codes, words, follows = split_words(texts)
+    if not len(codes):
+        return
+    seed = xxhash.xxh64_intdigest(lang.encode())
+    of_word = np.array([xxhash.xxh64_intdigest(w, seed) for w in words.to_pylist()], np.uint64)
+
+    def rows(counts: np.ndarray, phrases: pa.Array | None = None, hashes: np.ndarray | None = None) -> pa.RecordBatch:
+        none = pa.nulls(len(counts), pa.string())
+        return pa.RecordBatch.from_arrays([none if phrases is None else pa.array([lang] * len(counts)), none if phrases is None else phrases,
+                                           pa.nulls(len(counts), pa.int64()) if hashes is None else pa.array(hashes.view(np.int64)), pa.array(counts, pa.int64())], schema=COUNTED)
+
+    def spelled(at: np.ndarray, size: int, hashes: np.ndarray | None = None) -> pa.RecordBatch:
+        """Counts of the phrases of ``size`` words that start at the given places."""
+        same = codes[at].astype(np.int64)
+        for k in range(1, size):
+            same = np.unique(same * len(words) + codes[at + k], return_inverse=True)[1]
+        _, some, counts = np.unique(same, return_index=True, return_counts=True)
+        parts = [words.take(pa.array(codes[at[some] + k])) for k in range(size)]
+        phrases = pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.large_binary())) if size > 1 else parts[0]
+        return rows(counts, phrases.cast(pa.large_string()).cast(pa.string()), None if hashes is None else hashes[some])
+
+    if step.number == 1 and not step.border_only:
+        yield rows(np.array([len(codes)]), pa.array([""]))
+    at, hashes, settled = np.arange(len(codes)), of_word[codes], np.full(len(codes), step.number > 1)
+    known = held(step.now, of_word)[codes]
     for size in range(1, LONGEST + 1):
-        known = now.holds(hashes) & (counts > 0)
-        old = known & settled & (before.holds(hashes) if before else False)
-        new = np.flatnonzero(known & ~old)
-        if texts and len(new):
-            yield batch(spelled(first[new], size), hashes[new], counts[new])
-        border = np.flatnonzero(~known & ~settled & (counts > 0))
-        if len(border):
-            yield batch(None, hashes[border], counts[border])
-        if size == LONGEST:
-            break
-        # Phrases one word longer, where both parts are known.
-        place = np.full(len(text) + 1, -1, np.int64)
-        keep = known[which]
-        place[at[keep]] = which[keep]
-        at = np.flatnonzero((place[:-1] >= 0) & (place[1:] >= 0))
-        left, right = place[at], place[at + 1]
-        _, some, which, counts = np.unique(left * len(known) + right, return_index=True, return_inverse=True, return_counts=True)
-        first, settled = at[some], old[left[some]] & old[right[some]]
-        hashes = mixed(hashes[left[some]] * np.uint64(3) + of_word[text[first + size]])
-
-
-def count_phrases(docs: DataFrame, before: PhraseFilter | None, now: PhraseFilter, texts: bool) -> DataFrame:
-    """One pass over docs(lang, text): lang and phrase (null for border phrases), hash and count."""
-    broadcast = docs.sparkSession.sparkContext.broadcast((before and before.bits, now.bits))
+        known = held(step.now, hashes) if size > 1 else known
+        old = known & settled
+        old[old] = held(step.before, hashes[old])
+        new = known & ~old & ~(settled & (step.number > 2))
+        if new.any() and not step.border_only:
+            yield spelled(at[new], size)
+        border = ~known & ~settled
+        if border.any() and step.number > 1 and not step.border_only:
+            yield spelled(at[border], size, hashes[border])
+        elif border.any():
+            found = np.sort(hashes[border])
+            first = np.flatnonzero(np.r_[True, found[1:] != found[:-1]])
+            yield rows(np.diff(np.r_[first, len(found)]), hashes=found[first])
+        if size < LONGEST:  # go on where both parts of a longer phrase are known
+            all_known, all_old, all_hashes = np.zeros(len(codes) + 1, bool), np.zeros(len(codes) + 1, bool), np.zeros(len(codes), np.uint64)
+            all_known[at], all_old[at], all_hashes[at] = known, old, hashes
+            at = np.flatnonzero(all_known[:-1] & all_known[1:] & follows)
+            settled = all_old[at] & all_old[at + 1]
+            hashes = mixed(all_hashes[at] * np.uint64(3) + of_word[codes[at + size]])
+
+
+def count_phrases(docs: DataFrame, step: Pass) -> DataFrame:
+    """One pass over docs(lang, text): lang, phrase and hash (see count_block) and count, computed once."""
+    sent = docs.sparkSession.sparkContext.broadcast(step)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        old, new = broadcast.value
-        old, new = None if old is None else PhraseFilter(old), PhraseFilter(new)
-        waiting: dict[str, tuple[Codes, list[np.ndarray]]] = {}
-        held = 0
+        waiting: dict[str, list[str]] = {}
+        ready = 0
 
         def counted() -> Iterator[pa.RecordBatch]:
-            for lang, (codes, parts) in waiting.items():
-                for found in count_block(lang, codes, np.concatenate(parts), old, new, texts):
+            for lang, texts in waiting.items():
+                for found in count_block(lang, texts, sent.value):
                     yield from slices(found, 100_000)
             waiting.clear()
 
@@ -145,34 +161,43 @@ def count_phrases(docs: DataFrame, before: PhraseFilter | None, now: PhraseFilte
             for rows in slices(batch, 200):
                 for lang, text in zip(rows.column("lang").to_pylist(), rows.column("text").to_pylist()):
                     if text:
-                        codes, parts = waiting.setdefault(lang, (Codes({BREAK: 0}), []))
-                        for part in word_codes(text, codes):
-                            parts.append(part)
-                            held += len(part)
-                    if held >= BLOCK_WORDS:
+                        waiting.setdefault(lang, []).append(text)
+                        ready += len(text)
+                    if ready >= BLOCK_CHARS:
                         yield from counted()
-                        held = 0
+                        ready = 0
         yield from counted()
 
+    least = F.col("count") >= step.least
     found = docs.select("lang", "text").mapInArrow(run, "lang string, phrase string, hash long, count long")
-    return found.groupBy("hash", "lang", "phrase").agg(F.sum("count").alias("count"))
+    found = durable(found.groupBy("hash", "lang", "phrase").agg(F.sum("count").alias("count")).where(least | (F.col("phrase") == "")))
+    sent.destroy()
+    return found
+
+
+def proposals(sample: DataFrame) -> list[np.ndarray]:
+    """Filters with the phrases that occur SAMPLE_COUNT times in a sample, one for each number of words."""
+    filters: list[np.ndarray] = []
+    for _ in range(LONGEST):
+        filters.append(filter_of(count_phrases(sample, Pass(1, [], filters, SAMPLE_COUNT, border_only=True))))
+    return filters
 
 
-def mine(docs: DataFrame, least: int, proposed: PhraseFilter, texts: bool = True) -> tuple[DataFrame | None, PhraseFilter]:
-    """All phrases of up to LONGEST words that occur at least ``least`` times in docs(lang, text), with exact counts.
+def frequent_phrases(docs: DataFrame, least: int, proposed: list[np.ndarray]) -> DataFrame:
+    """(lang, phrase, count) of all phrases of up to LONGEST words that occur at least ``least`` times in docs(lang, text).
 
-    Passes over the documents until no border phrase is frequent. Returns the counts (lang,
-    phrase, count; the phrase "" counts all words) and the filter that has come to hold them.
+    The phrase "" counts all words. Passes over the documents until no border phrase is
+    frequent that could be part of a longer one.
     """
-    before, now, frequent = None, proposed, None
+    step, frequent = Pass(1, [], proposed, least), None
     while True:
-        counts = durable(count_phrases(docs, before, now, texts).where((F.col("count") >= least) | (F.col("phrase") == "")))
+        counts = count_phrases(docs, step)
         spelled = counts.where("phrase IS NOT NULL").select("lang", "phrase", "count")
         frequent = spelled if frequent is None else frequent.union(spelled)
-        missed = counts.where("phrase IS NULL").select("hash")
+        missed = counts.where(F.col("hash").isNotNull() & (F.col("phrase").isNull() | (F.size(F.split("phrase", " ")) < LONGEST)))
         if missed.isEmpty():
-            return frequent, now
-        before, now = now, now.with_hashes(missed)
+            return frequent
+        step = Pass(step.number + 1, step.now, [*step.now, filter_of(missed)], least)
 
 
 def collocations(docs: DataFrame, least: int = 30, top: int = 2000, covered: int = 80) -> DataFrame:
@@ -190,8 +215,7 @@ def collocations(docs: DataFrame, least: int = 30, top: int = 2000, covered: int
     """
     texts = docs.select("doc_id", F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE)) == 0)
-    _, proposed = mine(sample, SAMPLE_COUNT, PhraseFilter(), texts=False)
-    counts, _ = mine(texts, least, proposed)
+    counts = frequent_phrases(texts, least, proposals(sample))
     counts = durable(counts.withColumn("words", F.split("phrase", " ")))
     phrases = counts.where("phrase != ''")
     longer = phrases.where("size(words) > 1")
