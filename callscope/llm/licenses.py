@@ -93,11 +93,11 @@ def rules() -> list[Rule]:
         tag = label.replace("-", " ")
         either = f"(?:{name}|{tag})"
         for v in versions.split():
-            out += [Rule("license", f"(?:{name})", f"(?:as published by the free software foundation )?(?:either )?{number(v)}", f"{label}-{v}", 2),
+            out += [Rule("license", either, f"(?:as published by the free software foundation )?(?:either )?{number(v)}", f"{label}-{v}", 2),
                     Rule("license", f"{either} {number(v)}", "", f"{label}-{v}", 2),
                     Rule("licensed", "", f"{under}{either}(?: licen[sc]e)? {number(v)}", f"{label}-{v}", 2),
                     Rule("identifier", "spdx license", f"{tag} {words(v)}", f"{label}-{v}", 1)]
-        out += [Rule("license", f"(?:{name})", "", label, 3), Rule("identifier", "spdx license", tag, label, 1)]
+        out += [Rule("license", either, "", label, 3), Rule("identifier", "spdx license", tag, label, 1)]
         if label not in PRODUCTS:
             out.append(Rule("licensed", "", f"{under}{either}", label, 3))
     for short, versions in SHORT_NAMES.items():
@@ -170,19 +170,25 @@ def find_licenses(docs: DataFrame, signatures: list[Rule] | None = None) -> Data
 
     anchors = F.filter(positions, lambda i: word(i).isin(*keywords, "licence"))
     found = F.array_sort(F.flatten(F.transform(anchors, detections)))
-    start = F.struct(F.lit(-1).cast("long").alias("reach"), F.lit(9).alias("priority"), F.lit(9).alias("best"),
-                     F.array().cast("array<string>").alias("labels"))
+    none = F.array().cast("array<string>")
+    nothing = F.struct(F.lit(-1).cast("long").alias("reach"), F.lit(9).alias("priority"), F.lit("").alias("label"))
+    start = F.struct(nothing.alias("last"), F.lit(9).alias("best"), none.alias("labels"))
+
+    def settled(kept: Column) -> Column:
+        """The state with its last detection among the labels."""
+        return F.struct(nothing.alias("last"), F.least(kept.best, kept["last"].priority).alias("best"),
+                        F.when(kept["last"].priority == 9, kept.labels).otherwise(F.array_union(kept.labels, F.array(kept["last"].label))).alias("labels"))
 
     def resolve(kept: Column, hit: Column) -> Column:
-        """Drop what lies inside a detection, or overlaps one of better priority."""
-        loses = (-hit.end <= kept.reach) | ((hit.start <= kept.reach) & (hit.priority > kept.priority))
-        return F.when(loses, kept).otherwise(F.struct(
-            (-hit.end).alias("reach"), hit.priority.alias("priority"), F.least(kept.best, hit.priority).alias("best"),
-            F.array_union(kept.labels, F.array(hit.label)).alias("labels")))
+        """Drop what lies inside the last detection; of two that overlap, keep the one of better priority."""
+        last, own = kept["last"], F.struct((-hit.end).alias("reach"), hit.priority.alias("priority"), hit.label.alias("label"))
+        apart, loses = hit.start > last.reach, (-hit.end <= last.reach) | (hit.priority >= last.priority)
+        before = settled(kept)
+        return (F.when(apart, F.struct(own.alias("last"), before.best.alias("best"), before.labels.alias("labels")))
+                .when(loses, kept).otherwise(F.struct(own.alias("last"), kept.best.alias("best"), kept.labels.alias("labels"))))
 
     out = plain.select("doc_id", "n_words", F.when(words.isNotNull(), base).alias("base"),
-                       F.when(words.isNotNull(), F.aggregate(found, start, resolve)).alias("found"))
-    none = F.array().cast("array<string>")
+                       F.when(words.isNotNull(), F.aggregate(found, start, resolve, settled)).alias("found"))
     places = F.col("base.at")
     base_labels = F.coalesce(F.array_distinct("base.label"), none)
     best = F.least(F.coalesce("found.best", F.lit(9)), F.when(F.size("base") > 0, 3).otherwise(9))

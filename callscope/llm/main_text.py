@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -23,9 +24,13 @@ from pyspark.sql import DataFrame
 from callscope.llm.bpe import slices
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
+BREAKING = {"br", "hr"}  # the other void elements stand inside a word as well
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark",
-          "nobr", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var"}
-SILENT = {"head", "title", "script", "style", "noscript", "template", "iframe", "object", "svg", "math", "canvas", "audio", "video"}
+          "nobr", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var",
+          # Formulas. Their annotations repeat them in another notation.
+          "math", "semantics", "annotation", "mrow", "mi", "mn", "mo", "ms", "mtext", "mspace", "mstyle", "merror", "mpadded", "mphantom", "mfrac", "msqrt", "mroot",
+          "msub", "msup", "msubsup", "munder", "mover", "munderover", "mmultiscripts", "mprescripts", "mtable", "mtr", "mtd"}
+SILENT = {"head", "title", "script", "style", "noscript", "template", "iframe", "object", "svg", "annotation", "canvas", "audio", "video"}
 # An element of the first kind ends when one of the second starts inside its parent.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"}, "td": {"td", "th", "tr", "tbody", "tfoot"}, "th": {"td", "th", "tr", "tbody", "tfoot"},
             "thead": {"tbody", "tfoot"}, "tbody": {"tbody", "tfoot"}, "option": {"option", "optgroup"}}
@@ -53,6 +58,7 @@ class Page(HTMLParser):
         self.parents, self.names, self.labels, self.pieces = [-1], [{"tag:root"}], [0], []
         self.chars, self.linked = [0], [0]
         self.open: list[tuple[str, int]] = [("", 0)]  # elements and the block each is in
+        self.opened = Counter()  # how many of each are open; inline ones by block
         self.links = self.silent = 0
         # Python converts no number of thousands of digits; eight without leading zeros are beyond all characters.
         html = LONG_REFERENCE.sub(lambda m: "&#" + (m[1].lstrip("0")[:8] or "0"), html)
@@ -104,7 +110,8 @@ class Page(HTMLParser):
         return end.start() if end else -1
 
     def _end(self, at: int) -> None:
-        for tag, _ in self.open[at:]:
+        for tag, block in self.open[at:]:
+            self.opened[(tag, block) if tag in INLINE else tag] -= 1
             self.links -= tag == "a"
             self.silent -= tag in SILENT
         del self.open[at:]
@@ -112,10 +119,12 @@ class Page(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.open[-1][0] == "head" and tag not in IN_HEAD:
             self._end(len(self.open) - 1)
+        if tag in VOID:
+            if tag in BREAKING:
+                self.pieces.append((-1, " "))
+            return
         if tag not in INLINE:
             self.pieces.append((-1, " "))
-            if tag in VOID:
-                return
             if self.open[-1][0] != "p" and tag in ("body", "html") and len(self.open) > 2:
                 return
             for i in range(len(self.open) - 1, 0, -1):
@@ -136,19 +145,21 @@ class Page(HTMLParser):
             self.linked.append(0)
         self.links += tag == "a"
         self.silent += tag in SILENT
-        self.open.append((tag, self.open[-1][1] if tag in INLINE else len(self.parents) - 1))
+        block = self.open[-1][1] if tag in INLINE else len(self.parents) - 1
+        self.open.append((tag, block))
+        self.opened[(tag, block) if tag in INLINE else tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # a slash ends no HTML element
 
     def handle_endtag(self, tag: str) -> None:
-        if tag not in INLINE:
+        if tag not in INLINE and tag not in VOID or tag in BREAKING:
             self.pieces.append((-1, " "))
+        if not self.opened[(tag, self.open[-1][1]) if tag in INLINE else tag]:
+            return
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i][0] == tag:
                 return self._end(i)
-            if tag in INLINE and self.open[i][0] not in INLINE:
-                return
 
     def handle_data(self, data: str) -> None:
         if self.open[-1][0] == "head" and data.strip():
@@ -185,11 +196,11 @@ class TreeModel:
         n = len(parents)
         own = np.zeros((n, 2))
         own[:, 1] = np.bincount(block, self.weights[feature], n)
-        depth, up = np.zeros(n, np.int64), parents.copy()
-        while (up >= 0).any():
-            depth += up >= 0
-            up = np.where(up >= 0, parents[up], -1)
-        levels = [np.flatnonzero(depth == d) for d in range(1, depth.max() + 1)]
+        depth = [0] * n
+        for block_at, parent in enumerate(parents.tolist()):  # parents come first
+            depth[block_at] = depth[parent] + 1 if parent >= 0 else 0
+        by_depth = np.argsort(depth, kind="stable")
+        levels = np.split(by_depth, np.cumsum(np.bincount(depth))[:-1])[1:]
         sent = np.zeros((n, 2))
         gathered = own.copy()
         for level in reversed(levels):

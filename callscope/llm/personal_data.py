@@ -29,7 +29,7 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 # High recall: digits in groups, addresses with the at sign written out, long IP addresses.
-NUMBER = re.compile(r"(?<![0-9A-Za-z])[(]?[0-9](?:[ ()./-]{0,2}[0-9]){6,}+(?![0-9A-Za-z])")
+NUMBER = re.compile(r"(?<![0-9A-Za-z])[(]?[0-9](?:[ ()./-]{0,2}[0-9]){6,}+")
 SPELLED = re.compile(r"[\w.+-]{1,64} ?[(\[]at[)\]] ?[\w-]{1,63}(?:(?:\.| ?[(\[]dot[)\]] ?)[\w-]{1,63}){1,8}", re.I)
 LONG_IP = re.compile(r"(?<![\w:.])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])")
 HINTS = [re.compile(p, re.I) for p in (r"\b(?:e-?mail|contact|write|reach)", r"\b(?:phone|tel|call|fax|mobile|cell)", r"\b(?:card|visa|credit|amex|debit|paid)",
@@ -72,6 +72,8 @@ def proposals(text: str) -> list[Span]:
     """Candidate spans of the broad patterns."""
     out = []
     for m in NUMBER.finditer(text):
+        if text[m.end():m.end() + 1].isalnum() and text[m.end()].isascii():
+            continue  # such as 3kg: tested here, for a pattern that did would start again at every group of the run
         n = len(only_digits(m[0]))
         out += [Span("card", *m.span())] * (13 <= n <= 19) + [Span("phone", *m.span())] * (n <= 15)
     if "at)" in text or "at]" in text or "AT" in text:

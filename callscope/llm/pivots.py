@@ -86,14 +86,15 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     Both tables hold whole numbers in double arrays; products must stay below 2**53.
     Returns query_id, rank (from 1), vec_id, score; ties go to the smaller vec_id, and a
     query never finds its own id. Shorter vectors count as filled up with zeros. Rows with
-    a null id, vector or component, or one that is not finite, take no part. A query finds
+    a null id, vector or component, or one that is not finite, take no part. An id that
+    occurs several times counts once, with the greatest of its vectors. A query finds
     fewer rows only if there are fewer; without rows or queries the result is empty.
 
     Rows and queries are dealt into blocks of bounded size, and each pair of blocks is one
     group, so no task holds more than one block of each.
     """
     fit = "vec_id IS NOT NULL AND vector IS NOT NULL AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('infinity'))"
-    vectors, queries = (df.select("vec_id", "vector").where(fit) for df in (vectors, queries))
+    vectors, queries = (df.where(fit).groupBy("vec_id").agg(F.max("vector").alias("vector")) for df in (vectors, queries))
     square = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)
     n, width, longest = vectors.agg(F.count("*"), F.max(F.size("vector")), F.max(square)).first()
     asked, asked_width = queries.agg(F.count("*"), F.max(F.size("vector"))).first()

@@ -17,9 +17,11 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from callscope.llm.bpe import slices
 from callscope.llm.components import connected_components
+from callscope.llm.decontaminate import small
 from callscope.llm.staging import durable
 
 BITS = 64
@@ -62,6 +64,19 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, fingerprint long")
 
 
+def add_fingerprint(docs: DataFrame, column: str, shingle: int = 3) -> DataFrame:
+    """docs with the fingerprint of text as 16 hexadecimal digits in one more column, replacing one of that name."""
+    kept = docs.drop(column)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch):
+                prints = [f"{fingerprint(t, shingle) % (1 << BITS):016x}" for t in rows.column("text").to_pylist()]
+                yield rows.append_column(column, pa.array(prints, pa.string()))
+
+    return kept.mapInArrow(run, T.StructType([*kept.schema, T.StructField(column, T.StringType())]))
+
+
 def ring(radius: int) -> list[int]:
     """Masks of the 2 * radius + 1 segments, as unsigned integers."""
     cuts = [BITS * i // (2 * radius + 1) for i in range(2 * radius + 2)]
@@ -149,19 +164,24 @@ def near_links(prints: DataFrame, radius: int) -> DataFrame:
 def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
     """Group docs(doc_id, text) whose fingerprints are linked by steps of at most radius bits.
 
-    Returns doc_id, fingerprint (16 hexadecimal digits) and component_id, the smallest
-    doc_id of the group, for every row. Equal fingerprints are always linked, those of
-    texts without words (null, empty, white space) too. Repeated rows are repeated in the
-    result; a row without doc_id takes part in no group and has a null component_id.
-    Other columns are ignored.
+    Returns doc_id, fingerprint (16 hexadecimal digits), component_id, the smallest
+    doc_id of the group, and component_print, the fingerprint that stands for the group.
+    Equal fingerprints are always linked, those of texts without words (null, empty, white
+    space) too. Repeated rows are repeated in the result. Of an id that occurs with several
+    texts each goes its own way, so two groups may have the same component_id. A row without
+    doc_id takes part in no group and has a null component_id. Other columns are ignored.
     """
     prints = durable(fingerprints(docs, shingle))
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).where("node IS NOT NULL")
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).where("first IS NOT NULL")
+    distinct = distinct.select("fingerprint", F.col("fingerprint").alias("node"), "first")
     if radius:
         distinct = durable(distinct)
-        groups = connected_components(near_links(distinct, radius))
-        distinct = (distinct.join(groups, "node", "left")
-                    .select("fingerprint", F.coalesce("component", "node").alias("node")))
+        linked = durable(connected_components(near_links(distinct.select("fingerprint", "node"), radius)))
+        names = durable(linked.join(distinct, "node").groupBy("component").agg(F.min("first").alias("least")))
+        distinct = (distinct.join(linked, "node", "left").join(small(names, names.count()), "component", "left")
+                    .select("fingerprint", F.coalesce("component", "node").alias("node"), F.coalesce("least", "first").alias("first")))
+    known = F.col("doc_id").isNotNull()
+    digits = lambda column: F.lpad(F.lower(F.hex(column)), 16, "0")
     return (prints.join(distinct, "fingerprint", "left")
-            .select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
-                    F.when(F.col("doc_id").isNotNull(), F.col("node")).alias("component_id")))
+            .select("doc_id", digits("fingerprint").alias("fingerprint"), F.when(known, F.col("first")).alias("component_id"),
+                    F.when(known, digits("node")).alias("component_print")))
