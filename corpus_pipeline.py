@@ -24,15 +24,25 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of the smallest id in each near-duplicate group."""
-    groups = simhash.near_duplicates(docs, shingle=3, radius=2)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each near-duplicate group: that of the smallest id.
+
+    Rows are told apart by id and fingerprint, so an id that occurs with different texts
+    loses none of them, and of equal rows one stays.
+    """
+    groups = simhash.near_duplicates(docs, shingle=3, radius=2).where("doc_id IS NOT NULL")
+    first = groups.groupBy("component_print").agg(F.min(F.struct("doc_id", "fingerprint")).alias("f"))
+    first = first.select("f.doc_id", F.col("f.fingerprint").alias("_fingerprint"))
+    keys = ["doc_id", "_fingerprint"]
+    kept = simhash.add_fingerprint(docs.where("doc_id IS NOT NULL"), "_fingerprint").join(first, keys).dropDuplicates(keys)
+    return kept.select(docs.columns).union(docs.where("doc_id IS NULL"))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
-    leaks = decontaminate.find_leaks(docs, read(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that contain a benchmark item. Texts that share an id are judged one by one."""
+    key = F.concat(F.col("doc_id").cast("string"), F.lit(":"), F.xxhash64("text").cast("string"))
+    leaks = decontaminate.find_leaks(docs.select(key.alias("doc_id"), "text"), read(spark, sf_dir, "benchmark"))
+    leaks = leaks.select(F.col("doc_id").alias("_key")).distinct()
+    return docs.withColumn("_key", key).join(leaks, "_key", "left_anti").select(docs.columns)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
