@@ -8,13 +8,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are written for: UTC text, adaptive execution with skew
-# splitting, and no web UI.
+# splitting, no web UI and stream state on disk.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # Streams that remember every record keep that on disk and not in the executors' memory.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -18,6 +18,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(place)
 
 
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders and files in path, none if it does not exist."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return [f.getPath().getName() for f in store.listStatus(place)] if store.exists(place) else []
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a Parquet folder, or an empty DataFrame when nothing was written there yet."""
     if not path_exists(spark, path):

@@ -15,7 +15,7 @@ from callscope.schemas import CELL_MAPPING, PROXY_CELLS
 from callscope.session import new_run_dir
 from callscope.sources.store import read_or_empty
 from callscope.streaming.source import first_arrivals, run_available_now, stream_table
-from callscope.streaming.state import read_batch_outputs, run_persisted, write_batch_output
+from callscope.streaming.state import Partials, read_batch_outputs, run_persisted, write_batch_output
 
 L, S = T.LongType(), T.StringType()
 # The mapped cells that a summary reads: all but the payload.
@@ -33,7 +33,7 @@ class CellRecordStream:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path.rstrip("/")
+        self.records = Partials(spark, f"{path.rstrip('/')}/records", RECORD_PARTIAL, self._newest)
 
     @staticmethod
     def _newest(versions: DataFrame) -> DataFrame:
@@ -43,11 +43,10 @@ class CellRecordStream:
         pair = F.concat_ws(":", F.col("family"), F.col("qualifier"))
         versions = cells.where(pair.isin(*[n for n, _ in SUMMARY_CELLS])).select(
             "row_key", *[F.when(pair == n, F.struct("cell_ts", "value")).alias(c) for n, c in SUMMARY_CELLS])
-        write_batch_output(self._newest(versions), f"{self.path}/records", batch_id)
+        self.records.write(self._newest(versions), batch_id)
 
     def summary(self) -> DataFrame:
-        newest = self._newest(read_batch_outputs(self.spark, f"{self.path}/records", RECORD_PARTIAL))
-        return call_ops.call_summary(newest.select(*[F.col(c)["value"].alias(c) for _, c in SUMMARY_CELLS]))
+        return call_ops.call_summary(self.records.merged().select(*[F.col(c)["value"].alias(c) for _, c in SUMMARY_CELLS]))
 
 
 def stream_cells_call_summary(spark: SparkSession, root: str, path: str | None = None,

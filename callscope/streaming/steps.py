@@ -14,7 +14,7 @@ from callscope.schemas import START_STEP, STEP_COLUMNS, STEP_LOGS, TERMINAL_STEP
 from callscope.session import new_run_dir
 from callscope.sources.store import read_or_empty
 from callscope.streaming.source import first_arrivals, run_available_now, start_continuous, stream_table
-from callscope.streaming.state import read_batch_outputs, write_batch_output
+from callscope.streaming.state import ChangeLog, Partials, read_batch_outputs, write_batch_output
 
 L, S = T.LongType(), T.StringType()
 
@@ -163,21 +163,22 @@ class TerminalCountPartials:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path.rstrip("/")
+        self.partials = Partials(spark, f"{path.rstrip('/')}/partials", TERMINAL_PARTIAL, self._sums)
+
+    @staticmethod
+    def _sums(partials: DataFrame) -> DataFrame:
+        return partials.groupBy("window_start_ms", "service_info", "tran_seq").agg(F.sum("ends").alias("ends"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         t = epoch_ms("log_time_out")
         ends = batch.where(F.col("log_step_id").isin(*TERMINAL_STEPS) & t.isNotNull()
                            & F.col("tran_seq").isNotNull())
-        partial = (ends.groupBy((t - F.pmod(t, F.lit(MINUTE_MS))).alias("window_start_ms"),
-                                "service_info", "tran_seq")
-                   .agg(F.count(F.lit(1)).alias("ends")))
-        write_batch_output(partial, f"{self.path}/partials", batch_id)
+        self.partials.write(self._sums(ends.select((t - F.pmod(t, F.lit(MINUTE_MS))).alias("window_start_ms"),
+                                                   "service_info", "tran_seq", F.lit(1).cast("long").alias("ends"))), batch_id)
 
     def counts(self) -> DataFrame:
-        partials = read_batch_outputs(self.spark, f"{self.path}/partials", TERMINAL_PARTIAL)
-        return partials.groupBy("window_start_ms", "service_info").agg(
-            F.sum("ends").cast("bigint").alias("ends"), F.count_distinct("tran_seq").alias("calls"))
+        return self.partials.merged().groupBy("window_start_ms", "service_info").agg(
+            F.sum("ends").alias("ends"), F.count("tran_seq").alias("calls"))
 
 
 def stream_terminal_counts_by_minute(spark: SparkSession, root: str, path: str | None = None,
@@ -193,32 +194,51 @@ def stream_terminal_counts_by_minute(spark: SparkSession, root: str, path: str |
 # -- stuck calls ------------------------------------------------------------
 
 STUCK_AFTER_MS = 3_600_000
-STUCK_PARTIAL = T.StructType([T.StructField("tran_seq", S), T.StructField("start_ms", L), T.StructField("end_ms", L)])
+STUCK_PARTIAL = T.StructType([T.StructField("tran_seq", S), T.StructField("start_ms", L), T.StructField("end_ms", L), T.StructField("seen_ms", L)])
+ALERT = T.StructType([T.StructField("tran_seq", S), T.StructField("start_ms", L)])
 
 
 class StuckCallAlerts:
     """Calls that started and have no terminal exit within an hour.
 
-    Each micro-batch appends every call's least start and exit times; an alert is
-    decided on their minima over all batches when it is read, so a late exit withdraws
-    it and a re-sent start raises none.
+    Each micro-batch appends every call's least start and exit times, and then delivers the
+    alerts that have become due: those of calls whose hour is over by the latest time seen so
+    far. Each is delivered once, also across restarts. An exit in time that arrives
+    only later withdraws its alert (see ``ChangeLog``).
     """
 
     def __init__(self, spark: SparkSession, path: str, after_ms: int = STUCK_AFTER_MS):
-        self.spark, self.path, self.after_ms = spark, path.rstrip("/"), int(after_ms)
+        path, self.after_ms = path.rstrip("/"), int(after_ms)
+        self.partials = Partials(spark, f"{path}/partials", STUCK_PARTIAL, self._least)
+        self.delivered = ChangeLog(spark, f"{path}/alerts", ALERT)
+
+    @staticmethod
+    def _least(partials: DataFrame) -> DataFrame:
+        return partials.groupBy("tran_seq").agg(F.min("start_ms").alias("start_ms"), F.min("end_ms").alias("end_ms"), F.max("seen_ms").alias("seen_ms"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        step = F.col("log_step_id")
-        partial = batch.where(F.col("tran_seq").isNotNull()).groupBy("tran_seq").agg(
-            F.min(F.when(step == START_STEP, epoch_ms("log_time_in"))).alias("start_ms"),
-            F.min(F.when(step.isin(*TERMINAL_STEPS), epoch_ms("log_time_out"))).alias("end_ms"))
-        write_batch_output(partial, f"{self.path}/partials", batch_id)
+        step, tin, tout = F.col("log_step_id"), epoch_ms("log_time_in"), epoch_ms("log_time_out")
+        self.partials.write(self._least(batch.where(F.col("tran_seq").isNotNull()).select(
+            "tran_seq", F.when(step == START_STEP, tin).alias("start_ms"), F.when(step.isin(*TERMINAL_STEPS), tout).alias("end_ms"),
+            F.greatest(tin, tout).alias("seen_ms"))), batch_id)
+        calls = self.partials.merged(batch_id)
+        latest = calls.agg(F.max("seen_ms").alias("latest"))
+        stuck = self._stuck(calls).select("tran_seq", "start_ms")
+        due = stuck.join(latest, F.col("start_ms") + self.after_ms < F.col("latest"), "left_semi")
+        told = stuck.join(self.delivered.log.merged(2 * batch_id - 1), ["tran_seq", "start_ms"], "left_semi")
+        self.delivered.append(due.union(told).distinct(), 2 * batch_id)
+
+    def _stuck(self, calls: DataFrame) -> DataFrame:
+        in_time = F.coalesce(F.col("end_ms") <= F.col("start_ms") + self.after_ms, F.lit(False))
+        return calls.where(F.col("start_ms").isNotNull() & ~in_time)
+
+    def close(self) -> None:
+        """Deliver the alerts still waiting for their hour to pass, when no more records are to come."""
+        if (last := self.partials.last_batch()) >= 0:
+            self.delivered.append(self._stuck(self.partials.merged()), 2 * last + 1)
 
     def alerts(self) -> DataFrame:
-        partials = read_batch_outputs(self.spark, f"{self.path}/partials", STUCK_PARTIAL)
-        calls = partials.groupBy("tran_seq").agg(F.min("start_ms").alias("start_ms"), F.min("end_ms").alias("end_ms"))
-        in_time = F.coalesce(F.col("end_ms") <= F.col("start_ms") + self.after_ms, F.lit(False))
-        return calls.where(F.col("start_ms").isNotNull() & ~in_time).select("tran_seq", "start_ms")
+        return self.delivered.rows()
 
 
 def stream_stuck_calls(spark: SparkSession, root: str, path: str | None = None,
@@ -228,6 +248,7 @@ def stream_stuck_calls(spark: SparkSession, root: str, path: str | None = None,
     job = StuckCallAlerts(spark, path)
     source = stream_table(spark, root, "step_logs", max_files_per_trigger)
     run_available_now(source.writeStream.foreachBatch(job), f"{path}/checkpoint")
+    job.close()
     return job.alerts()
 
 
@@ -245,7 +266,7 @@ class CallerSessionStream:
     """
 
     def __init__(self, spark: SparkSession, path: str, gap_ms: int = activity.SESSION_GAP_MS):
-        self.spark, self.path, self.gap_ms = spark, path.rstrip("/"), int(gap_ms)
+        self.partials, self.gap_ms = Partials(spark, f"{path.rstrip('/')}/partials", START_PARTIAL, self._first), int(gap_ms)
 
     @staticmethod
     def _first(starts: DataFrame) -> DataFrame:
@@ -256,11 +277,10 @@ class CallerSessionStream:
         tin, caller = epoch_ms("log_time_in"), F.col("service_caller")
         starts = (kept_steps(batch).where((F.col("log_step_id") == START_STEP) & tin.isNotNull())
                   .select("tran_seq", tin.alias("start_ms"), caller.isNull().alias("missing"), caller))
-        write_batch_output(self._first(starts), f"{self.path}/partials", batch_id)
+        self.partials.write(self._first(starts), batch_id)
 
     def sessions(self) -> DataFrame:
-        calls = self._first(read_batch_outputs(self.spark, f"{self.path}/partials", START_PARTIAL))
-        return activity.sessionize(calls.where("service_caller IS NOT NULL"), "service_caller", "start_ms", self.gap_ms).select(
+        return activity.sessionize(self.partials.merged().where("service_caller IS NOT NULL"), "service_caller", "start_ms", self.gap_ms).select(
             "service_caller", "session_start_ms", "session_end_ms", F.col("events").alias("calls"))
 
 

@@ -11,6 +11,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from callscope.session import RECOMMENDED_CONF
+
 TABLES = ["step_logs", "proxy_cells", "cell_lines", "datagram_logs", "loaded_calls", "load_runs"]
 
 
@@ -24,6 +26,7 @@ def spark():
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.checkpoint.dir", work)
+               .config("spark.sql.streaming.stateStore.providerClass", RECOMMENDED_CONF["spark.sql.streaming.stateStore.providerClass"])
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -12,9 +12,11 @@ import pytest
 from callscope.operators import activity
 from callscope.operators import calls as call_ops
 from callscope.schemas import STEP_COLUMNS
+from callscope.streaming import state
 from callscope.streaming import steps as s_steps
-from callscope.streaming.calls import stream_call_summary
+from callscope.streaming.calls import CallSummaryStream, stream_call_summary
 from tests.conftest import rows_of
+from tests.helpers import steps
 
 PARTS = 4
 
@@ -218,3 +220,40 @@ def test_streamed_bulk_load_restarts_without_loading_a_line_twice(spark, data_ro
     assert rows_of(out) == rows_of(stream_bulk_load_cells(spark, full, path=str(tmp_path / "once")))
     rejects = lambda path: rows_of(CellTextLoader(spark, path).rejects())
     assert rejects(state) == rejects(str(tmp_path / "once"))
+
+
+def test_summaries_and_alerts_are_delivered_once_and_corrected(spark, tmp_path, monkeypatch):
+    """Made-up records of three calls in five files, with folders merged every two batches."""
+    monkeypatch.setattr(state, "MERGE_EVERY", 2)
+    hour = 3_600_000
+    files = [[("a", "01", 0, 1, "000"), ("a", "21", 5, 9, "000"), ("b", "01", 10, 11, "000")],
+             [("a", "21", 5, 9, "000"), ("c", "01", 2 * hour, 2 * hour, "000")],  # a re-sent copy; b has been stuck for an hour
+             [("b", "21", 20, 30, "000"), ("a", "22", 5, 7, "999")],  # b ended in time after all; a gets another row and status
+             [("c", "31", 2 * hour + 1, 2 * hour + 2, None)],
+             [("a", "01", -5, 1, "000")]]
+    live = tmp_path / "live" / "step_logs.parquet"
+    live.mkdir(parents=True)
+    summaries, alerts = str(tmp_path / "summaries"), str(tmp_path / "alerts")
+    for i, rows in enumerate(files):
+        pq.write_table(steps(spark, rows).toArrow(), str(live / f"part-{i}.parquet"))
+        summary = stream_call_summary(spark, str(tmp_path / "live"), path=summaries)
+        stuck = s_steps.stream_stuck_calls(spark, str(tmp_path / "live"), path=alerts)
+        arrived = steps(spark, [r for f in files[:i + 1] for r in f])
+        assert rows_of(summary) == rows_of(call_ops.call_summary(arrived))
+        assert {r.tran_seq for r in stuck.collect()} == ({"b"} if i == 0 else {"b", "c"} if i == 1 else {"c"})
+    log = spark.read.parquet(f"{summaries}/delivered/batches")
+    changes = sorted((r.batch_id, r.tran_seq, r.latency_ms, r.status_code, r.change) for r in log.collect())
+    assert changes == [(0, "a", 9, "000", 1), (2, "a", 7, "999", 1), (2, "a", 9, "000", -1), (2, "a", 9, "999", 1), (2, "b", 20, "000", 1),
+                       (4, "a", 7, "999", -1), (4, "a", 9, "999", -1), (4, "a", 12, "999", 1), (4, "a", 14, "999", 1)]
+    sent = spark.read.parquet(f"{alerts}/alerts/batches")
+    assert sorted((r.tran_seq, r.change) for r in sent.collect()) == [("b", -1), ("b", 1), ("c", 1)]
+    assert os.path.isdir(f"{summaries}/calls/merged/upto=3")
+
+
+def test_a_replayed_batch_replaces_what_it_delivered(spark, tmp_path):
+    job = CallSummaryStream(spark, str(tmp_path))
+    first, second = steps(spark, [("a", "01", 0, 1, "000"), ("a", "21", 5, 9, "000")]), steps(spark, [("b", "01", 0, 1, "000"), ("b", "21", 5, 9, "000")])
+    for batch_id, batch in ((0, first), (1, second), (1, second)):
+        job(batch, batch_id)
+    assert rows_of(job.summary()) == rows_of(call_ops.call_summary(first.union(second)))
+    assert spark.read.parquet(f"{tmp_path}/delivered/batches").count() == 2
