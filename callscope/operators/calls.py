@@ -107,7 +107,7 @@ def summary_from_partials(terminal: DataFrame, calls: DataFrame, by: tuple[str,
     return _summary_rows(terminal.join(starts, [*by, "tran_seq"], "inner"), by)
 
 
-def _summary_rows(groups: DataFrame, by: tuple[str, ...]) -> DataFrame:
+def _summary_rows(groups: DataFrame, by: tuple[str, ...], also: tuple[str, ...] = ()) -> DataFrame:
     """One row per distinct exit time of each (call, attributes), given with its call's start and status."""
     ends = F.array_distinct(F.filter(
         F.array(*[F.when(F.col(f"has_{s}") == 1, F.struct(F.col(f"end_{s}").alias("e")))
@@ -120,15 +120,15 @@ def _summary_rows(groups: DataFrame, by: tuple[str, ...]) -> DataFrame:
             .select(*by, "tran_seq", *ATTRIBUTES,
                     format_call_time("start_ms").alias("call_time"),
                     F.try_subtract(F.col("end.e"), F.col("start_ms")).alias("latency_ms"),
-                    "status_code"))
+                    "status_code", *also))
 
 
-def call_summary(steps: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+def call_summary(steps: DataFrame, by: tuple[str, ...] = (), also: tuple[str, ...] = ()) -> DataFrame:
     """Summarise calls from step records (see the module docstring).
 
     ``by`` names extra key columns (such as a day or a run number) that split
     the input into independent batches summarised side by side in one plan;
-    they lead the output columns.
+    they lead the output columns. ``also=("start_ms",)`` adds the start in epoch ms.
     """
     by = tuple(by)
     step, is_start = F.col("log_step_id"), F.col("log_step_id") == START_STEP
@@ -148,7 +148,7 @@ def call_summary(steps: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
                            F.max("has_start").over(call).alias("has_start"), F.max("log_msg_code").over(call).alias("status_code"))
     groups = (known.where((F.col("has_start") == 1) & (F.greatest(*has) == 1))
               .groupBy(*by, "tran_seq", *ATTRIBUTES, "start_ms", "status_code").agg(*[F.max(c).alias(c) for c in (*has, *end)]))
-    return _summary_rows(groups, by)
+    return _summary_rows(groups, by, also)
 
 
 def call_start(steps: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from callscope.plans import alerts, calls, cell_text, cells, incremental, ledger, reports, settlement, templates, typed
+from callscope.plans import alerts, calls, cell_text, cells, incremental, ledger, reports, settlement, templates, typed, history
 from callscope.streaming import calls as s_calls
 from callscope.streaming import cells as s_cells
 from callscope.streaming import steps as s_steps
@@ -13,7 +13,7 @@ from tests.conftest import duck_rows, odd_folder, rows_of
 
 def _pairs():
     out = []
-    for mod in (alerts, calls, cells, ledger, incremental, cell_text, typed, templates, reports, settlement):
+    for mod in (alerts, calls, cells, ledger, incremental, cell_text, typed, templates, reports, settlement, history):
         for name in dir(mod):
             if name.endswith("_SQL") and name.lower()[:-4] in dir(mod):
                 fn = getattr(mod, name.lower()[:-4])
