@@ -32,7 +32,7 @@ LONGEST = 4  # words
 SAMPLE = 8  # one document in so many proposes phrases
 SAMPLE_COUNT = 2  # from so many occurrences in the sample on
 FILTER_BITS = 27  # as a power of two
-BLOCK_CHARS = 20_000_000
+BLOCK_CHARS = 6_000_000  # a task holds about fifteen times as many bytes
 BREAK = b"\xff"  # no byte of UTF-8 text
 # Capitals in lower case, tabs as blanks, and all that ends a piece as breaks.
 BYTES = bytes.maketrans(string.ascii_uppercase.encode() + b"\t.,;:!?\n\x0b\x0c\r", string.ascii_lowercase.encode() + b" " + BREAK * 10)
@@ -87,7 +87,7 @@ def split_words(texts: list[str]) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     starts, ends = edges[::2], edges[1::2]
     offsets = np.r_[0, np.cumsum(ends - starts)]
     words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[inside])]).dictionary_encode()
-    piece = np.cumsum(breaks, dtype=np.int32)[starts]
+    piece = np.searchsorted(np.flatnonzero(breaks), starts)
     return words.indices.to_numpy(), words.dictionary, np.r_[piece[1:] == piece[:-1], False][:len(starts)]
 
 
