@@ -3,9 +3,9 @@
 Counting every run of words is mostly wasted on runs that hardly occur. So a sample of the
 documents proposes phrases. A pass over all documents then counts the proposed ones and
 their negative border: runs that were not proposed, but whose two parts (all but the last
-and all but the first word) were. If a border phrase turns out frequent, the sample missed
-it, and a further pass counts it and the border it adds, until nothing new is found. So the
-result is exact, whatever the sample held.
+and all but the first word) were. If border phrases turn out frequent, the sample missed
+them. An expansion pass then counts them and every longer phrase that they open the way to,
+up to the full length, so nothing is left to find. The result is exact, whatever the sample held.
 
 What has been proposed is kept in bit filters of limited size. They may take a few phrases for
 proposed that are not; these are counted too, and do no harm. Border phrases are counted by
@@ -69,11 +69,14 @@ def filter_of(hashes: DataFrame) -> np.ndarray:
 
 @dataclass
 class Pass:
-    """What a pass over the documents counts: the phrases in ``now`` and its border, less what the pass with ``before`` counted."""
+    """What a pass over the documents counts: the phrases in ``known`` and their border.
 
-    number: int
-    before: list[np.ndarray]
-    now: list[np.ndarray]
+    An expansion pass has also filters of phrases ``missed`` by the pass before. It counts these and all
+    that became reachable through them, and nothing that was counted before.
+    """
+
+    known: list[np.ndarray]
+    missed: list[np.ndarray]
     least: int
     border_only: bool = False
 
@@ -92,10 +95,7 @@ def split_words(texts: list[str]) -> tuple[np.ndarray, pa.Array, np.ndarray]:
 
 
 def count_block(lang: str, texts: list[str], step: Pass) -> Iterator[pa.RecordBatch]:
-    """Counts of phrases in some texts of a lang: the known ones by their text and the border by hash.
-
-    From the second pass on there is little border left, and it comes with text and hash.
-    """
+    """Counts of phrases in some texts of a lang, by their text; in the first pass the border counts by hash."""
     codes, words, follows = split_words(texts)
     if not len(codes):
         return
@@ -107,7 +107,7 @@ def count_block(lang: str, texts: list[str], step: Pass) -> Iterator[pa.RecordBa
         return pa.RecordBatch.from_arrays([none if phrases is None else pa.array([lang] * len(counts)), none if phrases is None else phrases,
                                            pa.nulls(len(counts), pa.int64()) if hashes is None else pa.array(hashes.view(np.int64)), pa.array(counts, pa.int64())], schema=COUNTED)
 
-    def spelled(at: np.ndarray, size: int, hashes: np.ndarray | None = None) -> pa.RecordBatch:
+    def spelled(at: np.ndarray, size: int) -> pa.RecordBatch:
         """Counts of the phrases of ``size`` words that start at the given places."""
         same = codes[at].astype(np.int64)
         for k in range(1, size):
@@ -115,23 +115,23 @@ def count_block(lang: str, texts: list[str], step: Pass) -> Iterator[pa.RecordBa
         _, some, counts = np.unique(same, return_index=True, return_counts=True)
         parts = [words.take(pa.array(codes[at[some] + k])) for k in range(size)]
         phrases = pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.large_binary())) if size > 1 else parts[0]
-        return rows(counts, phrases.cast(pa.large_string()).cast(pa.string()), None if hashes is None else hashes[some])
+        return rows(counts, phrases.cast(pa.large_string()).cast(pa.string()))
 
-    if step.number == 1 and not step.border_only:
+    if not step.missed and not step.border_only:
         yield rows(np.array([len(codes)]), pa.array([""]))
-    at, hashes, settled = np.arange(len(codes)), of_word[codes], np.full(len(codes), step.number > 1)
-    known = held(step.now, of_word)[codes]
+    # ``old``: known before this pass, and so are all its parts. ``settled``: its two parts are, so it has been counted.
+    at, hashes, settled = np.arange(len(codes)), of_word[codes], np.full(len(codes), bool(step.missed))
     for size in range(1, LONGEST + 1):
-        known = held(step.now, hashes) if size > 1 else known
-        old = known & settled
-        old[old] = held(step.before, hashes[old])
-        new = known & ~old & ~(settled & (step.number > 2))
+        known = held(step.known, hashes) if size > 1 else held(step.known, of_word)[codes]
+        old, border = known & settled, ~known & ~settled
+        if step.missed:
+            rest = np.flatnonzero(~known & settled)
+            known[rest] = held(step.missed, hashes[rest])
+            known |= border  # follow it at once, as there is little
+        new = known & ~old
         if new.any() and not step.border_only:
             yield spelled(at[new], size)
-        border = ~known & ~settled
-        if border.any() and step.number > 1 and not step.border_only:
-            yield spelled(at[border], size, hashes[border])
-        elif border.any():
+        if border.any() and not step.missed:
             found = np.sort(hashes[border])
             first = np.flatnonzero(np.r_[True, found[1:] != found[:-1]])
             yield rows(np.diff(np.r_[first, len(found)]), hashes=found[first])
@@ -179,25 +179,20 @@ def proposals(sample: DataFrame) -> list[np.ndarray]:
     """Filters with the phrases that occur SAMPLE_COUNT times in a sample, one for each number of words."""
     filters: list[np.ndarray] = []
     for _ in range(LONGEST):
-        filters.append(filter_of(count_phrases(sample, Pass(1, [], filters, SAMPLE_COUNT, border_only=True))))
+        filters.append(filter_of(count_phrases(sample, Pass(filters, [], SAMPLE_COUNT, border_only=True))))
     return filters
 
 
 def frequent_phrases(docs: DataFrame, least: int, proposed: list[np.ndarray]) -> DataFrame:
     """(lang, phrase, count) of all phrases of up to LONGEST words that occur at least ``least`` times in docs(lang, text).
 
-    The phrase "" counts all words. Passes over the documents until no border phrase is
-    frequent that could be part of a longer one.
+    The phrase "" counts all words.
     """
-    step, frequent = Pass(1, [], proposed, least), None
-    while True:
-        counts = count_phrases(docs, step)
-        spelled = counts.where("phrase IS NOT NULL").select("lang", "phrase", "count")
-        frequent = spelled if frequent is None else frequent.union(spelled)
-        missed = counts.where(F.col("hash").isNotNull() & (F.col("phrase").isNull() | (F.size(F.split("phrase", " ")) < LONGEST)))
-        if missed.isEmpty():
-            return frequent
-        step = Pass(step.number + 1, step.now, [*step.now, filter_of(missed)], least)
+    counts = count_phrases(docs, Pass(proposed, [], least))
+    missed = counts.where("phrase IS NULL")
+    if not missed.isEmpty():
+        counts = counts.where("phrase IS NOT NULL").union(count_phrases(docs, Pass(proposed, [filter_of(missed)], least)))
+    return counts.where("phrase IS NOT NULL").select("lang", "phrase", "count")
 
 
 def collocations(docs: DataFrame, least: int = 30, top: int = 2000, covered: int = 80) -> DataFrame:
