@@ -8,12 +8,12 @@ table ``dt``; one row key holds one step record. A coordinate
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callscope.functions.text import utf8_bytes
 from callscope.functions.times import day_key, epoch_ms
-from callscope.schemas import CELL_MAPPING
+from callscope.schemas import CELL_MAPPING, START_STEP, STEP_COLUMNS
 
 COORDINATE = ["row_key", "family", "qualifier"]
 
@@ -44,19 +44,19 @@ def latest_cell(cells: DataFrame) -> DataFrame:
             .select(*COORDINATE, "v.cell_ts", "v.value", "v.dt"))
 
 
-def cells_to_rows(cells: DataFrame, mapping=CELL_MAPPING, by: tuple[str, ...] = ()) -> DataFrame:
+def cells_to_rows(cells: DataFrame, mapping=CELL_MAPPING, by: tuple[str, ...] = (), also: tuple[Column, ...] = ()) -> DataFrame:
     """Pivot cells into one step record per row key.
 
     Each mapped column takes the newest version of its cell; a missing cell
     gives null and unmapped qualifiers are ignored. Version resolution and the
     pivot share one aggregation, so the cells are shuffled once, by row key.
     ``by`` adds key columns (such as ``dt``) so that several batches pivot
-    side by side.
+    side by side; ``also`` adds aggregates over each row's mapped cells, all versions included.
     """
     pair = F.concat_ws(":", F.col("family"), F.col("qualifier"))
     newest = [F.max(F.when(pair == name, F.struct("cell_ts", "value")))["value"].alias(col)
               for name, col in mapping]
-    return mapped_cells(cells, mapping).groupBy(*by, "row_key").agg(*newest)
+    return mapped_cells(cells, mapping).groupBy(*by, "row_key").agg(*newest, *also)
 
 
 def summary_records(cells: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -64,6 +64,23 @@ def summary_records(cells: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return cells_to_rows(cells, [(name, col) for name, col in CELL_MAPPING if col != "msg_body"], by)
 
 
+def steps_by_call_day(cells: DataFrame) -> DataFrame:
+    """Step records with call_day (yyyyMMdd), the day on which their call began.
+
+    That is the day of the call's first start step, else of its first timed record, else its
+    earliest daily table. All records of a call id share it; one without an id stands alone.
+    A first time beyond the year 9999 gives null.
+    """
+    records = cells_to_rows(cells, also=(F.min("dt").alias("_dt"),))
+    at = epoch_ms("log_time_in")
+    day = lambda start, first, dt: F.when(F.coalesce(start, first).isNotNull(), day_key(F.coalesce(start, first))).otherwise(dt)
+    calls = (records.where("tran_seq IS NOT NULL").groupBy("tran_seq")
+             .agg(F.min(F.when(F.col("log_step_id") == START_STEP, at)).alias("start"), F.min(at).alias("first"), F.min("_dt").alias("dt"))
+             .select("tran_seq", day(F.col("start"), F.col("first"), F.col("dt")).alias("_day")))
+    own = F.when(F.col("tran_seq").isNull(), day(at, at, F.col("_dt"))).otherwise(F.col("_day"))
+    return records.join(calls, "tran_seq", "left").select(own.alias("call_day"), "row_key", *STEP_COLUMNS)
+
+
 def rows_to_cells(rows: DataFrame, ts: int, mapping=CELL_MAPPING) -> DataFrame:
     """Wide records back to long cells, one per non-null mapped field.
 

@@ -8,9 +8,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from callscope.functions.times import epoch_ms
+from callscope.functions.times import epoch_ms, format_call_time
 from callscope.operators.analytics import with_day
-from callscope.schemas import STEP_COLUMNS
+from callscope.operators.steps import filter_step_prefix
+from callscope.schemas import ATTRIBUTES, START_STEP, STEP_COLUMNS, TERMINAL_STEPS
 
 CHUNK_MS = 3_600_000
 
@@ -83,6 +84,33 @@ def unusual_step_orders(steps: DataFrame) -> DataFrame:
         F.min(F.struct("p", text.alias("pair")))["pair"].alias("rarest"))
 
 
+def recover_unset_id_calls(steps: DataFrame) -> DataFrame:
+    """The separate calls among records whose id is null, empty or all zeros.
+
+    Records of equal id and attributes are taken in order of their entry time. Each '01' step opens
+    a call, which the first end step before the next start closes; a start without one gives no row.
+    Like ``following``, this sorts within hours only and hands each hour what the ones before it knew.
+    """
+    at, ends = epoch_ms("log_time_in"), F.col("log_step_id").isin(*TERMINAL_STEPS)
+    unset = F.col("tran_seq").isNull() | F.col("tran_seq").rlike(r"\A0*\z")
+    times = (filter_step_prefix(steps).where(unset & at.isNotNull())
+             .select(F.struct("tran_seq", *ATTRIBUTES).alias("group"), at.alias("at"), F.when(F.col("log_step_id") == START_STEP, at).alias("start"),
+                     F.when(ends, at).alias("end"), F.when(ends, epoch_ms("log_time_out")).alias("out"), F.col("log_msg_code").alias("code"))
+             .groupBy("group", "at").agg(*[F.max(c).alias(c) for c in ("start", "end", "out", "code")])
+             .withColumn("hour", F.floor(F.col("at") / CHUNK_MS)))
+    past = lambda window, last: window.rowsBetween(Window.unboundedPreceding, last)
+    within, before = Window.partitionBy("group", "hour").orderBy("at"), past(Window.partitionBy("group").orderBy("hour"), -1)
+    hours = times.groupBy("group", "hour").agg(F.max("start").alias("start"), F.max("end").alias("end"))
+    hours = hours.select("group", "hour", F.max("start").over(before).alias("old_start"), F.max("end").over(before).alias("old_end"))
+    placed = (times.withColumn("opened", F.max("start").over(past(within, 0))).withColumn("closed", F.max("end").over(past(within, -1)))
+              .join(hours, ["group", "hour"])
+              .withColumn("opened", F.coalesce("opened", "old_start")).withColumn("closed", F.coalesce("closed", "old_end")))
+    calls = (placed.where("opened IS NOT NULL AND (closed IS NULL OR closed < opened)").groupBy("group", F.col("opened").alias("start_ms"))
+             .agg(F.max("end").alias("end"), F.max("out").alias("out"), F.max("code").alias("status_code")).where("end IS NOT NULL"))
+    return calls.select("group.*", "start_ms", format_call_time("start_ms").alias("call_time"),
+                        F.try_subtract("out", "start_ms").alias("latency_ms"), "status_code")
+
+
 def medians(counts: DataFrame, keys: list[str]) -> DataFrame:
     """The value at rank ceil(n/2) per keys, from counts(..., latency_ms, rows) of each latency."""
     by_value = counts.groupBy(*keys, "latency_ms").agg(F.sum("rows").alias("rows"))

@@ -9,8 +9,9 @@ from callscope.functions.times import day_key, day_start_ms, format_write_time
 from callscope.operators import calls as call_ops
 from callscope.operators import cells as cell_ops
 from callscope.plans import params
-from callscope.plans.calls import call_summary_sql
+from callscope.plans.calls import call_summary_sql, sql_epoch_ms
 from callscope.schemas import CELL_MAPPING
+from callscope.session import new_run_dir
 from callscope.sources.tables import proxy_cells
 
 DEFAULT_TABLE_PREFIX = "proxy_log_"
@@ -109,7 +110,6 @@ def backfill_daily_call_summaries(spark: SparkSession, root: str, out_path: str
     from pyspark.sql import types as T
     from callscope.sources.store import overwrite_partitions, replace_partition
     from callscope.schemas import CALL_SUMMARY
-    from callscope.session import new_run_dir
     cells = proxy_cells(spark, root)
     if days:
         cells = cells.where(F.col("dt").isin(*days))
@@ -128,6 +128,18 @@ def backfill_daily_call_summaries(spark: SparkSession, root: str, out_path: str
     return stored.select("dt", *CALL_SUMMARY.fieldNames())
 
 
+def steps_by_call_day(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Write the store's step records under the day their call began, and return them.
+
+    A day of the new table always holds whole calls, so days can be summarised one by one.
+    The table is written whole, to a folder that must not exist yet; a rerun makes another.
+    """
+    out, steps = out_path or new_run_dir(spark, "steps-by-call-day"), cell_ops.steps_by_call_day(proxy_cells(spark, root))
+    # Gathers each day into few files and splits a large one.
+    steps.hint("rebalance", "call_day").write.partitionBy("call_day").parquet(out)
+    return spark.read.schema(steps.schema).parquet(out).select(steps.columns)
+
+
 def unmapped_cells(spark: SparkSession, root: str) -> DataFrame:
     """Cells the step mapping ignores, per day and name."""
     return cell_ops.unmapped_cells(proxy_cells(spark, root))
@@ -217,6 +229,15 @@ CALL_SUMMARY_MULTI_DAY_SQL = call_summary_sql(f"""({cells_to_rows_sql(
     f'(SELECT * FROM proxy_cells WHERE cell_ts > {BUSIEST_DAY_MS_SQL} - 12 * 3600000 '
     f'AND cell_ts <= {BUSIEST_DAY_MS_SQL} + 12 * 3600000)')})""")
 
+STEPS_BY_CALL_DAY_SQL = f"""
+WITH r AS ({CELLS_TO_ROWS_SQL}),
+     d AS (SELECT row_key, min(dt) AS dt FROM proxy_cells WHERE family || ':' || qualifier IN ({_MAPPED_NAMES}) GROUP BY row_key),
+     t AS (SELECT r.*, dt, coalesce('id ' || tran_seq, 'row ' || row_key) AS call, {sql_epoch_ms('log_time_in')} AS tin FROM r JOIN d USING (row_key)),
+     c AS (SELECT call, coalesce(min(tin) FILTER (log_step_id = '01'), min(tin)) AS start_ms, min(dt) AS dt FROM t GROUP BY call)
+SELECT coalesce(strftime(make_timestamp(start_ms * 1000), '%Y%m%d'), c.dt) AS call_day, t.* EXCLUDE (dt, call, tin)
+FROM t JOIN c USING (call)
+"""
+
 UNMAPPED_CELLS_SQL = f"""
 SELECT dt, family, qualifier, count(*) AS cells, count(DISTINCT row_key) AS row_keys
 FROM proxy_cells WHERE family || ':' || qualifier NOT IN ({_MAPPED_NAMES})

@@ -21,5 +21,5 @@ def pseudonymised_step_export(spark: SparkSession, root: str, secret: str | None
     """
     out = out_path or new_run_dir(spark, "pseudonymised")
     steps = pseudonymise(step_logs(spark, root).drop("msg_body"), PERSONAL, secret or secrets.token_hex(32))
-    steps.write.mode("overwrite").parquet(out)
+    steps.write.parquet(out)
     return spark.read.schema(steps.schema).parquet(out)

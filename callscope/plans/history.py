@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callscope.operators import anonymity, daily, history
+from callscope.operators import anonymity, components, daily, history
 from callscope.operators import calls as call_ops
-from callscope.plans.calls import CALL_SUMMARY_SQL, sql_epoch_ms
+from callscope.plans.calls import CALL_SUMMARY_SQL, kept_steps_sql, sql_call_time, sql_epoch_ms
 from callscope.session import new_run_dir
 from callscope.sources.tables import step_logs
 
@@ -54,12 +54,43 @@ def exact_callers_any_range(spark: SparkSession, root: str, ranges: DataFrame |
 def k_anonymous_usage_export(spark: SparkSession, root: str, k: int = 5, out_path: str | None = None) -> DataFrame:
     """Write usage by network and time in which every row stands for at least k callers, and return it."""
     out, usage = out_path or new_run_dir(spark, "anonymous-usage"), anonymity.anonymous_usage(call_ops.call_summary(step_logs(spark, root)), k)
-    usage.write.mode("overwrite").parquet(out)
+    usage.write.parquet(out)
     return spark.read.schema(usage.schema).parquet(out)
 
 
+def linked_callers(spark: SparkSession, root: str) -> DataFrame:
+    """Callers grouped by shared access keys and addresses, to find parties that act under several names."""
+    return components.linked_callers(call_ops.call_summary(step_logs(spark, root)))
+
+
+def recover_unset_id_calls(spark: SparkSession, root: str) -> DataFrame:
+    """The calls of clients that never set a call id, which summaries merge into one or leave out."""
+    return history.recover_unset_id_calls(step_logs(spark, root))
+
+
 # Reference SQL (DuckDB).
 
+LINKED_CALLERS_SQL = f"""
+WITH RECURSIVE s AS MATERIALIZED (SELECT DISTINCT service_caller AS c, access_key AS k, request_ip AS ip FROM ({CALL_SUMMARY_SQL}) x WHERE service_caller IS NOT NULL),
+     e AS MATERIALIZED (SELECT a.c, b.c AS d FROM s a JOIN s b ON a.k = b.k AND a.k <> '' UNION SELECT a.c, b.c FROM s a JOIN s b ON a.ip = b.ip AND a.ip <> ''),
+     r AS (SELECT DISTINCT c, c AS d FROM s UNION SELECT r.c, e.d FROM r JOIN e ON r.d = e.c)
+SELECT c AS service_caller, min(d) AS party, count(*) AS party_callers FROM r GROUP BY c
+"""
+
+_UNSET = "(SELECT * FROM step_logs WHERE tran_seq IS NULL OR regexp_full_match(tran_seq, '0*'))"
+_GROUP = "tran_seq, request_ip, service_info, access_key, service_caller"
+
+RECOVER_UNSET_ID_CALLS_SQL = f"""
+WITH r AS (SELECT *, to_json([{_GROUP}]) AS g FROM (
+             {kept_steps_sql("(SELECT * REPLACE (coalesce(tran_seq, 'none') AS tran_seq) FROM " + _UNSET + " u)")}) k WHERE tin IS NOT NULL),
+     s AS (SELECT g, tin AS start_ms, lead(tin) OVER (PARTITION BY g ORDER BY tin) AS following FROM (SELECT DISTINCT g, tin FROM r WHERE log_step_id = '01')),
+     c AS (SELECT g, start_ms, min(tin) AS closed FROM s JOIN r USING (g)
+           WHERE log_step_id IN ('21', '22', '23') AND tin >= start_ms AND (following IS NULL OR tin < following) GROUP BY ALL)
+SELECT nullif(tran_seq, 'none') AS tran_seq, request_ip, service_info, access_key, service_caller, start_ms, {sql_call_time('start_ms')} AS call_time,
+       max(tout) FILTER (log_step_id IN ('21', '22', '23')) - start_ms AS latency_ms, max(log_msg_code) AS status_code
+FROM c JOIN r USING (g) WHERE tin BETWEEN start_ms AND closed GROUP BY {_GROUP}, start_ms
+"""
+
 RETRIES_AFTER_ERRORS_SQL = f"""
 WITH st AS (SELECT tran_seq, min({sql_epoch_ms('log_time_in')}) AS start_ms FROM step_logs WHERE log_step_id = '01' GROUP BY tran_seq),
      a AS (SELECT s.tran_seq, service_info, service_caller, status_code, start_ms, start_ms + max(latency_ms) AS end_ms

@@ -7,7 +7,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from callscope.operators import cell_text, cells
+from callscope.operators.calls import call_summary
+from callscope.plans.cells import steps_by_call_day
 from callscope.schemas import CELL_LINES, CELL_MAPPING, STEP_COLUMNS
+from tests.conftest import rows_of
 from tests.helpers import cells as make_cells
 
 
@@ -93,3 +96,10 @@ def test_export_then_parse_round_trip(spark, odd_root):
     got = sorted(map(tuple, parsed.where("valid").select("row_key", "family", "qualifier", "value").collect()))
     assert set(want) <= set(got)
     assert plain.count() >= len(want)
+
+
+def test_days_of_refiled_steps_hold_whole_calls(spark, data_root, tmp_path):
+    refiled = steps_by_call_day(spark, f"{data_root}/sf0.01", str(tmp_path / "steps"))
+    by_day = call_summary(refiled, by=("call_day",)).drop("call_day")
+    assert rows_of(by_day) == rows_of(call_summary(refiled)) and by_day.count() > 0
+    assert refiled.count() == refiled.select("row_key").distinct().count()

@@ -9,8 +9,8 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
-from callscope.operators import anonymity, daily, history
-from tests.helpers import steps, summary
+from callscope.operators import anonymity, components, daily, history
+from tests.helpers import T0, steps, summary
 
 HOUR = 3_600_000
 
@@ -106,3 +106,33 @@ def test_no_exported_row_stands_for_fewer_callers(spark):
     assert anonymity.anonymous_usage(summary(spark, rows), k=13).count() == 0
     assert anonymity.anonymous_usage(summary(spark, []), k=5).count() == 0
 
+
+def test_callers_are_one_party_over_any_number_of_links(spark):
+    uses = [("b", "k1", "1"), ("a", "k1", None), ("c", "k2", "1"), ("d", "k2", "2"), ("D", None, "3"), ("e", "", "4"), ("f", "", "5"), ("g", None, "k1"), (None, "k1", "3"), ("", "k9", "3")]
+    uses += [(f"x{i:02d}", f"chain{i}", f"link{(i + 1) // 2}") for i in range(20)] + [(f"x{i:02d}", f"chain{i - 1}", None) for i in range(1, 20, 2)]
+    rows = [(f"t{i}", ip, "s", key, caller, None, None, None) for i, (caller, key, ip) in enumerate(uses * 2)]
+    found = {r.service_caller: (r.party, r.party_callers) for r in components.linked_callers(summary(spark, rows)).collect()}
+    want = {c: ("a", 4) for c in "abcd"} | {"D": ("", 2), "": ("", 2), "e": ("e", 1), "f": ("f", 1), "g": ("g", 1)}
+    assert found == want | {f"x{i:02d}": ("x00", 20) for i in range(20)}
+    assert components.linked_callers(summary(spark, [])).count() == 0
+
+
+def test_recovered_calls_equal_a_walk_over_each_clients_records(spark):
+    rng = random.Random(5)
+    rows = [(rng.choice([None, "", "00", "0" * 32, "07"]), rng.choice(["01", "01", "02", "11", "21", "23", "24"]), rng.choice([None, rng.randrange(150) * HOUR // 15]),
+             rng.choice([None, rng.randrange(10 * HOUR)]), rng.choice([None, "99", "500", "000"]), rng.choice([None, "ip"]), "s", None, "c") for _ in range(900)]
+    groups = {}
+    for tran, step, tin, tout, code, *attributes in rows:
+        if tran != "07" and step[0] in "02" and tin is not None:
+            groups.setdefault((tran, *attributes), []).append((tin, step, tout, code))
+    want = set()
+    for group, records in groups.items():
+        starts = sorted({r[0] for r in records if r[1] == "01"})
+        for start, stop in zip(starts, [*starts[1:], math.inf]):
+            ends = [r[0] for r in records if r[1] in ("21", "22", "23") and start <= r[0] < stop]
+            if ends:
+                call = [r for r in records if start <= r[0] <= min(ends)]
+                out = max((r[2] for r in call if r[1] in ("21", "22", "23") and r[2] is not None), default=None)
+                want.add((*group, start + T0, None if out is None else out - start, max((r[3] for r in call if r[3]), default=None)))
+    found = history.recover_unset_id_calls(steps(spark, rows + rows[:50])).drop("call_time").collect()
+    assert len(found) == len(want) > 50 and set(map(tuple, found)) == want
