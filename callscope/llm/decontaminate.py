@@ -15,7 +15,7 @@ from math import comb
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callscope.llm.staging import durable
+from callscope.session import durable
 
 BLOCKS = 4
 BLOCK_BITS = 64 // BLOCKS
@@ -76,8 +76,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, size: int = 5, similarity: flo
     windows = durable(windows.groupBy("doc_id").agg(F.collect_list(F.struct("first_run", "length")).alias("windows")))
     cut = (docs.where("doc_id IS NOT NULL").select("doc_id", "text").join(small(windows, windows.count()), "doc_id")
            .select("doc_id", "windows", run_hashes(F.col("text"), size).alias("runs"))
-           .select("doc_id", F.explode(F.expr("transform(windows, w -> struct(w.first_run, slice(runs, w.first_run + 1, w.length) AS runs))")).alias("w"))
-           .select("doc_id", "w.first_run", "w.runs").where("size(runs) > 0")
+           .select("doc_id", "runs", F.explode("windows").alias("w")).where("w.first_run < size(runs)")
+           .select("doc_id", "w.first_run", F.expr("slice(runs, w.first_run + 1, w.length)").alias("runs"))
            .withColumn("print", fingerprint("runs")))
 
     near = F.expr(f"filter(sequence(0, {(1 << BLOCK_BITS) - 1}), x -> bit_count(x) <= {radius // BLOCKS})")

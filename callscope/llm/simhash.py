@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from callscope.llm.bpe import slices
-from callscope.llm.components import connected_components
 from callscope.llm.decontaminate import small
-from callscope.llm.staging import durable
+from callscope.operators.components import connected_components
+from callscope.session import durable
 
 BITS = 64
 HASH_SEED = 42

@@ -1,23 +1,9 @@
-"""Durable intermediate tables and plain helpers shared by the text operators."""
+"""Reading the text tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callscope.session import work_dir
-
-
-def durable(df: DataFrame) -> DataFrame:
-    """Compute df once and keep it in the session's shared checkpoint folder.
-
-    Later reads come from those files, so a lost executor costs no recomputation
-    and side effects of df's tasks happen once.
-    """
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(work_dir(df.sparkSession))
-    return df.checkpoint()
-
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
     """A text table stored as ``<root>/<table>.parquet``."""

@@ -16,7 +16,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from callscope.llm import bpe, components, decontaminate, licenses, main_text, personal_data, pivots, quality, simhash, toxicity, warc
+from callscope.llm import bpe, decontaminate, licenses, main_text, personal_data, pivots, quality, simhash, toxicity, warc
+from callscope.operators import components
 from callscope.session import new_run_dir
 
 DOCS = "doc_id long, text string, fingerprint int, text_ int"
