@@ -97,9 +97,15 @@ def train_error_model(examples: DataFrame, holdout_days: int = 7, reg: float = 0
     Services, callers and hours are hashed to features, so no list of names
     reaches the driver. Returns (model, predictions for every example with
     those of the last days marked held_out, metrics dict with held-out AUC,
-    accuracy and error base rate).
+    accuracy and error base rate). Examples of fewer than two days leave nothing
+    to learn from: the model is then None, as are the predictions and the metrics.
     """
     days = sorted(r["day"] for r in examples.select("day").distinct().collect())
+    if len(days) < 2:
+        unknown = F.lit(None).cast("double")
+        scored = examples.select("tran_seq", "day", "service", "caller", "hour", "label", F.lit(True).alias("held_out"),
+                                 unknown.alias("p_error"), unknown.alias("prediction"))
+        return None, scored, dict.fromkeys(("auc", "accuracy", "error_rate", "test_rows", "cutoff_day"))
     cut = days[-int(holdout_days)] if len(days) > int(holdout_days) else days[-1]
     model = Pipeline(stages=[
         FeatureHasher(inputCols=["service", "caller", "hour"], categoricalCols=["hour"], outputCol="features",

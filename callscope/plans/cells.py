@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from callscope.functions.times import day_key, day_start_ms, format_write_time
@@ -114,18 +114,19 @@ def backfill_daily_call_summaries(spark: SparkSession, root: str, out_path: str
     if days:
         cells = cells.where(F.col("dt").isin(*days))
     out = out_path or new_run_dir(spark, "backfill")
-    overwrite_partitions(daily_call_summaries(cells), out, "dt")
     schema = T.StructType(CALL_SUMMARY.fields + [T.StructField("dt", T.StringType())])
-    stored = spark.read.schema(schema).parquet(out)
-    if days:
-        # A day that gives no rows any more has no partition in the write above.
-        filled = {r["dt"] for r in daily_call_summaries(cells).select("dt").distinct().collect()}
-        for day in set(days) - filled:
-            replace_partition(spark.createDataFrame([], schema), out, dt=day)
-        stored = spark.read.schema(schema).parquet(out)
-    if days:
-        stored = stored.where(F.col("dt").isin(*days))
-    return stored.select("dt", *CALL_SUMMARY.fieldNames())
+    summaries = daily_call_summaries(cells)
+    if not days:
+        overwrite_partitions(summaries, out, "dt")
+        return spark.read.schema(schema).parquet(out).select("dt", *CALL_SUMMARY.fieldNames())
+    written = Observation()
+    of_day = [F.count(F.when(F.col("dt") == day, 1)).alias(day) for day in sorted(set(days))]
+    overwrite_partitions(summaries.observe(written, *of_day), out, "dt")
+    # A day that gives no rows any more has no partition in the write above.
+    counts = written.get
+    for day in (day for day in set(days) if not counts.get(day)):
+        replace_partition(spark.createDataFrame([], schema), out, dt=day)
+    return spark.read.schema(schema).parquet(out).where(F.col("dt").isin(*days)).select("dt", *CALL_SUMMARY.fieldNames())
 
 
 def steps_by_call_day(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:

@@ -30,6 +30,14 @@ def test_error_model_beats_chance_on_held_out_days(spark):
     assert scored.count() == 20 * 60
 
 
+def test_error_model_without_days_to_learn_from(spark):
+    examples = models.error_examples(planted_summary(spark))
+    for few in (examples.where("false"), examples.where(examples.day == examples.agg({"day": "min"}).first()[0])):
+        model, scored, metrics = models.train_error_model(few)
+        assert model is None and set(metrics.values()) == {None}
+        assert scored.count() == scored.where("held_out AND p_error IS NULL").count() == few.count()
+
+
 def test_clustering_separates_caller_types(spark):
     out = models.cluster_callers(planted_summary(spark), k=2, seed=3).collect()
     by_type = {}

@@ -11,10 +11,12 @@ import pytest
 
 from callscope.operators import activity
 from callscope.operators import calls as call_ops
+from callscope.operators.cells import cells_to_rows
 from callscope.schemas import STEP_COLUMNS
 from callscope.streaming import state
 from callscope.streaming import steps as s_steps
 from callscope.streaming.calls import CallSummaryStream, stream_call_summary
+from callscope.streaming.cells import stream_cells_call_summary
 from tests.conftest import rows_of
 from tests.helpers import steps
 
@@ -77,6 +79,18 @@ def test_call_summary_stream_survives_restart(spark, split_steps, tmp_path):
     assert 0 < emitted_before <= sum(got.values())
 
 
+def test_cell_stream_summary_survives_restart(spark, data_root, tmp_path):
+    every, live, path = (str(tmp_path / name) for name in ("all", "live", "state"))
+    split_table(data_root, "proxy_cells", every)
+    stage(every, live, "proxy_cells", 2)
+    first = stream_cells_call_summary(spark, live, path=path, max_files_per_trigger=1).count()
+    stage(every, live, "proxy_cells", PARTS)
+    final = rows_of(stream_cells_call_summary(spark, live, path=path, max_files_per_trigger=1))
+    cells = spark.read.parquet(os.path.join(every, "proxy_cells.parquet"))
+    assert final == rows_of(call_ops.call_summary(cells_to_rows(cells)))
+    assert 0 < first < sum(final.values())
+
+
 def test_dedup_stream_restart(spark, split_steps, tmp_path):
     live, state = str(tmp_path / "live"), str(tmp_path / "state")
     stage(split_steps, live, "step_logs", 2)
