@@ -132,6 +132,43 @@ def test_quality_ranks_held_out_documents(spark):
     assert quality.score(documents(spark, ODD), model).where("quality_score BETWEEN 0 AND 1").count() == len(ODD)
 
 
+def test_quality_learns_from_long_texts(spark):
+    # Every bad document is longer than 20,000 characters.
+    bad = lambda: " ".join(w for w in rng.choices(WORDS, k=60) for _ in range(100))
+    labelled = [(i, bad() if i % 4 == 0 else prose(rng.randint(20, 9000)), int(i % 4 != 0)) for i in range(80)]
+    assert all(len(text) > 20_000 for _, text, good in labelled if not good)
+    data = spark.createDataFrame(labelled, "doc_id long, text string, quality int")
+    model = quality.train(data.drop("quality"), data.select("doc_id", "quality"), "doc_id < 60")
+    assert all((r.quality_score >= quality.ACCEPTED) == bool(r.quality) for r in quality.score(data, model).collect())
+
+
+def test_quality_is_fitted_to_every_pair_of_a_good_and_a_bad_document(spark):
+    bad = lambda: " ".join(w for w in rng.choices(WORDS, k=rng.randint(5, 30)) for _ in range(rng.randint(1, 3)))
+    labelled = [(i, bad() if i % 3 == 0 else prose(rng.randint(5, 60)), int(i % 3 != 0 or i % 15 == 0)) for i in range(600)]
+    labelled += [(600, "", 0), (601, "", 1)]
+    data = spark.createDataFrame(labelled, "doc_id long, text string, quality int")
+    marks = data.select("doc_id", "quality")
+    more = spark.createDataFrame([(None, 0), (7, None), (602, 0), (9999, 0)], marks.schema)
+    docs = data.drop("quality").union(spark.createDataFrame([(602, None), (None, "a")], "doc_id long, text string"))
+    model = quality.train(docs, marks.union(marks).union(more))
+    found, good = np.array([quality.features(t) for _, t, _ in labelled]), np.array([q == 1 for *_, q in labelled])
+    rows, latent = model.scaled(found), model.latent(found)
+    lost = 1 / (1 + np.exp(latent[good][:, None] - latent[~good]))
+    slope = (lost.sum(1) @ rows[good] - lost.sum(0) @ rows[~good]) / lost.size - 1e-4 * model.weights
+    assert np.abs(slope).max() < 1e-5 and np.abs(model.weights).max() > 0.1
+    assert (latent < model.threshold).sum() == (~good).sum()
+
+
+@pytest.mark.parametrize("values", [[3.0, 1.0, 2.0, 1e9, -1e9, 2.0 + 1e-12, 2.0], [5.0] * 4, [1.0, 2.0, 2.0, 2.0, 2.0, 3.0]])
+def test_cut_leaves_the_wanted_number_of_values_below(spark, values):
+    data = spark.createDataFrame([(v,) for v in values], "value double")
+    possible = {sum(v < w for v in values) for w in values} | {len(values)}
+    for rank in range(1, len(values)):
+        at = quality.cut(data, rank)
+        below = sum(v < at for v in values)
+        assert below in possible and abs(below - rank) == min(abs(p - rank) for p in possible)
+
+
 def test_licence_places_and_labels(spark):
     texts = ["Under the MIT License, and the mit-license! Apache\nLicense, Version 2.0", "GNU Lesser General Public License v3",
              "Licensed under CC BY-NC 4.0. SPDX-License-Identifier: BSD-3-Clause", "omit license", "GPLv3", "GNU GPL version 2", *ODD]
