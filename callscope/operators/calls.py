Call summaries shuffle caller attributes of terminal records only

Symptom: exact_callers_any_range shuffled 122 MB over 0.07 GB of step records, nearly all of it inside the call summary.
Evidence: Each summary shuffled about 419,000 rows twice (28 and 30 MB), all with address, service, key and caller, though a summary takes these only from a call's terminal records.
Fix: call_summary leaves the four attributes of other records null before it groups and shuffles; a call id shared by many clients now brings one row per status code for those records, not one per client.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 396 -> 292 s, shuffle 1.28 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.13 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 217 -> 184 MB; at 6 GB of input CPU 1007 -> 584 s, shuffle 7.60 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 0.78 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 424 -> 612 MB; with hot keys, at 1 GB of input CPU 378 -> 232 s, shuffle 1.15 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.13 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 217 -> 185 MB.

@@ -136,8 +136,10 @@ def call_summary(steps: DataFrame, by: tuple[str, ...] = (), also: tuple[str, ..
     has, end = [f"has_{s}" for s in TERMINAL_STEPS], [f"end_{s}" for s in TERMINAL_STEPS]
     # The input is read once and combined before the shuffle, so a call id that many
     # unrelated calls share brings only a row per attributes and code to its window.
+    # Only terminal records give a summary its attributes; the others go without.
+    attributes = [F.when(step.isin(*TERMINAL_STEPS), F.col(c)).alias(c) for c in ATTRIBUTES]
     reduced = (kept_steps(steps).where(F.col("tran_seq").isNotNull())
-               .select(*by, "tran_seq", *ATTRIBUTES, "log_msg_code", is_start.cast("int").alias("has_start"),
+               .select(*by, "tran_seq", *attributes, "log_msg_code", is_start.cast("int").alias("has_start"),
                        F.when(is_start, tin).alias("start_ms"),
                        *[(step == s).cast("int").alias(h) for s, h in zip(TERMINAL_STEPS, has)],
                        *[F.when(step == s, tout).alias(e) for s, e in zip(TERMINAL_STEPS, end)])

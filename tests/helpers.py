@@ -33,3 +33,23 @@ def cells(spark: SparkSession, rows):
 
 def summary(spark: SparkSession, rows):
     return spark.createDataFrame(rows, CALL_SUMMARY)
+
+
+def exchanges(df) -> list[int]:
+    """The rows that each shuffle of df's plan writes, without adaptive changes to the plan."""
+    conf, found = df.sparkSession.conf, []
+    adaptive = conf.get("spark.sql.adaptive.enabled")
+    conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df = df.select("*")  # planned anew
+        df.collect()
+        nodes = [df._jdf.queryExecution().executedPlan()]
+        while nodes:
+            node = nodes.pop()
+            if node.nodeName() == "Exchange":
+                found.append(node.metrics().apply("shuffleRecordsWritten").value())
+            children = node.children()
+            nodes += [children.apply(i) for i in range(children.size())]
+    finally:
+        conf.set("spark.sql.adaptive.enabled", adaptive)
+    return found

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from callscope.operators import calls
 from callscope.operators.steps import filter_step_prefix, kept_steps
-from tests.helpers import steps
+from tests.helpers import exchanges, steps
 
 
 def summarise(spark, rows, **kw):
@@ -57,6 +57,15 @@ def test_attributes_come_from_terminal_step(spark):
     assert [(r["request_ip"], r["latency_ms"]) for r in out] == [("10.9.9.9", 30)]
 
 
+def test_only_terminal_records_carry_attributes_through_the_shuffle(spark):
+    # Made-up callers that share one call id, as clients that never set an id do.
+    rows = [("0", "01", i, i + 1, "000", f"10.0.0.{i}", "svc.a", "k1", f"p{i}") for i in range(60)]
+    rows += [("0", "21", 2, 30, "200", None, None, None, None), ("0", "21", 2, 50, "200", "10.0.0.1", "svc.a", "k1", "p1")]
+    out = calls.call_summary(steps(spark, rows).coalesce(2))
+    assert sorted((r["latency_ms"], r["request_ip"], r["service_caller"]) for r in out.collect()) == [(30, None, None), (50, "10.0.0.1", "p1")]
+    assert 3 <= max(exchanges(out)) <= 6  # not a row for each caller
+
+
 def test_null_attributes_group_and_survive(spark):
     rows = [("c", "01", 0, 1, "000", None, None, None, None),
             ("c", "21", 2, 30, "200", None, None, None, None),
