Storing daily callers summarises the calls once

Symptom: exact_callers_any_range read and summarised all step records twice and shuffled 77 MB over 0.07 GB of input.
Evidence: store_callers needs the distinct callers for the numbering and again for the bitmaps; as two writes, each computed the call summary anew, with 35 MB of shuffle each.
Fix: The distinct callers per service and day are kept in the checkpoint folder between the two writes. These are few rows: 9,609 there, from 419,000 that the summary shuffles.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 396 -> 292 s, shuffle 1.28 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.13 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 217 -> 184 MB; at 6 GB of input CPU 1007 -> 584 s, shuffle 7.60 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 0.78 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 424 -> 612 MB; with hot keys, at 1 GB of input CPU 378 -> 232 s, shuffle 1.15 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.13 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 217 -> 185 MB.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from callscope.operators.analytics import with_day
+from callscope.session import durable
 from callscope.sources.store import overwrite_partitions, read_or_empty
 
 S, L, I, B = T.StringType(), T.LongType(), T.IntegerType(), T.BinaryType()
@@ -57,7 +58,9 @@ def store_callers(summary: DataFrame, path: str) -> None:
     New callers get numbers first, which stay theirs. If storing breaks off between the
     two writes, the next run finds them numbered already.
     """
-    spark, rows = summary.sparkSession, with_day(summary).where("service_caller IS NOT NULL").select("day", "service_info", "service_caller").distinct()
+    # Both writes need who called; kept in between, this is a row per caller, service and day, however many calls there were.
+    rows = durable(with_day(summary).where("service_caller IS NOT NULL").select("day", "service_info", "service_caller").distinct())
+    spark = summary.sparkSession
     known = read_or_empty(spark, f"{path}/numbers", NUMBERS)
     share = F.pmod(F.xxhash64("service_caller"), F.lit(SHARES)).cast("int")
     new = rows.select("service_caller").distinct().join(known, "service_caller", "left_anti").withColumn("share", share)

@@ -10,6 +10,7 @@ from itertools import combinations
 from pyspark.sql import functions as F
 
 from callscope.operators import anonymity, components, daily, history
+from callscope.schemas import CALL_SUMMARY
 from tests.helpers import T0, steps, summary
 
 HOUR = 3_600_000
@@ -99,6 +100,21 @@ def test_stored_callers_count_once_over_days_and_keep_their_numbers(spark, tmp_p
     assert numbers.count() == numbers.select("number").distinct().count() == 260
 
 
+def test_storing_callers_reads_the_summary_once(spark, tmp_path):
+    made = [(f"t{i}", "ip", None if i % 9 == 0 else "s", None, None if i % 7 == 0 else f"c{i % 5}", f"2024-01-0{1 + i % 3} 00:00:00", 1, "000") for i in range(90)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    rows = spark.createDataFrame(spark.sparkContext.parallelize(made, 3).map(counted), CALL_SUMMARY)
+    daily.store_callers(rows, str(tmp_path))
+    assert read.value == len(made)
+    ranges = spark.createDataFrame([("2024-01-01", "2024-01-03")], "first_day string, last_day string")
+    assert {r.service_info: r.callers for r in daily.distinct_callers(spark, str(tmp_path), ranges).collect()} == {"s": 5, None: 5}
+
+
 def test_no_exported_row_stands_for_fewer_callers(spark):
     rows = [(f"t{i}", f"10.0.{i % 2}.{i}", "s", None, f"c{i % 12}", "2024-01-01 05:00:00", 1, "000") for i in range(48)]
     found = anonymity.anonymous_usage(summary(spark, rows), k=5)
