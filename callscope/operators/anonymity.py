Anonymous usage picks its level of detail within one query

Symptom: k_anonymous_usage_export read and summarised all step records twice and shuffled 112 MB over 0.07 GB of input.
Evidence: The search for the level of detail ran as a query of its own, whose 35 MB of summary shuffles the export then wrote again.
Fix: The chosen level is one row that the export joins by broadcast, one row at any input size. Both uses of the summary stand in one plan, so Spark reuses its shuffles.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 414 -> 268 s, shuffle 1.51 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.13 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 224 -> 183 MB; at 6 GB of input CPU 1047 -> 697 s, shuffle 8.41 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 1.56 -> 0.78 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 470 -> 612 MB; with hot keys, at 1 GB of input CPU 401 -> 347 s, shuffle 1.33 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.13 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 223 -> 183 MB.

@@ -10,24 +10,26 @@ ADDRESS_PARTS = (None, 3, 2, 1, 0)
 TIME_CHARS = (13, 10, 0)  # hour, day, none
 
 
-def coarse(parts: int | None, chars: int) -> tuple[Column, Column]:
-    """Network and period at one level of detail."""
-    network = F.col("request_ip") if parts is None else F.substring_index("request_ip", ".", parts)
-    return network.alias("network"), F.substring("call_time", 1, chars).alias("period")
+def coarse() -> tuple[Column, Column]:
+    """Network and period at the level of detail that a row's ``parts`` and ``chars`` name."""
+    network = F.coalesce(F.expr("substring_index(request_ip, '.', parts)"), "request_ip")
+    return network.alias("network"), F.expr("substring(call_time, 1, chars)").alias("period")
 
 
-def least_coarse(usage: DataFrame, k: int, withheld: float) -> tuple[int | None, int] | None:
-    """The level of detail for ``anonymous_usage``, or None if none will do."""
+def least_coarse(usage: DataFrame, k: int, withheld: float) -> DataFrame:
+    """The level of detail for ``anonymous_usage`` as one row (parts, chars), or no row if none will do."""
     # Hours, addresses and callers are counted once; only their few combinations are coarsened in all ways.
     counted = usage.groupBy("request_ip", F.substring("call_time", 1, max(TIME_CHARS)).alias("call_time"), "service_caller").agg(F.count("*").alias("rows"))
     levels = [(a, t) for a in ADDRESS_PARTS for t in TIME_CHARS]
-    ways = F.array(*(F.struct(F.lit(i).alias("level"), *coarse(*level)) for i, level in enumerate(levels)))
-    groups = (counted.select("service_caller", "rows", F.explode(ways).alias("w")).groupBy("w", "service_caller").agg(F.sum("rows").alias("rows"))
-              .groupBy("w").agg(F.count("service_caller").alias("callers"), F.sum("rows").alias("rows")))
+    ways = F.array(*(F.struct(F.lit(i).alias("level"), F.lit(a).cast("int").alias("parts"), F.lit(t).alias("chars")) for i, (a, t) in enumerate(levels)))
+    group = ["level", "network", "period"]
+    groups = (counted.select("*", F.inline(ways)).select("level", *coarse(), "service_caller", "rows")
+              .groupBy(*group, "service_caller").agg(F.sum("rows").alias("rows"))
+              .groupBy(*group).agg(F.count("service_caller").alias("callers"), F.sum("rows").alias("rows")))
     told = F.col("callers") >= k
-    totals = groups.groupBy("w.level").agg(F.count(F.when(told, 1)).alias("groups"), F.coalesce(F.sum(F.when(~told, F.col("rows"))), F.lit(0)).alias("lost"), F.sum("rows").alias("rows"))
-    best = totals.where((F.col("lost") <= withheld * F.col("rows")) & (F.col("groups") > 0)).orderBy(F.desc("groups"), "level").first()
-    return levels[best["level"]] if best else None
+    totals = groups.groupBy("level").agg(F.count(F.when(told, 1)).alias("groups"), F.coalesce(F.sum(F.when(~told, F.col("rows"))), F.lit(0)).alias("lost"), F.sum("rows").alias("rows"))
+    best = totals.where((F.col("lost") <= withheld * F.col("rows")) & (F.col("groups") > 0)).orderBy(F.desc("groups"), "level").limit(1)
+    return best.select(ways[F.col("level")].alias("way")).select("way.parts", "way.chars")
 
 
 def anonymous_usage(summary: DataFrame, k: int = 5, withheld: float = 0.05) -> DataFrame:
@@ -38,6 +40,7 @@ def anonymous_usage(summary: DataFrame, k: int = 5, withheld: float = 0.05) -> D
     finer time), and those small groups are left out. Without such a level there are no rows.
     """
     usage = summary.where("request_ip IS NOT NULL AND call_time IS NOT NULL").select("request_ip", "call_time", "service_caller", "tran_seq")
-    level = least_coarse(usage, k, withheld)
-    groups = usage.groupBy(*coarse(*(level or (0, 0)))).agg(F.count_distinct("service_caller").alias("callers"), F.count_distinct("tran_seq").alias("calls"))
-    return groups.where(F.col("callers") >= k if level else F.lit(False))
+    # The level is looked up within the same query, so that both uses of the summary share its shuffles.
+    placed = usage.crossJoin(F.broadcast(least_coarse(usage, k, withheld)))
+    groups = placed.groupBy(*coarse()).agg(F.count_distinct("service_caller").alias("callers"), F.count_distinct("tran_seq").alias("calls"))
+    return groups.where(F.col("callers") >= k)

@@ -10,7 +10,7 @@ from itertools import combinations
 from pyspark.sql import functions as F
 
 from callscope.operators import anonymity, components, daily, history
-from callscope.schemas import CALL_SUMMARY
+from callscope.operators import calls as step_calls
 from tests.helpers import T0, steps, summary
 
 HOUR = 3_600_000
@@ -100,15 +100,20 @@ def test_stored_callers_count_once_over_days_and_keep_their_numbers(spark, tmp_p
     assert numbers.count() == numbers.select("number").distinct().count() == 260
 
 
-def test_storing_callers_reads_the_summary_once(spark, tmp_path):
-    made = [(f"t{i}", "ip", None if i % 9 == 0 else "s", None, None if i % 7 == 0 else f"c{i % 5}", f"2024-01-0{1 + i % 3} 00:00:00", 1, "000") for i in range(90)]
-    read = spark.sparkContext.accumulator(0)
+def counting_reads(df):
+    """df and a counter of how often its rows were computed."""
+    read = df.sparkSession.sparkContext.accumulator(0)
 
     def counted(row):
         read.add(1)
         return row
 
-    rows = spark.createDataFrame(spark.sparkContext.parallelize(made, 3).map(counted), CALL_SUMMARY)
+    return df.sparkSession.createDataFrame(df.rdd.map(counted), df.schema), read
+
+
+def test_storing_callers_reads_the_summary_once(spark, tmp_path):
+    made = [(f"t{i}", "ip", None if i % 9 == 0 else "s", None, None if i % 7 == 0 else f"c{i % 5}", f"2024-01-0{1 + i % 3} 00:00:00", 1, "000") for i in range(90)]
+    rows, read = counting_reads(summary(spark, made))
     daily.store_callers(rows, str(tmp_path))
     assert read.value == len(made)
     ranges = spark.createDataFrame([("2024-01-01", "2024-01-03")], "first_day string, last_day string")
@@ -123,6 +128,17 @@ def test_no_exported_row_stands_for_fewer_callers(spark):
     assert anonymity.anonymous_usage(summary(spark, []), k=5).count() == 0
 
 
+def test_anonymous_usage_reads_the_steps_once_and_keeps_odd_rows(spark):
+    made = [(f"t{i % 40}", step, i, i + 5, "200", ("10.0.0.1", "", "10.0", "::1")[i % 4], "s", None, None if i % 6 == 0 else f"c{i % 40}")
+            for i in range(80) for step in ("01", "21")]
+    rows, read = counting_reads(steps(spark, made + [("no address", s, 1, 2, "200", None, "s", None, "c") for s in ("01", "21")]))
+    found = anonymity.anonymous_usage(step_calls.call_summary(rows), k=5).collect()
+    callers = {ip: {r[8] for r in made if r[5] == ip and r[8]} for ip in {r[5] for r in made}}
+    calls_of = {ip: {r[0] for r in made if r[5] == ip} for ip in callers}
+    assert sorted(map(tuple, found)) == sorted((ip, "2024-01-01 00", len(callers[ip]), len(calls_of[ip])) for ip in callers)
+    assert read.value == len(made) + 2
+
+
 def test_callers_are_one_party_over_any_number_of_links(spark):
     uses = [("b", "k1", "1"), ("a", "k1", None), ("c", "k2", "1"), ("d", "k2", "2"), ("D", None, "3"), ("e", "", "4"), ("f", "", "5"), ("g", None, "k1"), (None, "k1", "3"), ("", "k9", "3")]
     uses += [(f"x{i:02d}", f"chain{i}", f"link{(i + 1) // 2}") for i in range(20)] + [(f"x{i:02d}", f"chain{i - 1}", None) for i in range(1, 20, 2)]
