@@ -8,7 +8,7 @@ from collections import Counter
 
 from callscope.operators import activity, analytics, cells as cell_ops, diagnostics, ledger
 from callscope.schemas import STEP_LOGS
-from tests.helpers import T0, cells, steps, summary
+from tests.helpers import T0, cells, exchanges, steps, summary
 
 MINUTE = 60_000
 DAY = 86_400_000
@@ -71,6 +71,15 @@ def test_latency_outliers_equal_brute_force(spark):
     assert want and found(activity.latency_outliers_vs_baseline(summary(spark, rows), days=3, min_n=30, factor=2.0)) == Counter(want)
 
 
+def test_baselines_shuffle_their_copies_of_latencies_once(spark):
+    rows = [(str(i), "ip", None if i % 2 else "a", None, "c", f"2024-01-0{1 + i % 4} 10:00:00", i, "200") for i in range(200)]
+    rows += [("slow", "ip", None, None, "c", "2024-01-05 10:00:00", 2**63 - 1, "200"), ("early", "ip", "a", None, "c", "2024-01-05 10:00:00", -2**63, "200")]
+    outliers = activity.latency_outliers_vs_baseline(summary(spark, rows), days=7)
+    # The other 100 latencies of unnamed services are 1, 3, ... 199.
+    assert found(outliers) == Counter([(*rows[200], 99, 50)])
+    assert len([n for n in exchanges(outliers) if n > len(rows)]) == 1
+
+
 def test_usage_rollup_tells_subtotals_from_unknown_callers(spark):
     row = lambda call, caller, when: (call, "ip", "a", None, caller, when, 5, "200")
     one, two = "2024-01-01", "2024-01-02"
